@@ -66,9 +66,8 @@ def _window(spark: SparkSession, data_dir: str, lo: dt.datetime | None, hi: dt.d
     src, contract = _source(spark, data_dir)
     if lo is None or hi is None:
         full_lo, full_hi = extraction.full_range(src, contract.watermark)
-    src = spread_for_cpu(src)
         lo, hi = lo or full_lo, hi or full_hi
-    return src, contract, lo, hi
+    return spread_for_cpu(src), contract, lo, hi
 
 
 def validate_and_split(spark: SparkSession, data_dir: str, lo: dt.datetime | None = None,
@@ -331,3 +330,86 @@ def schema_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_hash_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.snapshot_hash_recheck(read_table(spark, data_dir, "schema_snapshots"))
+
+
+# -- stateful jobs: these write a monitoring store under the session's shared folder -----------
+
+def _ingest_defaults(spark: SparkSession, data_dir: str):
+    from sourcehealth.plans.ingest import busiest_source
+
+    src, contract = _source(spark, data_dir)
+    runs = read_table(spark, data_dir, "batch_runs")
+    lo, hi = extraction.full_range(src, contract.watermark)
+    return src, contract, runs, busiest_source(runs), lo, hi
+
+
+def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: str | None = None,
+                             started_at: dt.datetime | None = None, initial_start: dt.datetime | None = None,
+                             store_root: str | None = None) -> DataFrame:
+    """Run one incremental batch of the source against the ledger in ``batch_runs``.
+
+    Defaults: the source with the most runs, a first-run start at the earliest
+    valid event time, and a start time equal to the source's high watermark.
+    The store is a fresh folder under the session's shared checkpoint folder.
+    """
+    from sourcehealth.plans.ingest import run_batch
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+
+    src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
+    store = MonitoringStore(spark, store_root or scratch_path(spark, "ingest"))
+    outcome = run_batch(spark, spread_for_cpu(src), contract, store, source_name or busiest,
+                        started_at or hi, initial_start or lo, seed_runs=runs)
+    return outcome.to_frame(spark)
+
+
+def window_replay(spark: SparkSession, data_dir: str, source_name: str | None = None,
+                  store_root: str | None = None) -> DataFrame:
+    """Commit the source's next window once, then re-extract that committed window.
+
+    Returns one row comparing the store before and after the replay: raw
+    observations grow, while staged fingerprints and the watermark stay put.
+    """
+    from sourcehealth.plans.replay import replay_committed_window
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+
+    src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
+    store = MonitoringStore(spark, store_root or scratch_path(spark, "replay"))
+    return replay_committed_window(spark, spread_for_cpu(src), contract, store, source_name or busiest,
+                                   started_at=hi, initial_start=lo, seed_runs=runs)
+
+
+def resume_after_failure(spark: SparkSession, data_dir: str, source_name: str | None = None,
+                         store_root: str | None = None) -> DataFrame:
+    """Interrupt a batch after its raw write, resume it, and compare with a clean single run."""
+    from sourcehealth.plans.replay import resume_drill
+    from sourcehealth.session import scratch_path
+
+    src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
+    root = store_root or scratch_path(spark, "resume")
+    return resume_drill(spark, spread_for_cpu(src), contract, root, source_name or busiest,
+                        started_at=hi, initial_start=lo, seed_runs=runs)
+
+
+def source_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sourcehealth.plans.report import source_profile_report as report
+
+    return report(_plain_source(spark, data_dir))
+
+
+def streaming_ingest(spark: SparkSession, data_dir: str, source_name: str = "stream",
+                     store_root: str | None = None) -> DataFrame:
+    """Stream the source table's files through the ingest, then return the staged fingerprints."""
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+    from sourcehealth.sources.tables import SOURCE_TABLE
+    from sourcehealth.streaming.ingest_stream import staged_fingerprints, start_stream_ingest
+
+    contract = read_contract(spark, data_dir)
+    root = store_root or scratch_path(spark, "stream")
+    store = MonitoringStore(spark, root)
+    query = start_stream_ingest(spark, data_dir, contract, store, f"{root}/_checkpoint", source_name,
+                                path_glob=f"{SOURCE_TABLE}.parquet")
+    query.awaitTermination()
+    return staged_fingerprints(store)

@@ -107,6 +107,25 @@ def identifier_collisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return _zero_threshold_rule(runs, collision_counts(raw, runs), "collisions", IDENTIFIER_COLLISIONS, "warning")
 
 
+def collisions_against_staging(batch_raw: DataFrame, staging: DataFrame) -> DataFrame:
+    """Collision count of one new batch, using the staging view (one row per fingerprint) as history.
+
+    Staging after the batch is the committed staging plus the batch's own
+    fingerprints; reading staging instead of every raw observation keeps the
+    cost proportional to distinct content, not to the history's row count.
+    """
+    batch_pairs = (
+        batch_raw.select("batch_id", F.col("source_record.pkId").alias("key"), "source_row_hash")
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    touched = batch_pairs.select("batch_id", "key").distinct()
+    staged = staging.select(F.col("pkId").alias("key"), "source_row_hash").join(touched.select("key"), "key", "left_semi")
+    combined = staged.unionByName(batch_pairs.select("key", "source_row_hash")).distinct()
+    per_key = combined.groupBy("key").agg(F.count(F.lit(1)).alias("hashes"))
+    return touched.join(per_key, "key").groupBy("batch_id").agg(count_if(F.col("hashes") > 1).alias("collisions"))
+
+
 def source_freshness(runs: DataFrame, threshold_minutes: float = DEFAULT_FRESHNESS_THRESHOLD_MINUTES) -> DataFrame:
     """Warning rule per run: start minus window end in minutes; passes up to the threshold."""
     with_end = runs.where(F.col("extraction_end_synced_at").isNotNull())
