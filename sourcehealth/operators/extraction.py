@@ -9,7 +9,8 @@ Dense numbering in a global order is done without a single-task window:
 rows are range-partitioned on the full sort key (so even a hot first key is
 split by the later keys), sorted within each partition, numbered locally, and
 shifted by the row counts of all earlier partitions.  The table of counts has
-one row per partition, so it is safe to broadcast.
+one row per partition, so it is safe to broadcast.  The numbered rows are
+materialised once, so every later use sees the same numbers.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from sourcehealth.contract import Contract
 from sourcehealth.functions.canonical import any_invalid_datetime, with_fingerprint
 from sourcehealth.functions.timetext import is_valid_datetime_text, micros_to_utc, utc_timestamp_from_text
+from sourcehealth.session import shared_dir
 from sourcehealth.sources.window_scan import SYNC_TIME, window_scan
 
 REJECTION_RULE_CODE = "source_record_contract_validation"
@@ -42,11 +44,20 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
     """Add ``name``: 1..n over the whole DataFrame in ``order`` (ascending, nulls first), without gaps.
 
     Rows that tie on every order column may take their numbers in either order.
+    The partition tags are pinned with a reliable checkpoint (in the session's
+    shared checkpoint folder): range bounds come from a sample, and two
+    evaluations of the same range shuffle may cut the data differently, so the
+    sizes and the rows must be read from one materialised copy.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    tagged = (
+        ranged.withColumn("__part", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     # Ids are consecutive within a partition, so a row's local position is its
     # id minus the partition's first id.  One row per partition below.
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__mid").alias("__first"))

@@ -229,9 +229,9 @@ def run_batch(
     if stop_after == "started":
         raise BatchInterrupted("stopped after recording the start")
     try:
-        # 4. Validate once; the checkpoint pins the numbered rows for every later step.
+        # 4. Validate once; numbering pins the rows with a checkpoint, so every later step reads the same rows.
         shared_dir(spark)
-        validated = extraction.validated_window(source, contract, start, end).checkpoint(eager=True)
+        validated = extraction.validated_window(source, contract, start, end)
         observed_at = now()
         raw_rows = extraction.raw_store_rows(validated, batch_id, observed_at)
         # 5. Raw and quarantine partitions of this batch.
