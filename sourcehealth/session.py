@@ -32,20 +32,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must be present: a machine-local folder would be
     lost with its executor.  Only a local-mode session without the setting gets
-    a fresh private temporary folder, which is then recorded in the session.
+    a fresh private temporary folder, registered with the SparkContext.
     """
-    current = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_CONF} must name a shared folder on a cluster")
     current = tempfile.mkdtemp(prefix="sourcehealth-ckpt-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    sc.setCheckpointDir(current)
     return current
 
 
