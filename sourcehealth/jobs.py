@@ -85,16 +85,33 @@ def source_row_numbers(spark: SparkSession, data_dir: str, lo: dt.datetime | Non
 DEFAULT_BATCH_ID = "00000000-0000-0000-0000-000000000000"
 
 
+def _job_store(spark: SparkSession, store_root: str | None, purpose: str):
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+
+    return MonitoringStore(spark, store_root or scratch_path(spark, purpose))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str, lo: dt.datetime | None = None,
-                    hi: dt.datetime | None = None, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+                    hi: dt.datetime | None = None, batch_id: str = DEFAULT_BATCH_ID,
+                    store_root: str | None = None) -> DataFrame:
+    """Quarantine the window's invalid rows: append them, with their full record, to the quarantine store."""
     src, contract, lo, hi = _window(spark, data_dir, lo, hi)
-    return extraction.quarantine_rows(extraction.validated_window(src, contract, lo, hi), batch_id)
+    validated = extraction.validated_window(src, contract, lo, hi)
+    store = _job_store(spark, store_root, "quarantine")
+    store.write_batch("rejected", extraction.quarantine_store_rows(validated, batch_id, dt.datetime.now(dt.timezone.utc)))
+    return extraction.quarantine_rows(validated, batch_id)
 
 
 def raw_observation_rows(spark: SparkSession, data_dir: str, lo: dt.datetime | None = None,
-                         hi: dt.datetime | None = None, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+                         hi: dt.datetime | None = None, batch_id: str = DEFAULT_BATCH_ID,
+                         store_root: str | None = None) -> DataFrame:
+    """The window's loaded rows: append them, with record and observation time, to the raw store."""
     src, contract, lo, hi = _window(spark, data_dir, lo, hi)
-    return extraction.raw_observation_rows(extraction.validated_window(src, contract, lo, hi), batch_id)
+    validated = extraction.validated_window(src, contract, lo, hi)
+    store = _job_store(spark, store_root, "raw")
+    store.write_batch("raw", extraction.raw_store_rows(validated, batch_id, dt.datetime.now(dt.timezone.utc)))
+    return extraction.raw_observation_rows(validated, batch_id)
 
 
 def source_high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +164,13 @@ def committed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.committed_observations(*_raw_runs(spark, data_dir))
 
 
-def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.staging_rebuild(*_raw_runs(spark, data_dir)).select(*store.STAGING_COLUMNS)
+def staging_rebuild(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rebuild staging from committed raw observations and write it as a table, one row per fingerprint."""
+    from sourcehealth.session import scratch_path
+
+    path = output_path or scratch_path(spark, "staging")
+    store.staging_rebuild(*_raw_runs(spark, data_dir)).select(*store.STAGING_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def batch_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +212,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.quality_gate(read_table(spark, data_dir, "rule_results"))
 
 
-def batch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.batch_quality_scorecard(*_raw_runs(spark, data_dir))
+def batch_quality_scorecard(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Score all five rules for every succeeded batch and append them to the rule results store."""
+    scored = rules.batch_quality_scorecard(*_raw_runs(spark, data_dir))
+    results = _job_store(spark, store_root, "scorecard")
+    results.write_batch("results", rules.stored_results(scored, dt.datetime.now(dt.timezone.utc)), few_rows_per_batch=True)
+    return results.table("results").select(*rules.RESULT_COLUMNS)
 
 
 def _stores(spark: SparkSession, data_dir: str):
@@ -225,7 +251,7 @@ def daily_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_source_health(spark: SparkSession, data_dir: str, source_name: str | None = None,
-                         as_of: dt.date | None = None, days: int = 7) -> DataFrame:
+                         as_of: dt.date | None = None, days: int = 7, print_report: bool = True) -> DataFrame:
     """One source's recent mart rows.  By default: the source with the most runs, as of its last run day."""
     mart = daily_source_health(spark, data_dir)
     if source_name is None or as_of is None:
@@ -239,7 +265,12 @@ def recent_source_health(spark: SparkSession, data_dir: str, source_name: str |
             return mart.limit(0)
         source_name = source_name or busiest["source_name"]
         as_of = as_of or busiest["last_day"]
-    return marts.recent_source_health(mart, source_name, as_of, days)
+    recent = marts.recent_source_health(mart, source_name, as_of, days)
+    if print_report:
+        from sourcehealth.plans.report import print_health_report
+
+        print_health_report(recent)
+    return recent
 
 
 def freshness_mart(spark: SparkSession, data_dir: str, threshold_minutes: float = 1440) -> DataFrame:
@@ -285,8 +316,19 @@ def approx_profile_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_profile_volume(_plain_source(spark, data_dir))
 
 
-def daily_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.daily_profile_history(_plain_source(spark, data_dir))
+def daily_profile_history(spark: SparkSession, data_dir: str, history_path: str | None = None,
+                          run_id: str | None = None) -> DataFrame:
+    """Profile each sync day and append this run's profile to the profile history table."""
+    import uuid
+
+    from sourcehealth.plans.report import append_profile_history
+    from sourcehealth.session import scratch_path
+
+    daily = profile.daily_profile_history(_plain_source(spark, data_dir))
+    path = history_path or scratch_path(spark, "profile-history")
+    run = run_id or str(uuid.uuid4())
+    append_profile_history(daily, path, run, dt.datetime.now(dt.timezone.utc))
+    return spark.read.parquet(path).where(F.col("profile_run_id") == run).select(*daily.columns)
 
 
 def status_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,8 +362,17 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.schema_drift(read_table(spark, data_dir, "column_catalog"), read_contract(spark, data_dir))
 
 
-def schema_snapshot_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema.schema_snapshot_hash(read_table(spark, data_dir, "column_catalog"))
+def schema_snapshot_hash(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Hash each capture's definition and store it as a snapshot row (keyed by the capture)."""
+    catalog = read_table(spark, data_dir, "column_catalog")
+    hashed = schema.schema_snapshot_hash(catalog)
+    snapshots = schema.capture_definitions(catalog).join(hashed.select("capture_id", "schema_hash"), "capture_id").select(
+        F.concat(F.lit("capture-"), F.col("capture_id").cast("string")).alias("batch_id"),
+        "source_schema", "source_table", "schema_hash",
+        F.size("schema_definition").cast("int").alias("column_count"), "schema_definition", "captured_at",
+    )
+    _job_store(spark, store_root, "snapshots").write_batch("snapshots", snapshots, few_rows_per_batch=True)
+    return hashed
 
 
 def schema_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

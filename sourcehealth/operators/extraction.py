@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,11 +54,7 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (
-        ranged.withColumn("__part", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = pin(ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
     # Ids are consecutive within a partition, so a row's local position is its
     # id minus the partition's first id.  One row per partition below.
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__mid").alias("__first"))
@@ -69,6 +66,20 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
     )
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the checkpoint files.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def validated_window(source: DataFrame, contract: Contract, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """The window's rows with ``sync_time``, ``rejected``, ``canonical_json``, ``source_row_hash`` and
     ``source_row_number`` (1..n over all extracted rows, rejected ones included)."""

@@ -177,6 +177,21 @@ def schema_snapshot_rows(spark: SparkSession, contract: Contract, batch_id: str,
     )
 
 
+def require_no_drift(catalog: DataFrame, contract: Contract, source_schema: str, source_table: str) -> None:
+    """Raise SchemaDriftError when the table's latest capture differs from the contract in any attribute."""
+    from sourcehealth.operators.schema import observed_column_metadata, schema_drift
+
+    latest = observed_column_metadata(
+        catalog.where((F.col("source_schema") == source_schema) & (F.col("source_table") == source_table))
+    )
+    if latest.limit(1).count() == 0:
+        raise SchemaDriftError("no observed capture of the source table")
+    first = schema_drift(latest.select(*catalog.columns), contract).orderBy("ordinal_position").first()
+    if first is not None:
+        # Name the position and attribute only; values could be anything.
+        raise SchemaDriftError(f"schema drift at position {first['ordinal_position']}: {first['attribute']}")
+
+
 def _event(batch_id: str, event: str, at: dt.datetime, **fields) -> dict:
     row = {"batch_id": batch_id, "event": event, "event_at": at}
     row.update(fields)
@@ -201,18 +216,23 @@ def run_batch(
     source_table: str = "marketplace_orders",
     stop_after: str | None = None,
     clock=None,
+    catalog: DataFrame | None = None,
 ) -> BatchOutcome:
     """Run one batch end to end and return its outcome (see the module docstring for the steps).
 
     ``window`` replays an explicit window instead of choosing the next one.
     ``stop_after`` ('started', 'raw') stops the job at that point as a crash
     would, for recovery drills; the run then stays 'running' and invisible.
-    A gate failure is recorded and returned with status 'failed'.
+    ``catalog`` (observed column metadata) adds the attribute-level drift check
+    of the source table's latest capture.  A gate failure is recorded and
+    returned with status 'failed'.
     """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     started_at = _utc(started_at)
     # 1. Drift stops the run before anything is written.
     contract.check_dataframe(source)
+    if catalog is not None:
+        require_no_drift(catalog, contract, source_schema, source_table)
     runs = store.runs(seed_runs)
     # 2. The window.
     if window is None:

@@ -52,3 +52,14 @@ def append_profile_history(daily: DataFrame, history_path: str, run_id: str, pro
         .partitionBy("profile_run_id")
         .parquet(history_path)
     )
+
+
+def print_health_report(recent: DataFrame, out=None) -> str:
+    """Print a recent-health frame (one source, a few days) as tab-separated text; returns the text."""
+    import sys
+
+    from sourcehealth.operators.marts import format_health_report
+
+    text = format_health_report(recent.collect())
+    print(text, file=out or sys.stdout)
+    return text

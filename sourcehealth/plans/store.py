@@ -110,10 +110,17 @@ class MonitoringStore:
         # One small file per event: the ledger is append-only.
         self.spark.createDataFrame([tuple(values)], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("runs"))
 
-    def write_batch(self, table: str, df: DataFrame) -> None:
-        """Write one batch's rows, replacing only the partitions of the batches present in ``df``."""
+    def write_batch(self, table: str, df: DataFrame, few_rows_per_batch: bool = False) -> None:
+        """Write one batch's rows, replacing only the partitions of the batches present in ``df``.
+
+        ``few_rows_per_batch`` (rule results, snapshots) gathers each batch's
+        rows into one task first, so each partition gets one file; large
+        observation tables keep their spread instead.
+        """
         schema = TABLES[table]
         ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if few_rows_per_batch:
+            ordered = ordered.repartition("batch_id")
         (
             ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
