@@ -410,7 +410,7 @@ def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: st
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
     store = MonitoringStore(spark, store_root or scratch_path(spark, "ingest"))
     outcome = run_batch(spark, spread_for_cpu(src), contract, store, source_name or busiest,
-                        started_at or hi, initial_start or lo, seed_runs=runs)
+                        started_at or hi, initial_start or lo, seed_runs=runs, extraction_end=hi)
     return outcome.to_frame(spark)
 
 
@@ -428,7 +428,7 @@ def window_replay(spark: SparkSession, data_dir: str, source_name: str | None =
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
     store = MonitoringStore(spark, store_root or scratch_path(spark, "replay"))
     return replay_committed_window(spark, spread_for_cpu(src), contract, store, source_name or busiest,
-                                   started_at=hi, initial_start=lo, seed_runs=runs)
+                                   started_at=hi, initial_start=lo, seed_runs=runs, extraction_end=hi)
 
 
 def resume_after_failure(spark: SparkSession, data_dir: str, source_name: str | None = None,

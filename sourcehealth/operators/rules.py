@@ -9,6 +9,9 @@ they meet the ledger, so joins never fan out.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,32 @@ DEFAULT_FRESHNESS_THRESHOLD_MINUTES = 1440
 SUCCEEDED = "succeeded"
 
 
+RESULT_SCHEMA = (
+    "batch_id string, rule_code string, severity string, status string, observed_value decimal(38,9), "
+    "threshold_value decimal(38,9), affected_row_count bigint"
+)
+
+
+def lag_minutes(started_at, window_end) -> Decimal:
+    """Start minus window end in minutes, rounded half up to 9 places (the freshness rule's value)."""
+    micros = (started_at - window_end) // dt.timedelta(microseconds=1)
+    return (Decimal(micros) / Decimal(60_000_000)).quantize(Decimal("0.000000001"), rounding=ROUND_HALF_UP)
+
+
+def rule_row(batch_id: str, rule_code: str, severity: str, observed, threshold=0, affected=None) -> tuple:
+    """One result row for one batch, in RESULT_SCHEMA order; passes at or below the threshold (zero rules: at 0)."""
+    observed = Decimal(observed)
+    threshold = Decimal(threshold)
+    if rule_code == SOURCE_FRESHNESS:
+        passed = observed <= threshold
+    else:
+        passed = observed == threshold
+    if affected is None:
+        affected = abs(int(observed))
+    return (batch_id, rule_code, severity, "passed" if passed else "failed",
+            observed.quantize(Decimal("0.000000001")), threshold.quantize(Decimal("0.000000001")), int(affected))
+
+
 def _result(df: DataFrame, rule_code: str, severity: str, observed: Column, threshold: Column,
             passed: Column, affected: Column) -> DataFrame:
     return df.select(

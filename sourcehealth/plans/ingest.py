@@ -32,7 +32,8 @@ from sourcehealth.operators import extraction, rules
 from sourcehealth.operators.schema import definition_hash
 from sourcehealth.plans.store import MonitoringStore
 from sourcehealth.session import shared_dir
-from sourcehealth.sources.tables import BATCH_RUNS_SCHEMA, COLUMN_METADATA_FIELDS
+from sourcehealth.sources.tables import COLUMN_METADATA_FIELDS
+from sourcehealth.sources.window_scan import SYNC_TIME
 from sourcehealth.functions.timetext import micros_to_utc
 
 DEFAULT_OVERLAP_MINUTES = 10
@@ -93,11 +94,13 @@ def committed_watermark_of(runs: DataFrame, source_name: str) -> dt.datetime | N
 
 
 def choose_window(runs: DataFrame, source: DataFrame, contract: Contract, source_name: str,
-                  initial_start: dt.datetime, overlap_minutes: int) -> tuple[dt.datetime, dt.datetime]:
+                  initial_start: dt.datetime, overlap_minutes: int,
+                  extraction_end: dt.datetime | None = None) -> tuple[dt.datetime, dt.datetime]:
+    """Committed watermark minus the overlap (or the initial start) up to the source's high watermark."""
     if overlap_minutes < 0:
         raise ValueError("overlap_minutes must not be negative")
     committed = committed_watermark_of(runs, source_name)
-    end = extraction.require_high_watermark(source, contract.watermark)
+    end = _utc(extraction_end) if extraction_end else extraction.require_high_watermark(source, contract.watermark)
     start = _utc(initial_start) if committed is None else committed - dt.timedelta(minutes=overlap_minutes)
     if start > end:
         raise ValueError("window start is after window end")
@@ -217,13 +220,15 @@ def run_batch(
     stop_after: str | None = None,
     clock=None,
     catalog: DataFrame | None = None,
+    extraction_end: dt.datetime | None = None,
 ) -> BatchOutcome:
     """Run one batch end to end and return its outcome (see the module docstring for the steps).
 
     ``window`` replays an explicit window instead of choosing the next one.
     ``stop_after`` ('started', 'raw') stops the job at that point as a crash
     would, for recovery drills; the run then stays 'running' and invisible.
-    ``catalog`` (observed column metadata) adds the attribute-level drift check
+    ``extraction_end`` skips the high-watermark scan when the caller already
+    knows it.  ``catalog`` (observed column metadata) adds the attribute-level drift check
     of the source table's latest capture.  A gate failure is recorded and
     returned with status 'failed'.
     """
@@ -236,7 +241,7 @@ def run_batch(
     runs = store.runs(seed_runs)
     # 2. The window.
     if window is None:
-        start, end = choose_window(runs, source, contract, source_name, initial_start, overlap_minutes)
+        start, end = choose_window(runs, source, contract, source_name, initial_start, overlap_minutes, extraction_end)
     else:
         start, end = _utc(window[0]), _utc(window[1])
         if start > end:
@@ -259,32 +264,35 @@ def run_batch(
         store.write_batch("rejected", extraction.quarantine_store_rows(validated, batch_id, observed_at))
         if stop_after == "raw":
             raise BatchInterrupted("stopped after writing raw observations")
+        # One pass over the pinned rows gives the counts and the two row-level rules.
+        loaded_flag = ~F.col("rejected")
+        outside = (F.col(SYNC_TIME) < F.lit(start)) | (F.col(SYNC_TIME) > F.lit(end))
         counts = validated.agg(
             F.count(F.lit(1)).alias("extracted"),
-            F.count(F.when(~F.col("rejected"), 1)).alias("loaded"),
+            F.count(F.when(loaded_flag, 1)).alias("loaded"),
             F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
+            F.count_distinct(F.when(loaded_flag, F.col("source_row_hash"))).alias("distinct_loaded"),
+            F.count(F.when(loaded_flag & outside, 1)).alias("violations"),
         ).collect()[0]
         extracted, loaded, rejected = int(counts["extracted"]), int(counts["loaded"]), int(counts["rejected"])
-        # 6. Rules, scored on this batch against the committed history.
-        this_run = spark.createDataFrame(
-            [(batch_id, source_name, contract.version, "running", started_at, None, start, end, None,
-              extracted, loaded, 0, rejected, None, started_at)],
-            BATCH_RUNS_SCHEMA,
-        )
-        batch_raw = store.table("raw").where(F.col("batch_id") == batch_id)
-        collisions = rules.collisions_against_staging(batch_raw, current_staging(store, seed_runs))
-        scored = (
-            rules.exact_duplicates(batch_raw, this_run)
-            .unionByName(rules._zero_threshold_rule(this_run, collisions, "collisions", rules.IDENTIFIER_COLLISIONS, "warning"))
-            .unionByName(rules.source_freshness(this_run, freshness_threshold_minutes))
-            .unionByName(rules.window_violations(batch_raw, this_run))
-            .unionByName(rules.count_reconciliation(this_run))
-        )
+        # 6. Rules: collisions against staging (one row per fingerprint), the rest from the counts.
+        batch_raw = extraction.raw_store_rows(validated, batch_id, observed_at)
+        collision_rows = rules.collisions_against_staging(batch_raw, current_staging(store, seed_runs)).collect()
+        collisions = int(collision_rows[0]["collisions"]) if collision_rows else 0
+        lag = rules.lag_minutes(started_at, end)
+        scored = [
+            rules.rule_row(batch_id, rules.EXACT_DUPLICATES, "warning", loaded - int(counts["distinct_loaded"])),
+            rules.rule_row(batch_id, rules.IDENTIFIER_COLLISIONS, "warning", collisions),
+            rules.rule_row(batch_id, rules.SOURCE_FRESHNESS, "warning", lag, freshness_threshold_minutes,
+                           affected=0 if lag <= freshness_threshold_minutes else 1),
+            rules.rule_row(batch_id, rules.WINDOW_VIOLATIONS, "error", int(counts["violations"])),
+            rules.rule_row(batch_id, rules.COUNT_RECONCILIATION, "error", extracted - (loaded + 0 + rejected)),
+        ]
         evaluated_at = now()
-        results = rules.stored_results(scored, evaluated_at).collect()
-        blocked = any(r["status"] == "failed" and r["severity"] == "error" for r in results)
-        warnings = sum(1 for r in results if r["status"] == "failed" and r["severity"] == "warning")
-        results_df = spark.createDataFrame(results, store.table("results").schema)
+        results_df = rules.stored_results(spark.createDataFrame(scored, rules.RESULT_SCHEMA), evaluated_at)
+        results = scored
+        blocked = any(r[3] == "failed" and r[2] == "error" for r in results)
+        warnings = sum(1 for r in results if r[3] == "failed" and r[2] == "warning")
         if blocked:
             # Only the failed error results survive a failed batch.
             store.write_batch("results", results_df.where((F.col("status") == "failed") & (F.col("severity") == "error")))

@@ -36,9 +36,11 @@ def store_state(store: MonitoringStore, source_name: str, seed_runs: DataFrame |
 
 def replay_committed_window(spark: SparkSession, source: DataFrame, contract: Contract, store: MonitoringStore,
                             source_name: str, started_at: dt.datetime, initial_start: dt.datetime,
-                            seed_runs: DataFrame | None = None) -> DataFrame:
+                            seed_runs: DataFrame | None = None,
+                            extraction_end: dt.datetime | None = None) -> DataFrame:
     """Commit the next window once, then re-extract that same window; report the store before and after."""
-    first = run_batch(spark, source, contract, store, source_name, started_at, initial_start, seed_runs=seed_runs)
+    first = run_batch(spark, source, contract, store, source_name, started_at, initial_start, seed_runs=seed_runs,
+                      extraction_end=extraction_end)
     before = store_state(store, source_name, seed_runs)
     replay = run_batch(spark, source, contract, store, source_name, started_at + dt.timedelta(minutes=1),
                        initial_start, seed_runs=seed_runs, window=(first.window_start, first.window_end))
