@@ -383,6 +383,16 @@ def snapshot_hash_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.snapshot_hash_recheck(read_table(spark, data_dir, "schema_snapshots"))
 
 
+def window_coverage(spark: SparkSession, data_dir: str, source_name: str | None = None) -> DataFrame:
+    """Per sync day, source rows inside some committed window of a source (default: the busiest) and rows never read."""
+    from sourcehealth.operators.coverage import window_coverage as coverage
+    from sourcehealth.plans.ingest import busiest_source
+
+    src, contract = _source(spark, data_dir)
+    runs = read_table(spark, data_dir, "batch_runs")
+    return coverage(src, runs, source_name or busiest_source(runs), contract.watermark)
+
+
 # -- stateful jobs: these write a monitoring store under the session's shared folder -----------
 
 def _ingest_defaults(spark: SparkSession, data_dir: str):

@@ -152,3 +152,26 @@ def test_approximate_distincts_stay_within_five_percent(spark):
                           (row.approx_distinct_synced_at, exact.distinct_synced_at_count),
                           (row.approx_distinct_user_id, users)]:
         assert abs(approx - truth) <= 0.05 * truth
+
+
+def test_window_coverage_matches_python(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    runs = pq.read_table(f"{folder}/batch_runs.parquet").to_pylist()
+    counts = {}
+    for r in runs:
+        counts[r["source_name"]] = counts.get(r["source_name"], 0) + 1
+    source = sorted(counts, key=lambda s: (-counts[s], s))[0]
+    windows = [(r["overlap_start_synced_at"], r["extraction_end_synced_at"]) for r in runs
+               if r["source_name"] == source and r["status"] == "succeeded"
+               and r["overlap_start_synced_at"] is not None and r["extraction_end_synced_at"] is not None]
+    expected = {}
+    for r in pq.read_table(f"{folder}/marketplace_orders.parquet", columns=["synced_at"]).to_pylist():
+        if not valid_time(r["synced_at"]):
+            continue
+        t = dt.datetime.strptime(r["synced_at"][:26], "%Y-%m-%dT%H:%M:%S.%f").replace(tzinfo=dt.timezone.utc)
+        day = t.date()
+        total, covered = expected.get(day, (0, 0))
+        expected[day] = (total + 1, covered + any(lo <= t <= hi for lo, hi in windows))
+    got = {r.sync_date: (r.row_count, r.covered_rows) for r in jobs.window_coverage(spark, folder).collect()}
+    assert got == expected
+    assert any(c < n for n, c in expected.values()) and any(c > 0 for _, c in expected.values())
