@@ -52,8 +52,10 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions by the data;
+    # coalescing neighbouring ranges keeps the order, and the tags are read after it.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = pin(ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
     # Ids are consecutive within a partition, so a row's local position is its
     # id minus the partition's first id.  One row per partition below.

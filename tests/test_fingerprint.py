@@ -11,15 +11,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sourcehealth.contract import Contract
 from sourcehealth.functions.canonical import canonical_decimal_text, with_fingerprint
 from sourcehealth.functions.timetext import is_valid_datetime_text, utc_timestamp_from_text
 from sourcehealth.operators import fingerprint
 from sourcehealth.sources.tables import read_contract
 from tests.helpers import filler_row, source_frame
 
-# A synthetic record (every value made up) and its known canonical digest.
-GOLDEN_VALUES = [
+# A synthetic record (every value made up) that exercises every hash class and edge value.
+FULL_RECORD = [
     "PK-TEST-001", "USER-TEST-001", "SHOP-001", "ORDER-TEST-001", "COMPLETED", "2026-01-02T03:04:05.1234567",
     "2026-01-02T04:04:05.1234567", "2026-01-02T05:04:05.1234567", "2026-01-02T06:04:05.1234567", None, "",
     "TEST CARRIER", "COD", "2026-01-03", "synthetic_buyer", "Test User", "0000000000", "TEST ADDR", "TEST",
@@ -31,8 +30,9 @@ GOLDEN_VALUES = [
     None, None, "LOC-001", "NONE", None, 2, 0, 0, 0, "false", "false", "true", None, "true", "false", 1, None,
     "false", "true",
 ]
-GOLDEN_MARKER = "shopee_orders:v1"
-GOLDEN_SHA256 = "74681ef75e1bf85bcda2c7ee8545779a7602586225992e18200fefaeee5bad02"
+# Its canonical decimals, as the fingerprint writes them.
+FULL_RECORD_DECIMALS = ["100", "90.5", "1.23", None, "180", "0", "5", "2.5", "3", "1.2", "0", "0.75", "-6", "20",
+                        "2.46", "25", None]
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +45,17 @@ def _hash_rows(spark, contract, rows):
     return [(r.canonical_json, r.source_row_hash) for r in with_fingerprint(df, contract).select("canonical_json", "source_row_hash").collect()]
 
 
-def test_golden_digest(spark, contract):
-    golden = Contract(1, GOLDEN_MARKER, contract.columns)
-    values = [Decimal(v) if c.hash_class == "decimal" and v is not None else v for c, v in zip(contract.columns, GOLDEN_VALUES)]
-    [(text, digest)] = _hash_rows(spark, golden, [tuple(values)])
-    assert digest == GOLDEN_SHA256
-    assert hashlib.sha256(text.encode("utf-8")).hexdigest() == digest
-    parsed = json.loads(text)
-    assert parsed[0] == GOLDEN_MARKER and len(parsed) == 85
+def test_full_record_digest(spark, contract):
+    values = [Decimal(v) if c.hash_class == "decimal" and v is not None else v for c, v in zip(contract.columns, FULL_RECORD)]
+    [(text, digest)] = _hash_rows(spark, contract, [tuple(values)])
+    decimals = iter(FULL_RECORD_DECIMALS)
+    expected_values = [contract.domain_marker]
+    for c, v in zip(contract.columns, FULL_RECORD):
+        expected_values.append(next(decimals) if c.hash_class == "decimal" else v)
+    expected = json.dumps(expected_values, ensure_ascii=False, separators=(",", ":"))
+    assert text == expected
+    assert digest == hashlib.sha256(expected.encode("utf-8")).hexdigest()
+    assert len(json.loads(text)) == 85
 
 
 def test_json_matches_python_serialisation_on_awkward_text(spark, contract):

@@ -75,6 +75,7 @@ def test_two_valid_rows_load_in_order(spark, contract, tmp_path):
 
 
 def test_bad_row_is_quarantined_and_the_batch_succeeds(spark, contract, tmp_path):
+    # A made-up row with a deliberately corrupted sync time.
     rows = [filler_row(contract, pkId="PK-1"), filler_row(contract, pkId="PK-2", synced_at="not-a-time")]
     store = _store(tmp_path)
     out = run_batch(spark, source_frame(spark, contract, rows), contract, store, "orders", HI, LO,
