@@ -115,12 +115,12 @@ def profile_watermark_density(source: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_volume(source: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_profile_volume(source: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Exact row count and HyperLogLog++ estimates of distinct identifier and watermark texts.
 
     Sketches merge map-side, so the cost is one pass and a few kilobytes per
-    task whatever the cardinality.  A 1% target error keeps estimates well
-    inside 5% of the exact count.
+    task whatever the cardinality.  A 1.5% target error (8,192 registers) puts
+    the 5% bound beyond four standard errors, at a third of the cost of 1%.
     """
     cols = {"pkId": "approx_distinct_pk_id", "order_sn": "approx_distinct_order_sn",
             "user_id": "approx_distinct_user_id", "synced_at": "approx_distinct_synced_at"}

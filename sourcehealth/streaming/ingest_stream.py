@@ -29,6 +29,7 @@ from sourcehealth.functions.timetext import micros_to_utc, utc_timestamp_from_te
 from sourcehealth.operators import marts
 from sourcehealth.plans.ingest import current_staging, run_batch
 from sourcehealth.plans.store import MonitoringStore
+from sourcehealth.sources.tables import spread_for_cpu
 
 HEALTH_TABLE = "daily_source_health"
 
@@ -59,7 +60,7 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession,
     # The micro-batch's own event-time range is its window; invalid texts are always taken.
     lo = micros_to_utc(bounds["lo"]) if bounds["lo"] is not None else now
     hi = micros_to_utc(bounds["hi"]) if bounds["hi"] is not None else now
-    run_batch(spark, batch, contract, store, source_name, started_at=now, initial_start=lo,
+    run_batch(spark, spread_for_cpu(batch), contract, store, source_name, started_at=now, initial_start=lo,
               batch_id=batch_id, window=(lo, hi), clock=clock)
     refresh_health(store)
 
