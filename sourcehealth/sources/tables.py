@@ -199,7 +199,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     already scans as far more splits than there are cores, and then this is a
     no-op, so it never adds a shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
