@@ -246,7 +246,12 @@ def run_batch(
         start, end = _utc(window[0]), _utc(window[1])
         if start > end:
             raise ValueError("window start is after window end")
-    batch_id = batch_id or str(uuid.uuid4())
+    if batch_id is None:
+        batch_id = str(uuid.uuid4())
+    else:
+        ended = runs.where((F.col("batch_id") == batch_id) & F.col("status").isin("succeeded", "failed")).limit(1).count()
+        if ended:
+            raise ValueError("only a running batch may finish: this batch id already ended")
     common = dict(source_name=source_name, hash_contract_version=contract.version, extraction_started_at=started_at,
                   overlap_start_synced_at=start, extraction_end_synced_at=end, created_at=started_at)
     # 3. Started.

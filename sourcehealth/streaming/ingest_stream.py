@@ -34,9 +34,30 @@ from sourcehealth.sources.tables import spread_for_cpu
 HEALTH_TABLE = "daily_source_health"
 
 
-def micro_batch_id(checkpoint: str, epoch_id: int) -> str:
-    """A stable batch id for one micro-batch of one stream."""
-    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint.rstrip('/')}#{epoch_id}"))
+MAX_ATTEMPTS = 20
+
+
+def micro_batch_id(checkpoint: str, epoch_id: int, attempt: int = 0) -> str:
+    """A stable batch id for one attempt at one micro-batch of one stream."""
+    suffix = "" if attempt == 0 else f"/attempt-{attempt}"
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint.rstrip('/')}#{epoch_id}{suffix}"))
+
+
+def _attempt_id(store: MonitoringStore, checkpoint: str, epoch_id: int) -> str | None:
+    """The id to use for a micro-batch: None when an attempt already succeeded, else the first unfinished attempt.
+
+    A replayed micro-batch whose run is still 'running' (a crash) resumes under the same id; one whose run
+    failed gets the next attempt's id, because a finished run never changes state.
+    """
+    ids = [micro_batch_id(checkpoint, epoch_id, a) for a in range(MAX_ATTEMPTS)]
+    states = {r["batch_id"]: r["status"] for r in
+              store.runs().where(F.col("batch_id").isin(ids)).select("batch_id", "status").collect()}
+    if "succeeded" in states.values():
+        return None
+    for candidate in ids:
+        if states.get(candidate) != "failed":
+            return candidate
+    raise RuntimeError("too many failed attempts at one micro-batch")
 
 
 def refresh_health(store: MonitoringStore) -> None:
@@ -48,9 +69,8 @@ def refresh_health(store: MonitoringStore) -> None:
 
 def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession, contract: Contract,
                         store: MonitoringStore, source_name: str, checkpoint: str, clock=None) -> None:
-    batch_id = micro_batch_id(checkpoint, epoch_id)
-    done = store.runs().where((F.col("batch_id") == batch_id) & (F.col("status") == "succeeded")).limit(1).count()
-    if done:
+    batch_id = _attempt_id(store, checkpoint, epoch_id)
+    if batch_id is None:
         return
     mark = F.unix_micros(utc_timestamp_from_text(F.col(f"`{contract.watermark}`")))
     bounds = batch.agg(F.min(mark).alias("lo"), F.max(mark).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]

@@ -148,3 +148,12 @@ def test_replay_and_resume_keep_the_store_clean(spark, contract, tmp_path):
     assert store_state(store2, "orders")["raw_rows"] == 0
     resume_batch(spark, src, contract, store2, "x", HI)
     assert store_state(store2, "orders") == before
+
+
+def test_a_finished_batch_cannot_finish_again(spark, contract, tmp_path):
+    store = _store(tmp_path)
+    src = source_frame(spark, contract, [filler_row(contract)])
+    run_batch(spark, src, contract, store, "orders", HI, LO, window=(LO, HI), batch_id="done")
+    with pytest.raises(ValueError):
+        run_batch(spark, src, contract, store, "orders", HI, LO, window=(LO, HI), batch_id="done")
+    assert store.runs().count() == 1

@@ -123,3 +123,14 @@ def test_snapshot_recheck_accepts_its_own_hashes(spark, sf_small):
 def test_jdbc_subquery_renders_datetimes_in_the_database(contract):
     q = source_query(contract, "dbo.orders", lambda n: f"FORMAT({n}, 'yyyy-MM-ddTHH:mm:ss.fffffff')", "1 = 1")
     assert q.startswith("(SELECT \"pkId\"") and "FORMAT(\"synced_at\"" in q and q.endswith("WHERE 1 = 1) src")
+
+
+def test_metadata_from_a_dataframe_schema(spark, contract):
+    from tests.helpers import filler_row, source_frame
+
+    df = source_frame(spark, contract, [filler_row(contract)])
+    rows = schema.metadata_from_dataframe(df).collect()
+    assert [r.column_name for r in rows] == contract.names
+    by_name = {r.column_name: r for r in rows}
+    assert (by_name["item_weight"].data_type, by_name["item_weight"].numeric_scale) == ("decimal", 3)
+    assert by_name["quantity"].data_type == "int"
