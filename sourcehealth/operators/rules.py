@@ -140,8 +140,9 @@ def collisions_against_staging(batch_raw: DataFrame, staging: DataFrame) -> Data
     """Collision count of one new batch, using the staging view (one row per fingerprint) as history.
 
     Staging after the batch is the committed staging plus the batch's own
-    fingerprints; reading staging instead of every raw observation keeps the
-    cost proportional to distinct content, not to the history's row count.
+    fingerprints.  ``staging`` needs only ``pkId`` and ``source_row_hash``
+    (the staging view, or the committed staging deltas); it is semi-joined on
+    the touched keys first, so only those keys' pairs are shuffled.
     """
     batch_pairs = (
         batch_raw.select("batch_id", F.col("source_record.pkId").alias("key"), "source_row_hash")

@@ -282,7 +282,10 @@ def run_batch(
         extracted, loaded, rejected = int(counts["extracted"]), int(counts["loaded"]), int(counts["rejected"])
         # 6. Rules: collisions against staging (one row per fingerprint), the rest from the counts.
         batch_raw = extraction.raw_store_rows(validated, batch_id, observed_at)
-        collision_rows = rules.collisions_against_staging(batch_raw, current_staging(store, seed_runs)).collect()
+        # Only (key, fingerprint) pairs of keys this batch touches are needed: the semi-join on the
+        # touched keys prunes the committed deltas before anything is shuffled.
+        history = store.committed("staging_deltas", seed_runs).select("pkId", "source_row_hash")
+        collision_rows = rules.collisions_against_staging(batch_raw, history).collect()
         collisions = int(collision_rows[0]["collisions"]) if collision_rows else 0
         lag = rules.lag_minutes(started_at, end)
         scored = [

@@ -157,3 +157,15 @@ def test_a_finished_batch_cannot_finish_again(spark, contract, tmp_path):
     with pytest.raises(ValueError):
         run_batch(spark, src, contract, store, "orders", HI, LO, window=(LO, HI), batch_id="done")
     assert store.runs().count() == 1
+
+
+def test_collision_warning_sees_earlier_batches(spark, contract, tmp_path):
+    store = _store(tmp_path)
+    first = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000")])
+    second = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:52:00.0000000")])
+    a = run_batch(spark, first, contract, store, "orders", HI, LO, window=(LO, HI))
+    b = run_batch(spark, second, contract, store, "orders", HI + dt.timedelta(minutes=1), LO, window=(LO, HI))
+    assert (a.quality_warning_count, b.quality_warning_count) == (0, 1)
+    results = {(r.batch_id, r.rule_code): r.affected_row_count for r in store.committed("results").collect()}
+    assert results[(b.batch_id, "masked_pkid_collision_count")] == 1
+    assert results[(a.batch_id, "masked_pkid_collision_count")] == 0
