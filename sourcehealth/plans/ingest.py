@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sourcehealth.contract import Contract, SchemaDriftError
 from sourcehealth.operators import extraction, rules
 from sourcehealth.operators.schema import definition_hash
-from sourcehealth.plans.store import MonitoringStore
+from sourcehealth.plans.store import STAGING_MANIFEST_SCHEMA, MonitoringStore
 from sourcehealth.session import shared_dir
 from sourcehealth.sources.tables import COLUMN_METADATA_FIELDS
 from sourcehealth.sources.window_scan import SYNC_TIME
@@ -131,30 +131,96 @@ def staging_delta(raw_rows: DataFrame, run_started_at: dt.datetime) -> DataFrame
     )
 
 
-def current_staging(store: MonitoringStore, seed_runs: DataFrame | None = None) -> DataFrame:
-    """The content-deduplicated staging view: the committed deltas folded by run order."""
-    deltas = store.committed("staging_deltas", seed_runs)
-    first_key = F.struct("run_started_at", "batch_id", "first_row_number")
-    last_key = F.struct("run_started_at", "batch_id", "last_row_number")
-    first = F.struct(F.col("batch_id").alias("batch_id"), F.col("first_seen_at").alias("at"))
-    last = F.struct(F.col("batch_id").alias("batch_id"), F.col("last_seen_at").alias("at"), "synced_at",
-                    "standardized_record", "pkId")
-    folded = deltas.groupBy("source_row_hash").agg(
-        F.min_by(first, first_key).alias("f"),
-        F.max_by(last, last_key).alias("l"),
-        F.sum("observation_count").alias("observation_count"),
+def _delta_sightings(deltas: DataFrame) -> DataFrame:
+    """Per-batch deltas in the common sighting shape: explicit first and last order keys."""
+    return deltas.select(
+        "source_row_hash",
+        F.struct(F.col("run_started_at"), F.col("batch_id"), F.col("first_row_number")).alias("first_key"),
+        F.struct(F.col("run_started_at"), F.col("batch_id"), F.col("last_row_number")).alias("last_key"),
+        F.struct(F.col("batch_id"), F.col("first_seen_at").alias("at")).alias("first"),
+        F.struct(F.col("batch_id"), F.col("last_seen_at").alias("at"), "synced_at", "standardized_record", "pkId").alias("last"),
+        "observation_count",
     )
+
+
+def _fold(sightings: DataFrame) -> DataFrame:
+    folded = sightings.groupBy("source_row_hash").agg(
+        F.min_by("first", "first_key").alias("first"),
+        F.min("first_key").alias("first_key"),
+        F.max_by("last", "last_key").alias("last"),
+        F.max("last_key").alias("last_key"),
+        F.sum("observation_count").cast("bigint").alias("observation_count"),
+    )
+    return folded
+
+
+def _latest_compaction(store: MonitoringStore) -> tuple[DataFrame, DataFrame] | None:
+    """The newest staging snapshot and the batch ids folded into it, if any snapshot was written."""
+    manifests = store._read("staging_manifests", STAGING_MANIFEST_SCHEMA)
+    latest = manifests.groupBy("snapshot_id").agg(F.max("created_at").alias("t")).orderBy(F.col("t").desc(), F.col("snapshot_id").desc()).first()
+    if latest is None:
+        return None
+    snapshot_id = latest["snapshot_id"]
+    folded_batches = manifests.where(F.col("snapshot_id") == snapshot_id).select("batch_id")
+    snapshot = store.spark.read.parquet(f"{store.path('staging_snapshots')}/snapshot_id={snapshot_id}")
+    return snapshot, folded_batches
+
+
+def _sightings(store: MonitoringStore, seed_runs: DataFrame | None = None) -> DataFrame:
+    deltas = store.committed("staging_deltas", seed_runs)
+    compaction = _latest_compaction(store)
+    if compaction is None:
+        return _delta_sightings(deltas)
+    snapshot, folded_batches = compaction
+    newer = deltas.join(folded_batches, "batch_id", "left_anti")
+    return snapshot.select(*_delta_sightings(newer).columns).unionByName(_delta_sightings(newer))
+
+
+def current_staging(store: MonitoringStore, seed_runs: DataFrame | None = None) -> DataFrame:
+    """The content-deduplicated staging view: the latest compacted snapshot plus later committed deltas, folded
+    by run order (first sighting by the smallest order key, last sighting by the greatest)."""
+    folded = _fold(_sightings(store, seed_runs))
     return folded.select(
         "source_row_hash",
-        F.col("f.batch_id").alias("first_seen_batch_id"),
-        F.col("l.batch_id").alias("last_seen_batch_id"),
-        F.col("f.at").alias("first_seen_at"),
-        F.col("l.at").alias("last_seen_at"),
-        F.col("l.synced_at").alias("synced_at"),
-        F.col("l.standardized_record").alias("standardized_record"),
-        F.col("l.pkId").alias("pkId"),
-        F.col("observation_count").cast("bigint").alias("observation_count"),
+        F.col("first.batch_id").alias("first_seen_batch_id"),
+        F.col("last.batch_id").alias("last_seen_batch_id"),
+        F.col("first.at").alias("first_seen_at"),
+        F.col("last.at").alias("last_seen_at"),
+        F.col("last.synced_at").alias("synced_at"),
+        F.col("last.standardized_record").alias("standardized_record"),
+        F.col("last.pkId").alias("pkId"),
+        F.col("observation_count"),
+    )
+
+
+def compact_staging(store: MonitoringStore, seed_runs: DataFrame | None = None, clock=None) -> str:
+    """Fold the committed staging deltas into a new snapshot, so later reads fold one table plus recent deltas.
+
+    The snapshot is written first and its manifest (the batch ids it folds)
+    last; a reader only uses a snapshot whose manifest exists, so an
+    interrupted compaction changes nothing.  Nothing is deleted.  Like every
+    write to a store, it assumes one writer at a time.
+    """
+    now = (clock or (lambda: dt.datetime.now(dt.timezone.utc)))()
+    snapshot_id = uuid.uuid4().hex
+    covered = store.committed("staging_deltas", seed_runs).select("batch_id").distinct()
+    previous = _latest_compaction(store)
+    if previous is not None:
+        covered = covered.unionByName(previous[1]).distinct()
+    folded = _fold(_sightings(store, seed_runs))
+    (
+        folded.select("source_row_hash", "first_key", "last_key", "first", "last", "observation_count")
+        .write.mode("errorifexists")
+        .parquet(f"{store.path('staging_snapshots')}/snapshot_id={snapshot_id}")
+    )
+    # The manifest goes last: one row per folded batch, written by Spark (it grows with the ledger).
+    (
+        covered.select(F.lit(snapshot_id).alias("snapshot_id"), "batch_id", F.lit(now).cast("timestamp").alias("created_at"))
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(store.path("staging_manifests"))
     )
+    return snapshot_id
 
 
 def schema_snapshot_rows(spark: SparkSession, contract: Contract, batch_id: str, source_schema: str,

@@ -8,6 +8,8 @@ Layout under one root folder (on shared storage)::
     results/           quality rule results, partitioned by batch_id
     snapshots/         schema snapshots, partitioned by batch_id
     staging_deltas/    per batch, one row per fingerprint it saw, partitioned by batch_id
+    staging_snapshots/ compacted staging, one folder per snapshot (written before its manifest)
+    staging_manifests/ the batch ids each snapshot folds
 
 Parquet has no transactions, so visibility is decided at read time: a batch's
 rows count only when the ledger says it succeeded, and the success event is
@@ -56,6 +58,12 @@ STAGING_DELTA_SCHEMA = StructType(
     ]
 )
 
+# One row per batch folded into a staging snapshot.
+STAGING_MANIFEST_SCHEMA = StructType(
+    [StructField("snapshot_id", StringType()), StructField("batch_id", StringType()),
+     StructField("created_at", TimestampType())]
+)
+
 TABLES = {
     "raw": RAW_OBSERVATIONS_SCHEMA,
     "rejected": REJECTED_ROWS_SCHEMA,

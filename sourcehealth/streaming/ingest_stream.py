@@ -9,7 +9,9 @@ fingerprint, append raw observations, quarantine, score, stage, commit) through
 * the batch id is derived from the checkpoint location and the micro-batch id,
   so a replayed micro-batch rewrites its own partitions instead of adding new
   ones, and a micro-batch whose run already succeeded is skipped;
-* rows become visible only with the success event, written last.
+* rows become visible only with the success event, written last;
+* every ``compact_every`` micro-batches the staging deltas are folded into a
+  snapshot, so reading staging does not grow with the number of triggers.
 
 Staging state lives in the store's tables (not in streaming state), because
 fingerprints are remembered forever and re-sightings update the last-seen
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from sourcehealth.contract import Contract
 from sourcehealth.functions.timetext import micros_to_utc, utc_timestamp_from_text
 from sourcehealth.operators import marts
-from sourcehealth.plans.ingest import current_staging, run_batch
+from sourcehealth.plans.ingest import compact_staging, current_staging, run_batch
 from sourcehealth.plans.store import MonitoringStore
 from sourcehealth.sources.tables import spread_for_cpu
 
@@ -68,7 +70,8 @@ def refresh_health(store: MonitoringStore) -> None:
 
 
 def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession, contract: Contract,
-                        store: MonitoringStore, source_name: str, checkpoint: str, clock=None) -> None:
+                        store: MonitoringStore, source_name: str, checkpoint: str, clock=None,
+                        compact_every: int = 50) -> None:
     batch_id = _attempt_id(store, checkpoint, epoch_id)
     if batch_id is None:
         return
@@ -82,12 +85,15 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession,
     hi = micros_to_utc(bounds["hi"]) if bounds["hi"] is not None else now
     run_batch(spark, spread_for_cpu(batch), contract, store, source_name, started_at=now, initial_start=lo,
               batch_id=batch_id, window=(lo, hi), clock=clock)
+    if compact_every and (epoch_id + 1) % compact_every == 0:
+        compact_staging(store, clock=clock)
     refresh_health(store)
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, contract: Contract, store: MonitoringStore,
                         checkpoint: str, source_name: str, *, path_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        compact_every: int = 50):
     """Start the ingest stream over the Parquet files appended to ``source_dir``; returns the query."""
     reader = spark.readStream.schema(contract.spark_schema())
     if path_glob:
@@ -98,7 +104,7 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, contract: Contract
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         process_micro_batch(batch, epoch_id, spark=spark, contract=contract, store=store,
-                            source_name=source_name, checkpoint=checkpoint)
+                            source_name=source_name, checkpoint=checkpoint, compact_every=compact_every)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -169,3 +169,30 @@ def test_collision_warning_sees_earlier_batches(spark, contract, tmp_path):
     results = {(r.batch_id, r.rule_code): r.affected_row_count for r in store.committed("results").collect()}
     assert results[(b.batch_id, "masked_pkid_collision_count")] == 1
     assert results[(a.batch_id, "masked_pkid_collision_count")] == 0
+
+
+def test_compacted_staging_equals_the_full_fold(spark, contract, tmp_path):
+    from sourcehealth.plans.ingest import compact_staging
+    from tests.conftest import rows_as_multiset
+
+    compacted, plain = _store(tmp_path, "compacted"), _store(tmp_path, "plain")
+    batches = [
+        [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000"), filler_row(contract, pkId="PK-2")],
+        [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000"),
+         filler_row(contract, pkId="PK-3", synced_at="2026-09-23T09:53:00.0000000")],
+        [filler_row(contract, pkId="PK-2"), filler_row(contract, pkId="PK-4", synced_at="2026-09-23T09:54:00.0000000")],
+    ]
+    for i, rows in enumerate(batches):
+        src = source_frame(spark, contract, rows)
+        started = HI + dt.timedelta(minutes=i)
+        stamp = dt.datetime(2026, 9, 23, 11, i, tzinfo=UTC)
+        for store in (compacted, plain):
+            run_batch(spark, src, contract, store, "orders", started, LO, window=(LO, HI), batch_id=f"b{i}",
+                      clock=lambda stamp=stamp: stamp)
+        if i == 1:
+            compact_staging(compacted)
+    assert rows_as_multiset(current_staging(compacted).collect()) == rows_as_multiset(current_staging(plain).collect())
+    counts = {r.pkId: r.observation_count for r in current_staging(compacted).collect()}
+    assert counts == {"PK-1": 2, "PK-2": 2, "PK-3": 1, "PK-4": 1}
+    compact_staging(compacted)
+    assert rows_as_multiset(current_staging(compacted).collect()) == rows_as_multiset(current_staging(plain).collect())

@@ -33,10 +33,10 @@ def _split_source(spark, sf_small, contract, folder, pieces):
         with_id.where(F.col("__piece") == i).drop("__piece").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
 
 
-def _run(spark, contract, source_dir, root, max_files):
+def _run(spark, contract, source_dir, root, max_files, compact_every=50):
     store = MonitoringStore(spark, root)
     q = start_stream_ingest(spark, source_dir, contract, store, f"{root}/_ckpt", "stream",
-                            max_files_per_trigger=max_files)
+                            max_files_per_trigger=max_files, compact_every=compact_every)
     q.awaitTermination()
     return store
 
@@ -51,7 +51,7 @@ def test_stream_matches_batch_fingerprints_whatever_the_triggers(spark, sf_small
     for i, f in enumerate(files):
         (flat / f"f{i}.parquet").write_bytes(open(f, "rb").read())
     one = _run(spark, contract, str(flat), str(tmp_path / "one"), None)
-    many = _run(spark, contract, str(flat), str(tmp_path / "many"), 1)
+    many = _run(spark, contract, str(flat), str(tmp_path / "many"), 1, compact_every=2)
     for store in (one, many):
         got = {r.source_row_hash: r.observation_count for r in staged_fingerprints(store).collect()}
         assert got == expected
