@@ -111,12 +111,8 @@ def collision_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
     events = first_seen.select("key", F.col("first_order").alias("run_order"), F.lit(0).alias("kind"),
                                F.lit(None).cast("string").alias("batch_id"))
     queries = touches.select("key", "run_order", F.lit(1).alias("kind"), "batch_id")
-    running = Window.partitionBy("key").orderBy("run_order", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    staged = (
-        events.unionByName(queries)
-        .withColumn("staged", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(running))
-        .where(F.col("kind") == 1)
-        .select("key", "batch_id", "staged")
+    staged = running_event_counts(events.unionByName(queries)).where(F.col("kind") == 1).select(
+        "key", "batch_id", F.col("running").alias("staged")
     )
     own_extra = (
         obs.where(F.col("status") != SUCCEEDED)
@@ -131,6 +127,30 @@ def collision_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return per_key.groupBy("batch_id").agg(count_if(F.col("hashes") > 1).alias("collisions"))
 
 
+def running_event_counts(timeline: DataFrame) -> DataFrame:
+    """Per row of ``timeline`` (key, run_order, kind, ...): how many kind-0 rows of the same key sort at or before it.
+
+    A plain window partitioned by key would put a key with very many rows on
+    one task.  Instead the timeline is range-partitioned on (key, order, kind),
+    so a hot key spans several partitions; each partition counts locally, and
+    per-key offsets from earlier partitions (a table of keys times the
+    partitions they span) complete the count.  The tagged rows are pinned so
+    that the counts and the offsets come from one cut of the data.
+    """
+    from sourcehealth.operators.extraction import pin
+
+    order = [F.col("key"), F.col("run_order"), F.col("kind")]
+    tagged = pin(timeline.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    local = Window.partitionBy("__part", "key").orderBy("run_order", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = tagged.withColumn("__local", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(local))
+    totals = tagged.groupBy("key", "__part").agg(F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).alias("__n"))
+    earlier = Window.partitionBy("key").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("key", "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    return counted.join(offsets, ["key", "__part"]).withColumn(
+        "running", (F.col("__before") + F.col("__local")).cast("bigint")
+    ).drop("__part", "__local", "__before")
+
+
 def identifier_collisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Warning rule: keys touched by the batch with more than one fingerprint in staging; passes at 0."""
     return _zero_threshold_rule(runs, collision_counts(raw, runs), "collisions", IDENTIFIER_COLLISIONS, "warning")

@@ -178,3 +178,30 @@ def test_ledger_fold_lets_only_a_running_batch_finish(spark):
     assert folded["r"].status == "running"
     classes = {(r.source_name, r.error_class): r.failed_run_count for r in ledger.failure_classes(runs).collect()}
     assert classes == {("orders", "ValueError"): 1}
+
+
+def test_running_counts_split_a_hot_key_across_partitions(spark):
+    # One key carries most events, so its range spans several partitions.
+    rows = [("HOT", (t(1), f"b{i:03d}"), i % 3 == 0 and 1 or 0, f"q{i}") for i in range(300)]
+    rows += [(f"K{i}", (t(1), f"b{i:03d}"), i % 2, f"q{i}") for i in range(40)]
+    timeline = spark.createDataFrame(
+        rows, "key string, run_order struct<t:timestamp,b:string>, kind int, batch_id string"
+    )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.key, r.batch_id): r.running for r in rules.running_event_counts(timeline).collect()}
+        parts = rules.running_event_counts(timeline).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1][1], r[2]))
+        seen = 0
+        for r in mine:
+            seen += r[2] == 0
+            expected[(key, r[3])] = seen
+    assert parts == len(rows)
+    assert got == expected
