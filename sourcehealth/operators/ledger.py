@@ -162,5 +162,7 @@ def fold_ledger(events: DataFrame) -> DataFrame:
 
 
 def run_ledger(runs: DataFrame) -> DataFrame:
-    """The ledger rebuilt from its append-only events: one row per batch with its current state."""
-    return fold_ledger(ledger_events_from_runs(runs))
+    """The ledger rebuilt from its append-only events: one row per batch with its current state,
+    the error class of a failure, and whether a second terminal event tried to change a finished run."""
+    folded = fold_ledger(ledger_events_from_runs(runs))
+    return folded.withColumn("error_class", F.when(F.col("status") == FAILED, error_class()))

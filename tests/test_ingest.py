@@ -196,3 +196,18 @@ def test_compacted_staging_equals_the_full_fold(spark, contract, tmp_path):
     assert counts == {"PK-1": 2, "PK-2": 2, "PK-3": 1, "PK-4": 1}
     compact_staging(compacted)
     assert rows_as_multiset(current_staging(compacted).collect()) == rows_as_multiset(current_staging(plain).collect())
+
+
+def test_high_watermark_needs_a_valid_event_time(spark, contract):
+    from pyspark.errors import PySparkException
+
+    # Made-up rows whose sync times are all malformed or missing.
+    rows = [filler_row(contract, synced_at="2026-09-23 09:55:00.1234567"), filler_row(contract, synced_at=None)]
+    src = source_frame(spark, contract, rows)
+    with pytest.raises(PySparkException):
+        extraction.source_high_watermark_checked(src).collect()
+    with pytest.raises(ValueError):
+        extraction.require_high_watermark(src)
+    good = source_frame(spark, contract, [filler_row(contract)])
+    [row] = extraction.source_high_watermark_checked(good).collect()
+    assert row.valid_row_count == 1
