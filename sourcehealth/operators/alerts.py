@@ -75,21 +75,19 @@ def volume_anomaly_alerts(source: DataFrame, factor: float = 3.0) -> DataFrame:
 def null_rate_drift(source: DataFrame, contract: Contract, threshold: float = 0.05) -> DataFrame:
     """Columns whose share of nulls moves by more than ``threshold`` from the previous day with data."""
     day = utc_date_of_text(F.col(f"`{contract.watermark}`"))
-    per_day = (
-        source.withColumn("sync_date", day)
-        .where(F.col("sync_date").isNotNull())
-        .groupBy("sync_date")
-        .agg(F.count(F.lit(1)).alias("rows"),
-             *[count_if(F.col(f"`{c.name}`").isNull()).alias(f"n{c.ordinal_position}") for c in contract.columns])
-    )
-    rates = per_day.select(
+    dated = source.withColumn("sync_date", day).where(F.col("sync_date").isNotNull())
+    # One (day, column, is-null) cell per value, counted per day and column: small aggregates
+    # instead of one aggregate with a count per column.
+    cells = dated.select(
         "sync_date",
         F.inline(F.array(*[
-            F.struct(F.lit(c.name).alias("column_name"),
-                     (F.col(f"n{c.ordinal_position}") / F.col("rows")).cast("double").alias("null_rate"))
+            F.struct(F.lit(c.name).alias("column_name"), F.col(f"`{c.name}`").isNull().alias("is_null"))
             for c in contract.columns
         ])),
     )
+    rates = cells.groupBy("sync_date", "column_name").agg(
+        (count_if(F.col("is_null")) / F.count(F.lit(1))).cast("double").alias("null_rate")
+    )
     prev = Window.partitionBy("column_name").orderBy("sync_date")
     with_prev = rates.withColumn("previous_rate", F.lag("null_rate").over(prev))
     return with_prev.where(

@@ -74,36 +74,40 @@ def decimal_canonical_forms(source: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def _per_column(spark, columns, counted: DataFrame, names: list[str]) -> DataFrame:
+    """Counts per contract column, with zeros for columns that have no rows (an empty source)."""
+    listed = spark.createDataFrame([(c.name, c.ordinal_position) for c in columns], "column_name string, position int")
+    out = listed.join(counted, "column_name", "left").orderBy("position")
+    return out.select("column_name", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
 def nfc_string_audit(source: DataFrame, contract: Contract) -> DataFrame:
-    """Per string column: nulls, exact empties, values not in NFC, and values longer than declared."""
+    """Per string column: nulls, exact empties, values not in NFC, and values longer than declared.
+
+    Values are unpivoted to (column, value, NFC value) and counted per column:
+    a few small aggregates instead of one aggregate with four per column, and
+    the partial aggregate leaves one row per column per task to shuffle.
+    """
     columns = contract.of_type("nvarchar")
-    normalised = source.select(
-        *[F.col(f"`{c.name}`").alias(f"s_{c.ordinal_position}") for c in columns],
-        *[nfc(F.col(f"`{c.name}`")).alias(f"f_{c.ordinal_position}") for c in columns],
+    cells = source.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(c.name).alias("column_name"),
+                F.col(f"`{c.name}`").alias("raw"),
+                nfc(F.col(f"`{c.name}`")).alias("norm"),
+                F.lit(c.character_maximum_length).cast("int").alias("max_length"),
+            )
+            for c in columns
+        ]))
     )
-    aggs = []
-    for c in columns:
-        raw, norm = F.col(f"s_{c.ordinal_position}"), F.col(f"f_{c.ordinal_position}")
-        limit = c.character_maximum_length
-        over = (F.length(norm) > F.lit(limit)) if limit is not None else F.lit(False)
-        aggs += [
-            count_if(raw.isNull()).alias(f"n_{c.ordinal_position}"),
-            count_if(raw == F.lit("")).alias(f"e_{c.ordinal_position}"),
-            count_if(raw.isNotNull() & (raw != norm)).alias(f"x_{c.ordinal_position}"),
-            count_if(raw.isNotNull() & over).alias(f"o_{c.ordinal_position}"),
-        ]
-    one_row = normalised.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c.name).alias("column_name"),
-            F.col(f"n_{c.ordinal_position}").alias("null_count"),
-            F.col(f"e_{c.ordinal_position}").alias("empty_count"),
-            F.col(f"x_{c.ordinal_position}").alias("non_nfc_count"),
-            F.col(f"o_{c.ordinal_position}").alias("over_length_count"),
-        )
-        for c in columns
-    ]
-    return rows_from_struct_array(one_row, structs)
+    counted = cells.groupBy("column_name").agg(
+        count_if(F.col("raw").isNull()).alias("null_count"),
+        count_if(F.col("raw") == F.lit("")).alias("empty_count"),
+        count_if(F.col("raw").isNotNull() & (F.col("raw") != F.col("norm"))).alias("non_nfc_count"),
+        count_if(F.col("raw").isNotNull() & (F.length("norm") > F.col("max_length"))).alias("over_length_count"),
+    )
+    return _per_column(source.sparkSession, columns, counted,
+                       ["null_count", "empty_count", "non_nfc_count", "over_length_count"])
 
 
 def event_time_parse(source: DataFrame, watermark: str = "synced_at") -> DataFrame:

@@ -149,3 +149,11 @@ def test_fingerprint_job_hashes_every_row(spark, sf_small):
         if r.source_row_hash is not None:
             assert len(r.source_row_hash) == 64
     assert texts
+
+
+def test_audits_of_an_empty_source_give_zero_rows_per_column(spark, contract):
+    empty = spark.createDataFrame([], contract.spark_schema())
+    audit = fingerprint.nfc_string_audit(empty, contract).collect()
+    assert len(audit) == 52 and all(r.null_count == 0 and r.over_length_count == 0 for r in audit)
+    times = fingerprint.timestamp_text_audit(empty, contract).collect()
+    assert len(times) == 8 and all(r.valid_count == 0 for r in times)
