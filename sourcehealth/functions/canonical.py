@@ -129,25 +129,55 @@ def canonical_json(columns: Sequence[ContractColumn], domain_marker: str) -> Col
     return lowercase_control_escapes(canonical_json_unfixed(columns, domain_marker))
 
 
-def with_canonical_json(df: DataFrame, contract: Contract, name: str = "canonical_json") -> DataFrame:
+# Columns serialised per projection: small enough that each projection's generated code
+# stays under the JVM's limit for compiling a method (larger ones run interpreted).
+_CHUNK = 28
+
+
+def _chunk_body(columns: Sequence[ContractColumn], marker: str | None) -> Column:
+    fields = ([F.lit(marker).alias(_KEY)] if marker is not None else []) + [_value_expression(c).alias(_KEY) for c in columns]
+    return F.replace(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit(',"_":'), F.lit(","))
+
+
+def with_canonical_json(df: DataFrame, contract: Contract, name: str = "canonical_json",
+                        invalid_flag: str | None = None) -> DataFrame:
     """Add the canonical JSON of each row as column ``name``.
 
-    The serialisation sits in its own projection so that the escape fix, which
-    reads it several times, does not serialise the row again (the optimizer
-    does not merge projections that would repeat an expensive expression).
+    The values are serialised in chunks of columns, each in its own projection,
+    and the chunks are then joined into one array text.  A chunk's text is read
+    twice when its braces are stripped, and the optimizer does not merge a
+    projection whose expensive result would be computed twice, so each chunk
+    stays a separate, small piece of generated code.  ``invalid_flag`` names an
+    existing column that already says whether a datetime text is invalid.
     """
-    staged = f"__{name}_unfixed"
+    columns = list(contract.columns)
+    chunks = [columns[i:i + _CHUNK] for i in range(0, len(columns), _CHUNK)]
+    staged = df
+    names = []
+    for i, chunk in enumerate(chunks):
+        chunk_name = f"__{name}_chunk{i}"
+        staged = staged.withColumn(chunk_name, _chunk_body(chunk, contract.domain_marker if i == 0 else None))
+        names.append(chunk_name)
+    pieces = [F.lit("[")]
+    for i, n in enumerate(names):
+        if i:
+            pieces.append(F.lit(","))
+        # Strip the chunk's leading '{"_":' (5 characters) and closing '}'.
+        pieces.append(F.col(n).substr(F.lit(6), F.length(F.col(n)) - F.lit(6)))
+    pieces.append(F.lit("]"))
+    invalid = F.col(invalid_flag) if invalid_flag else any_invalid_datetime(contract.columns)
+    unfixed = f"__{name}_unfixed"
     return (
-        df.withColumn(staged, canonical_json_unfixed(contract.columns, contract.domain_marker))
-        .withColumn(name, lowercase_control_escapes(F.col(staged)))
-        .drop(staged)
+        staged.withColumn(unfixed, F.when(~invalid, F.concat(*pieces)))
+        .withColumn(name, lowercase_control_escapes(F.col(unfixed)))
+        .drop(unfixed, *names)
     )
 
 
 def with_fingerprint(df: DataFrame, contract: Contract, json_name: str = "canonical_json",
-                     hash_name: str = "source_row_hash") -> DataFrame:
+                     hash_name: str = "source_row_hash", invalid_flag: str | None = None) -> DataFrame:
     """Add canonical JSON and its SHA-256 fingerprint."""
-    return with_canonical_json(df, contract, json_name).withColumn(hash_name, fingerprint(F.col(json_name)))
+    return with_canonical_json(df, contract, json_name, invalid_flag).withColumn(hash_name, fingerprint(F.col(json_name)))
 
 
 def fingerprint(json_text: Column) -> Column:

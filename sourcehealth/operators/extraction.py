@@ -87,7 +87,7 @@ def validated_window(source: DataFrame, contract: Contract, lo: dt.datetime, hi:
     ``source_row_number`` (1..n over all extracted rows, rejected ones included)."""
     extracted = window_scan(source, contract, lo, hi)
     flagged = extracted.withColumn("rejected", any_invalid_datetime(contract.columns))
-    hashed = with_fingerprint(flagged, contract)
+    hashed = with_fingerprint(flagged, contract, invalid_flag="rejected")
     order = [F.col(c).asc_nulls_first() for c in ROW_ORDER_COLUMNS] + [F.col("canonical_json").asc_nulls_first()]
     return dense_row_numbers(hashed, order, "source_row_number")
 
