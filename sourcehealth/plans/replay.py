@@ -21,10 +21,13 @@ def store_state(store: MonitoringStore, source_name: str, seed_runs: DataFrame |
     """Visible raw rows, quarantined rows, staged fingerprints and the committed watermark."""
     raw = store.committed("raw", seed_runs).count()
     rejected = store.committed("rejected", seed_runs).count()
-    staged = current_staging(store, seed_runs).count()
-    hashes = current_staging(store, seed_runs).agg(
-        F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("source_row_hash"))), 256).alias("h")
-    ).collect()[0]["h"] if staged else None
+    # An order-independent checksum of the staged fingerprints: a sum of per-row hashes,
+    # combined partially on every task (no fingerprint list is gathered anywhere).
+    summary = current_staging(store, seed_runs).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("source_row_hash").cast("decimal(38,0)")).alias("checksum"),
+    ).collect()[0]
+    staged, hashes = int(summary["n"]), summary["checksum"]
     return {
         "raw_rows": raw,
         "rejected_rows": rejected,
