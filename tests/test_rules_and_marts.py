@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sourcehealth.operators import marts, rules, store
@@ -205,3 +206,33 @@ def test_running_counts_split_a_hot_key_across_partitions(spark):
             expected[(key, r[3])] = seen
     assert parts == len(rows)
     assert got == expected
+
+
+def test_extraction_window_overlap_first_run_and_reversal(spark):
+    from sourcehealth.operators import ledger
+
+    runs = runs_df(spark, [run("a", wm=t(10), source="known"), run("b", status="failed", wm=None, source="new"),
+                           run("c", wm=t(23), status="running", source="new")])
+    got = {r.source_name: r for r in ledger.extraction_window(runs, t(10, 30), t(0), 10).collect()}
+    assert got["known"].window_start == dt.datetime(2026, 9, 28, 9, 50) and not got["known"].first_run
+    assert got["new"].window_start == dt.datetime(2026, 9, 28, 0, 0) and got["new"].first_run
+    assert got["known"].window_valid and got["new"].window_valid
+    late = {r.source_name: r for r in ledger.extraction_window(runs, t(9), t(0), 10).collect()}
+    assert not late["known"].window_valid
+    with pytest.raises(ValueError):
+        ledger.extraction_window(runs, t(9), t(0), -1)
+
+
+def test_backfill_and_continuity(spark):
+    from sourcehealth.operators import ledger
+
+    runs = runs_df(spark, [run("old", version=None, started=t(1), lo=t(0), hi=t(1), wm=t(1)),
+                           run("neg", version=-1, started=t(2), lo=t(0, 50), hi=t(2), wm=t(2)),
+                           run("gap", version=1, started=t(3), lo=t(2, 30), hi=t(3), wm=t(3))])
+    back = by_batch(ledger.contract_version_backfill(runs))
+    assert (back["old"].hash_contract_version, back["old"].version_valid) == (1, True)
+    assert back["neg"].version_valid is False
+    cont = by_batch(ledger.window_continuity(runs))
+    assert cont["old"].previous_watermark is None and cont["old"].has_gap is False
+    assert cont["neg"].gap_minutes == Decimal("-10") and not cont["neg"].has_gap
+    assert cont["gap"].gap_minutes == Decimal("30") and cont["gap"].has_gap
