@@ -236,3 +236,40 @@ def test_backfill_and_continuity(spark):
     assert cont["old"].previous_watermark is None and cont["old"].has_gap is False
     assert cont["neg"].gap_minutes == Decimal("-10") and not cont["neg"].has_gap
     assert cont["gap"].gap_minutes == Decimal("30") and cont["gap"].has_gap
+
+
+def test_constraint_and_key_audits_find_planted_violations(spark):
+    from sourcehealth.operators import audits
+
+    runs = runs_df(spark, [
+        run("ok", wm=t(1), counts=(3, 2, 1, 0)),
+        run("bad", status="RUNNING", wm=t(1), counts=(3, 2, None, 0), version=0),
+        run("neg", status="succeeded", wm=None, counts=(-1, -1, 0, 0)),
+    ])
+    obs = raw_df(spark, [raw("ok", 1, "a" * 64, t(0)), raw("ok", 1, "A" * 64, t(0)), raw("ghost", 0, "b" * 64, t(0))])
+    rejected = spark.createDataFrame(
+        [("ok", 2, None, t(1), "r", "x", None), ("ok", 3, "zz", t(1), "r", "x", None)],
+        "batch_id string, source_row_number bigint, source_row_hash string, rejected_at timestamp, rule_code string, "
+        "reason string, source_record struct<pkId:string>",
+    )
+    results = _results(spark, [("ok", "r1", "warning", "failed"), ("ok", "r1", "WARNING", "failed")])
+    snaps = spark.createDataFrame([_snapshot("ok", "c" * 64), _snapshot("nobody", "short")], SCHEMA_SNAPSHOTS_SCHEMA)
+    got = {(r.table_name, r.constraint_name): r.violation_count
+           for r in audits.constraint_audit(runs, obs, rejected, results, snaps).collect()}
+    assert got[("batch_runs", "status_values")] == 1
+    assert got[("batch_runs", "reconciliation")] == 1
+    assert got[("batch_runs", "nonnegative_counts")] == 1
+    assert got[("batch_runs", "watermark_on_success")] == 1
+    assert got[("batch_runs", "success_complete")] == 1
+    assert got[("batch_runs", "version_positive")] == 1
+    assert got[("raw_observations", "row_number_positive")] == 1
+    assert got[("raw_observations", "hash_format")] == 1
+    assert got[("rejected_rows", "hash_format")] == 1
+    assert got[("rule_results", "severity_values")] == 1
+    assert got[("schema_snapshots", "hash_format")] == 1
+    keys = {r.table_name: r for r in audits.key_integrity_audit(runs, obs, rejected, results, snaps).collect()}
+    assert (keys["raw_observations"].duplicate_key_groups, keys["raw_observations"].rows_in_duplicate_groups) == (1, 2)
+    assert keys["raw_observations"].orphan_rows == 1
+    assert keys["rule_results"].duplicate_key_groups == 1
+    assert keys["schema_snapshots"].orphan_rows == 1
+    assert keys["batch_runs"].orphan_rows == 0
