@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcehealth.llm import exact_dedup, packing, simhash, substring_dedup, toxicity
+from sourcehealth.llm import chat, exact_dedup, neighbours, packing, sharding, simhash, substring_dedup, tokenising, toxicity, url_filter
 
 TOXIC_FROM = 0.7
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +57,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into training sequences that mix sources and never hold a text twice."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards of equal row counts, documents of like language, source and size side by side."""
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    sized = docs.withColumns({"size": sharding.stored_size(), "text_crc32": F.crc32(text)})
+    return sharding.hilbert_shards(sized, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may enter the corpus, by its URL."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training sample from each speaker's view."""
+    return chat.perspectives(_table(spark, data_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all vectors."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to.
+
+    ``tokenizer_dir`` holds the rank file; without it, the environment variable ``TOKENIZER_DIR`` names the folder.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as ranks:
+        vocabulary = tokenising.ByteBpe(ranks.read())
+    encoded = vocabulary.encode(_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
