@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +18,21 @@ from sourcehealth.llm.common import pinned, text_or_empty
 #: The split pattern of the byte-level vocabularies that this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _split = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-_encodings: dict[str, tiktoken.Encoding] = {}
 
 
+def _table(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
+@lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The vocabulary, built once in each Python worker."""
-    key = hashlib.sha256(ranks).hexdigest()
-    if key not in _encodings:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    return _encodings[key]
+    """The encoder, built once in each Python worker."""
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=_table(ranks), special_tokens={})
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in _table(ranks).items()}
 
 
 def boundaries(text: str) -> list[int]:
@@ -66,9 +71,9 @@ class ByteBpe:
     def _pieces(self, long: DataFrame, chunk: int, overlap: int) -> DataFrame:
         """``row, doc_id, start, piece`` of the long texts, cut where the pre-tokens of neighbouring chunks meet."""
 
-        @F.pandas_udf("array<int>")
-        def begins(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda text: [at for at in boundaries(text) if at < overlap or at >= chunk])
+        @F.arrow_udf("array<int>")
+        def begins(texts: pa.Array) -> pa.Array:
+            return pa.array([[at for at in boundaries(text.as_py()) if at < overlap or at >= chunk] for text in texts], pa.list_(pa.int32()))
 
         chunks = long.select("row", F.explode(F.sequence(F.lit(0), F.expr(f"int((char_length(text) - 1) div {chunk})"))).alias("k"), "text")
         split = chunks.select("row", "k", F.substring("text", F.col("k") * chunk + 1, F.lit(chunk + overlap)).alias("part")).repartition(
@@ -86,11 +91,11 @@ class ByteBpe:
     def _encoder(self):
         shared = self.ranks
 
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("binary")
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = _encoding(shared)
             for texts in batches:
-                yield pd.Series([np.array(vocabulary.encode_ordinary(text), dtype="<u4").tobytes() for text in texts], dtype=object)
+                yield pa.array((np.array(vocabulary.encode_ordinary(text.as_py()), dtype="<u4").tobytes() for text in texts), pa.binary())
 
         return encoded
 
@@ -98,10 +103,10 @@ class ByteBpe:
         """The bytes that packed token ids stand for."""
         shared = self.ranks
 
-        @F.pandas_udf("binary")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            vocabulary = _encoding(shared)
+        @F.arrow_udf("binary")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            token = _token_bytes(shared).__getitem__
             for packed in batches:
-                yield pd.Series([vocabulary.decode_bytes(np.frombuffer(own, dtype="<u4").tolist()) for own in packed], dtype=object)
+                yield pa.array((b"".join(map(token, np.frombuffer(own.as_py(), dtype="<u4").tolist())) for own in packed), pa.binary())
 
         return decoded(ids)
