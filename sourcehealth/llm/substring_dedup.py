@@ -19,8 +19,8 @@ MINIMISER_WORDS = 3
 RUN_WINDOWS = 64
 BLOCK_WORDS = 100_000
 #: Text that a map task folds before it sends it on, and text whose windows one bucket compares.
-FOLD_BYTES = 16 << 20
-BUCKET_BYTES = 8 << 20
+FOLD_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(0xD6E8FEB86659FD93)
