@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcehealth.operators import alerts, audits, extraction, fingerprint, ledger, marts, profile, rules, schema, store
-from sourcehealth.sources.tables import read_contract, read_source, read_table, spread_for_cpu
+from sourcehealth.sources.tables import read_contract, read_source, read_table
 
 
 def _source(spark: SparkSession, data_dir: str):
@@ -22,26 +22,20 @@ def _source(spark: SparkSession, data_dir: str):
     return read_source(spark, data_dir, contract), contract
 
 
-def _hashing_source(spark: SparkSession, data_dir: str):
-    """The source for jobs that canonicalise every row: spread over all cores first."""
-    src, contract = _source(spark, data_dir)
-    return spread_for_cpu(src), contract
-
-
 # -- fingerprints and value audits -------------------------------------------------------------
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, contract = _hashing_source(spark, data_dir)
+    src, contract = _source(spark, data_dir)
     return fingerprint.row_fingerprint(src, contract)
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, contract = _hashing_source(spark, data_dir)
+    src, contract = _source(spark, data_dir)
     return fingerprint.canonical_json_rows(src, contract)
 
 
 def timestamp_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, contract = _hashing_source(spark, data_dir)
+    src, contract = _source(spark, data_dir)
     return fingerprint.timestamp_text_audit(src, contract)
 
 
@@ -51,7 +45,7 @@ def decimal_canonical_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nfc_string_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, contract = _hashing_source(spark, data_dir)
+    src, contract = _source(spark, data_dir)
     return fingerprint.nfc_string_audit(src, contract)
 
 
@@ -67,7 +61,7 @@ def _window(spark: SparkSession, data_dir: str, lo: dt.datetime | None, hi: dt.d
     if lo is None or hi is None:
         full_lo, full_hi = extraction.full_range(src, contract.watermark)
         lo, hi = lo or full_lo, hi or full_hi
-    return spread_for_cpu(src), contract, lo, hi
+    return src, contract, lo, hi
 
 
 def validate_and_split(spark: SparkSession, data_dir: str, lo: dt.datetime | None = None,
@@ -99,7 +93,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, lo: dt.datetime | None =
     src, contract, lo, hi = _window(spark, data_dir, lo, hi)
     validated = extraction.validated_window(src, contract, lo, hi)
     store = _job_store(spark, store_root, "quarantine")
-    store.write_batch("rejected", extraction.quarantine_store_rows(validated, batch_id, dt.datetime.now(dt.timezone.utc)))
+    store.write_batch("rejected", extraction.quarantine_store_rows(validated, contract, batch_id, dt.datetime.now(dt.timezone.utc)))
     return extraction.quarantine_rows(validated, batch_id)
 
 
@@ -110,7 +104,7 @@ def raw_observation_rows(spark: SparkSession, data_dir: str, lo: dt.datetime | N
     src, contract, lo, hi = _window(spark, data_dir, lo, hi)
     validated = extraction.validated_window(src, contract, lo, hi)
     store = _job_store(spark, store_root, "raw")
-    store.write_batch("raw", extraction.raw_store_rows(validated, batch_id, dt.datetime.now(dt.timezone.utc)))
+    store.write_batch("raw", extraction.raw_store_rows(validated, contract, batch_id, dt.datetime.now(dt.timezone.utc)))
     return extraction.raw_observation_rows(validated, batch_id)
 
 
@@ -150,8 +144,11 @@ def failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.failure_classes(read_table(spark, data_dir, "batch_runs"))
 
 
-def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.run_ledger(read_table(spark, data_dir, "batch_runs"))
+def run_ledger(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Record every run's start and finish in a new event ledger, and read the runs' states back from it."""
+    recorded = _job_store(spark, store_root, "ledger")
+    recorded.append_events(ledger.ledger_events_from_runs(read_table(spark, data_dir, "batch_runs")))
+    return ledger.run_ledger(recorded.events())
 
 
 # -- stores ------------------------------------------------------------------------------------
@@ -217,7 +214,8 @@ def batch_quality_scorecard(spark: SparkSession, data_dir: str, store_root: str
     scored = rules.batch_quality_scorecard(*_raw_runs(spark, data_dir))
     results = _job_store(spark, store_root, "scorecard")
     results.write_batch("results", rules.stored_results(scored, dt.datetime.now(dt.timezone.utc)), few_rows_per_batch=True)
-    return results.table("results").select(*rules.RESULT_COLUMNS)
+    # The store may hold results of other batches already.
+    return results.table("results").join(scored.select("batch_id").distinct(), "batch_id", "left_semi").select(*rules.RESULT_COLUMNS)
 
 
 def _stores(spark: SparkSession, data_dir: str):
@@ -419,7 +417,7 @@ def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: st
 
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
     store = MonitoringStore(spark, store_root or scratch_path(spark, "ingest"))
-    outcome = run_batch(spark, spread_for_cpu(src), contract, store, source_name or busiest,
+    outcome = run_batch(spark, src, contract, store, source_name or busiest,
                         started_at or hi, initial_start or lo, seed_runs=runs, extraction_end=hi)
     return outcome.to_frame(spark)
 
@@ -437,7 +435,7 @@ def window_replay(spark: SparkSession, data_dir: str, source_name: str | None =
 
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
     store = MonitoringStore(spark, store_root or scratch_path(spark, "replay"))
-    return replay_committed_window(spark, spread_for_cpu(src), contract, store, source_name or busiest,
+    return replay_committed_window(spark, src, contract, store, source_name or busiest,
                                    started_at=hi, initial_start=lo, seed_runs=runs, extraction_end=hi)
 
 
@@ -449,7 +447,7 @@ def resume_after_failure(spark: SparkSession, data_dir: str, source_name: str |
 
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
     root = store_root or scratch_path(spark, "resume")
-    return resume_drill(spark, spread_for_cpu(src), contract, root, source_name or busiest,
+    return resume_drill(spark, src, contract, root, source_name or busiest,
                         started_at=hi, initial_start=lo, seed_runs=runs)
 
 
@@ -464,13 +462,12 @@ def streaming_ingest(spark: SparkSession, data_dir: str, source_name: str = "str
     """Stream the source table's files through the ingest, then return the staged fingerprints."""
     from sourcehealth.plans.store import MonitoringStore
     from sourcehealth.session import scratch_path
-    from sourcehealth.sources.tables import SOURCE_TABLE
+    from sourcehealth.sources.tables import SOURCE_TABLE, table_path
     from sourcehealth.streaming.ingest_stream import staged_fingerprints, start_stream_ingest
 
     contract = read_contract(spark, data_dir)
     root = store_root or scratch_path(spark, "stream")
     store = MonitoringStore(spark, root)
-    query = start_stream_ingest(spark, data_dir, contract, store, f"{root}/_checkpoint", source_name,
-                                path_glob=f"{SOURCE_TABLE}.parquet")
+    query = start_stream_ingest(spark, table_path(data_dir, SOURCE_TABLE), contract, store, f"{root}/_checkpoint", source_name)
     query.awaitTermination()
     return staged_fingerprints(store)

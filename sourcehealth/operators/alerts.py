@@ -7,6 +7,8 @@ with the number of days, not with the data.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,14 +87,16 @@ def null_rate_drift(source: DataFrame, contract: Contract, threshold: float = 0.
             for c in contract.columns
         ])),
     )
-    rates = cells.groupBy("sync_date", "column_name").agg(
-        (count_if(F.col("is_null")) / F.count(F.lit(1))).cast("double").alias("null_rate")
-    )
+    counts = cells.groupBy("sync_date", "column_name").agg(
+        count_if(F.col("is_null")).cast("decimal(18,0)").alias("nulls"), F.count(F.lit(1)).cast("decimal(18,0)").alias("rows"))
     prev = Window.partitionBy("column_name").orderBy("sync_date")
-    with_prev = rates.withColumn("previous_rate", F.lag("null_rate").over(prev))
-    return with_prev.where(
-        F.col("previous_rate").isNotNull() & (F.abs(F.col("null_rate") - F.col("previous_rate")) > F.lit(threshold))
-    ).select("sync_date", "column_name", "null_rate", "previous_rate")
+    n, rows, last_n, last_rows = F.col("nulls"), F.col("rows"), F.col("last_nulls"), F.col("last_rows")
+    # The rates are compared as fractions of whole numbers, so that a move of exactly the threshold is not flagged.
+    above, below = Fraction(str(threshold)).as_integer_ratio()
+    moved = F.abs(n * last_rows - last_n * rows) * F.lit(below) > rows * last_rows * F.lit(above)
+    return counts.withColumns({"last_nulls": F.lag("nulls").over(prev), "last_rows": F.lag("rows").over(prev)}).where(moved).select(
+        "sync_date", "column_name", (n.cast("double") / rows.cast("double")).alias("null_rate"),
+        (last_n.cast("double") / last_rows.cast("double")).alias("previous_rate"))
 
 
 def sku_activity_mart(source: DataFrame) -> DataFrame:

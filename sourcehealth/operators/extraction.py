@@ -35,12 +35,6 @@ REJECTION_REASON = "source record failed contract validation: a datetime value i
 # Columns, after the watermark text, that order the rows of a window.
 ROW_ORDER_COLUMNS = ("synced_at", "pkId", "order_sn", "item_id", "model_id")
 
-RECORD_FIELDS = (
-    "pkId", "order_sn", "order_status", "shop_id", "item_id", "model_id",
-    "create_time", "synced_at", "buyer_total_amount", "escrow_amount",
-)
-
-
 def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..n over the whole DataFrame in ``order`` (ascending, nulls first), without gaps.
 
@@ -106,9 +100,9 @@ def source_row_numbers(validated: DataFrame) -> DataFrame:
     return validated.select("source_row_number", "pkId", F.col("synced_at"))
 
 
-def source_record(prefix: str = "") -> Column:
-    """The stored record: the monitored subset of source columns, as a struct."""
-    return F.struct(*[F.col(f"`{prefix}{f}`").alias(f) for f in RECORD_FIELDS])
+def source_record(contract: Contract) -> Column:
+    """The stored record: every column of the source as it was read, as a struct."""
+    return F.struct(*[F.col(f"`{name}`").alias(name) for name in contract.names])
 
 
 def quarantine_rows(validated: DataFrame, batch_id: str) -> DataFrame:
@@ -124,7 +118,7 @@ def quarantine_rows(validated: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def quarantine_store_rows(validated: DataFrame, batch_id: str, rejected_at: dt.datetime) -> DataFrame:
+def quarantine_store_rows(validated: DataFrame, contract: Contract, batch_id: str, rejected_at: dt.datetime) -> DataFrame:
     """Rejected rows in the quarantine store's own shape (full record, rejection time)."""
     return validated.where(F.col("rejected")).select(
         F.lit(batch_id).alias("batch_id"),
@@ -133,7 +127,7 @@ def quarantine_store_rows(validated: DataFrame, batch_id: str, rejected_at: dt.d
         F.lit(rejected_at).alias("rejected_at"),
         F.lit(REJECTION_RULE_CODE).alias("rule_code"),
         F.lit(REJECTION_REASON).alias("reason"),
-        source_record().alias("source_record"),
+        source_record(contract).alias("source_record"),
     )
 
 
@@ -144,7 +138,7 @@ def raw_observation_rows(validated: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def raw_store_rows(validated: DataFrame, batch_id: str, observed_at: dt.datetime) -> DataFrame:
+def raw_store_rows(validated: DataFrame, contract: Contract, batch_id: str, observed_at: dt.datetime) -> DataFrame:
     """Loaded rows in the raw store's own shape (event time, observation time, record)."""
     return validated.where(~F.col("rejected")).select(
         F.lit(batch_id).alias("batch_id"),
@@ -152,7 +146,7 @@ def raw_store_rows(validated: DataFrame, batch_id: str, observed_at: dt.datetime
         "source_row_hash",
         F.col(SYNC_TIME).alias("synced_at"),
         F.lit(observed_at).alias("observed_at"),
-        source_record().alias("source_record"),
+        source_record(contract).alias("source_record"),
     )
 
 

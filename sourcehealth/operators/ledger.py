@@ -129,13 +129,11 @@ def fold_ledger(events: DataFrame) -> DataFrame:
     and never a watermark or counts.
     """
     terminal = F.col("event").isin(SUCCEEDED, FAILED)
-    rank = Window.partitionBy("batch_id").orderBy(F.col("event_at"), F.col("event"))
-    ranked = events.withColumn("terminal_rank", F.when(terminal, F.count(F.when(terminal, 1)).over(rank)))
-    g = ranked.groupBy("batch_id")
+    g = events.groupBy("batch_id")
     start_struct = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
     folded = g.agg(
         F.max_by(start_struct, F.when(F.col("event") == "started", F.col("event_at"))).alias("s"),
-        F.min_by(start_struct, F.when(F.col("terminal_rank") == 1, F.col("event_at"))).alias("t"),
+        F.min_by(start_struct, F.when(terminal, F.struct("event_at", "event"))).alias("t"),
         count_if(terminal).alias("terminal_events"),
         count_if(F.col("event") == "started").alias("start_events"),
     )
@@ -161,8 +159,8 @@ def fold_ledger(events: DataFrame) -> DataFrame:
     )
 
 
-def run_ledger(runs: DataFrame) -> DataFrame:
-    """The ledger rebuilt from its append-only events: one row per batch with its current state,
+def run_ledger(events: DataFrame) -> DataFrame:
+    """The ledger read from its append-only events: one row per batch with its current state,
     the error class of a failure, and whether a second terminal event tried to change a finished run."""
-    folded = fold_ledger(ledger_events_from_runs(runs))
+    folded = fold_ledger(events)
     return folded.withColumn("error_class", F.when(F.col("status") == FAILED, error_class()))

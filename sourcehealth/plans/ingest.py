@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sourcehealth.contract import Contract, SchemaDriftError
 from sourcehealth.operators import extraction, rules
-from sourcehealth.operators.schema import definition_hash
+from sourcehealth.operators.schema import definition_hash, metadata_from_dataframe, observed_column_metadata, schema_drift
 from sourcehealth.plans.store import STAGING_MANIFEST_SCHEMA, MonitoringStore
 from sourcehealth.session import shared_dir
 from sourcehealth.sources.tables import COLUMN_METADATA_FIELDS
@@ -113,7 +113,7 @@ def staging_delta(raw_rows: DataFrame, run_started_at: dt.datetime) -> DataFrame
     payload = F.struct("source_row_number", "observed_at", "synced_at", "source_record")
     grouped = raw_rows.groupBy("batch_id", "source_row_hash").agg(
         F.min_by(payload, first).alias("f"),
-        F.max_by(payload, F.struct("source_row_number", "observed_at", F.to_json("source_record"))).alias("l"),
+        F.max_by(payload, first).alias("l"),
         F.count(F.lit(1)).alias("observation_count"),
     )
     return grouped.select(
@@ -223,17 +223,10 @@ def compact_staging(store: MonitoringStore, seed_runs: DataFrame | None = None,
     return snapshot_id
 
 
-def schema_snapshot_rows(spark: SparkSession, contract: Contract, batch_id: str, source_schema: str,
-                         source_table: str, captured_at: dt.datetime) -> DataFrame:
-    """The batch's schema snapshot: the checked source definition, its column count and hash."""
-    rows = [
-        (c.ordinal_position, c.name, c.data_type, c.character_maximum_length, c.numeric_precision,
-         c.numeric_scale, c.datetime_precision, c.is_nullable)
-        for c in contract.columns
-    ]
-    from pyspark.sql.types import StructType
-
-    cols = spark.createDataFrame(rows, StructType(COLUMN_METADATA_FIELDS))
+def schema_snapshot_rows(observed: DataFrame, batch_id: str, source_schema: str, source_table: str,
+                         captured_at: dt.datetime) -> DataFrame:
+    """The batch's schema snapshot from observed column metadata: the definition, its column count and hash."""
+    cols = observed.select(*[f.name for f in COLUMN_METADATA_FIELDS])
     definition = cols.agg(F.sort_array(F.collect_list(F.struct(*[f.name for f in COLUMN_METADATA_FIELDS]))).alias("d"))
     return definition.select(
         F.lit(batch_id).alias("batch_id"),
@@ -248,8 +241,6 @@ def schema_snapshot_rows(spark: SparkSession, contract: Contract, batch_id: str,
 
 def require_no_drift(catalog: DataFrame, contract: Contract, source_schema: str, source_table: str) -> None:
     """Raise SchemaDriftError when the table's latest capture differs from the contract in any attribute."""
-    from sourcehealth.operators.schema import observed_column_metadata, schema_drift
-
     latest = observed_column_metadata(
         catalog.where((F.col("source_schema") == source_schema) & (F.col("source_table") == source_table))
     )
@@ -304,6 +295,10 @@ def run_batch(
     contract.check_dataframe(source)
     if catalog is not None:
         require_no_drift(catalog, contract, source_schema, source_table)
+        observed = observed_column_metadata(
+            catalog.where((F.col("source_schema") == source_schema) & (F.col("source_table") == source_table)))
+    else:
+        observed = metadata_from_dataframe(source)
     runs = store.runs(seed_runs)
     # 2. The window.
     if window is None:
@@ -318,8 +313,9 @@ def run_batch(
         ended = runs.where((F.col("batch_id") == batch_id) & F.col("status").isin("succeeded", "failed")).limit(1).count()
         if ended:
             raise ValueError("only a running batch may finish: this batch id already ended")
+    attempt_id = uuid.uuid4().hex
     common = dict(source_name=source_name, hash_contract_version=contract.version, extraction_started_at=started_at,
-                  overlap_start_synced_at=start, extraction_end_synced_at=end, created_at=started_at)
+                  overlap_start_synced_at=start, extraction_end_synced_at=end, created_at=started_at, attempt_id=attempt_id)
     # 3. Started.
     store.append_event(_event(batch_id, "started", started_at, **common))
     if stop_after == "started":
@@ -329,10 +325,11 @@ def run_batch(
         shared_dir(spark)
         validated = extraction.validated_window(source, contract, start, end)
         observed_at = now()
-        raw_rows = extraction.raw_store_rows(validated, batch_id, observed_at)
+        raw_rows = extraction.raw_store_rows(validated, contract, batch_id, observed_at)
         # 5. Raw and quarantine partitions of this batch.
-        store.write_batch("raw", raw_rows)
-        store.write_batch("rejected", extraction.quarantine_store_rows(validated, batch_id, observed_at))
+        store.write_batch("raw", raw_rows, attempt_id=attempt_id)
+        store.write_batch("rejected", extraction.quarantine_store_rows(validated, contract, batch_id, observed_at),
+                          attempt_id=attempt_id)
         if stop_after == "raw":
             raise BatchInterrupted("stopped after writing raw observations")
         # One pass over the pinned rows gives the counts and the two row-level rules.
@@ -347,7 +344,7 @@ def run_batch(
         ).collect()[0]
         extracted, loaded, rejected = int(counts["extracted"]), int(counts["loaded"]), int(counts["rejected"])
         # 6. Rules: collisions against staging (one row per fingerprint), the rest from the counts.
-        batch_raw = extraction.raw_store_rows(validated, batch_id, observed_at)
+        batch_raw = extraction.raw_store_rows(validated, contract, batch_id, observed_at)
         # Only (key, fingerprint) pairs of keys this batch touches are needed: the semi-join on the
         # touched keys prunes the committed deltas before anything is shuffled.
         history = store.committed("staging_deltas", seed_runs).select("pkId", "source_row_hash")
@@ -369,14 +366,16 @@ def run_batch(
         warnings = sum(1 for r in results if r[3] == "failed" and r[2] == "warning")
         if blocked:
             # Only the failed error results survive a failed batch.
-            store.write_batch("results", results_df.where((F.col("status") == "failed") & (F.col("severity") == "error")))
+            store.write_batch("results", results_df.where((F.col("status") == "failed") & (F.col("severity") == "error")),
+                              attempt_id=attempt_id)
             raise BatchFailed("quality gate failed")
         # 7. Results, snapshot, staging delta, then the success event last.
-        store.write_batch("results", results_df)
-        store.write_batch("snapshots", schema_snapshot_rows(spark, contract, batch_id, source_schema, source_table, started_at))
-        store.write_batch("staging_deltas", staging_delta(batch_raw, started_at))
+        store.write_batch("results", results_df, attempt_id=attempt_id)
+        store.write_batch("snapshots", schema_snapshot_rows(observed, batch_id, source_schema, source_table, started_at),
+                          attempt_id=attempt_id)
+        store.write_batch("staging_deltas", staging_delta(batch_raw, started_at), attempt_id=attempt_id)
         finished = now()
-        store.append_event(_event(batch_id, "succeeded", finished, extraction_ended_at=finished,
+        store.finish(_event(batch_id, "succeeded", finished, extraction_ended_at=finished,
                                   committed_watermark=end, extracted_count=extracted, loaded_count=loaded,
                                   duplicate_count=0, rejected_count=rejected, **common))
         return BatchOutcome(batch_id, source_name, "succeeded", start, end, extracted, loaded, 0, rejected, end, warnings)
@@ -386,7 +385,7 @@ def run_batch(
         # Store the error class only: Spark messages can quote row values.
         error_class = type(exc).__name__
         finished = now()
-        store.append_event(_event(batch_id, "failed", finished, extraction_ended_at=finished,
+        store.finish(_event(batch_id, "failed", finished, extraction_ended_at=finished,
                                   error_summary=error_class, **common))
         if isinstance(exc, BatchFailed):
             return BatchOutcome(batch_id, source_name, "failed", start, end, 0, 0, 0, 0, None, 0, error_class)

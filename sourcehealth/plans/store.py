@@ -13,9 +13,9 @@ Layout under one root folder (on shared storage)::
 
 Parquet has no transactions, so visibility is decided at read time: a batch's
 rows count only when the ledger says it succeeded, and the success event is
-written last.  A retried batch overwrites only its own partitions (dynamic
-partition overwrite), so a crash between writes leaves nothing visible and a
-rerun ends as if it ran once.  The staging view is a fold of the committed
+written last.  Each attempt at a batch writes partitions of its own, and the
+success event names the attempt that counts: what an earlier attempt left
+behind stays invisible, even where the later one writes nothing.  The staging view is a fold of the committed
 deltas; nothing is ever rewritten in place.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -40,6 +41,7 @@ from sourcehealth.sources.tables import (
 EVENT_SCHEMA = StructType(
     [StructField("batch_id", StringType()), StructField("event", StringType()), StructField("event_at", TimestampType())]
     + [f for f in BATCH_RUNS_SCHEMA.fields if f.name not in ("batch_id", "status")]
+    + [StructField("attempt_id", StringType())]
 )
 
 STAGING_DELTA_SCHEMA = StructType(
@@ -58,6 +60,8 @@ STAGING_DELTA_SCHEMA = StructType(
     ]
 )
 
+ATTEMPT_FIELD = StructField("attempt_id", StringType())
+
 # One row per batch folded into a staging snapshot.
 STAGING_MANIFEST_SCHEMA = StructType(
     [StructField("snapshot_id", StringType()), StructField("batch_id", StringType()),
@@ -85,9 +89,14 @@ class MonitoringStore:
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         try:
+            if any(f.dataType == RECORD_SCHEMA for f in schema.fields):
+                # Records have the columns of whatever source the store watches.
+                stored = {f.name: f.dataType for f in self.spark.read.parquet(self.path(table)).schema.fields}
+                schema = StructType([StructField(f.name, stored[f.name] if f.dataType == RECORD_SCHEMA else f.dataType)
+                                     for f in schema.fields])
             df = self.spark.read.schema(schema).parquet(self.path(table))
-        except Exception as exc:  # an empty store has no folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        except AnalysisException as exc:  # an empty store has no folder or no file yet
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return self.spark.createDataFrame([], schema)
             raise
         return df.select(*[f.name for f in schema.fields])
@@ -109,7 +118,11 @@ class MonitoringStore:
     def committed(self, name: str, seed: DataFrame | None = None) -> DataFrame:
         """Rows of ``name`` whose batch succeeded: the visible part of a store table."""
         ok = self.runs(seed).where(F.col("status") == "succeeded").select("batch_id")
-        return self.table(name).join(ok, "batch_id", "left_semi")
+        attempts = self.events().where(F.col("event") == "succeeded").groupBy("batch_id").agg(
+            F.min_by("attempt_id", "event_at").alias("attempt_id"))
+        rows = self._read(name, StructType([*TABLES[name].fields, ATTEMPT_FIELD]))
+        return rows.join(attempts.join(ok, "batch_id", "left_semi"), ["batch_id", "attempt_id"], "left_semi").select(
+            *[f.name for f in TABLES[name].fields])
 
     # -- writing ---------------------------------------------------------------------------
 
@@ -118,20 +131,38 @@ class MonitoringStore:
         # One small file per event: the ledger is append-only.
         self.spark.createDataFrame([tuple(values)], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("runs"))
 
-    def write_batch(self, table: str, df: DataFrame, few_rows_per_batch: bool = False) -> None:
-        """Write one batch's rows, replacing only the partitions of the batches present in ``df``.
+    def append_events(self, events: DataFrame) -> None:
+        """Append many events at once; fields that they lack are null."""
+        known = [F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields]
+        events.select(*known).write.mode("append").parquet(self.path("runs"))
+
+    def finish(self, row: dict) -> None:
+        """Append the event that ends a run. Only a running batch may finish, and only counts that add up may succeed."""
+        batch_id = row["batch_id"]
+        state = ledger.fold_ledger(self.events().where(F.col("batch_id") == batch_id)).select("status").first()
+        if state is None or state["status"] != "running":
+            raise ValueError("only a running batch may finish")
+        if row["event"] == "succeeded":
+            extracted, *parts = (row.get(f"{kind}_count") for kind in ("extracted", "loaded", "duplicate", "rejected"))
+            if None in (extracted, *parts) or min(parts) < 0 or extracted != sum(parts):
+                raise ValueError("the counts of a succeeded run must add up")
+        self.append_event(row)
+
+    def write_batch(self, table: str, df: DataFrame, few_rows_per_batch: bool = False, attempt_id: str = "first") -> None:
+        """Write one attempt's rows, replacing only the partitions of that attempt at the batches present in ``df``.
 
         ``few_rows_per_batch`` (rule results, snapshots) gathers each batch's
         rows into one task first, so each partition gets one file; large
         observation tables keep their spread instead.
         """
         schema = TABLES[table]
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        ordered = df.select(*[F.col(f.name) if f.dataType == RECORD_SCHEMA else F.col(f.name).cast(f.dataType).alias(f.name)
+                              for f in schema.fields], F.lit(attempt_id).alias("attempt_id"))
         if few_rows_per_batch:
             ordered = ordered.repartition("batch_id")
         (
             ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id", "attempt_id")
             .parquet(self.path(table))
         )

@@ -1,8 +1,8 @@
 """Explicit schemas and readers for every table the jobs use.
 
-Schemas are declared, never inferred, and ``mergeSchema`` stays off: a file
-whose columns do not match fails at read time instead of silently changing a
-result.  Readers take a directory and a table name; the data layout is one
+Schemas are declared, never inferred. The source is also checked against its
+contract before it is read: with a declared schema alone, a renamed or missing
+column would silently read as nulls.  Readers take a directory and a table name; the data layout is one
 Parquet dataset per table under that directory.
 """
 
@@ -181,29 +181,7 @@ def read_contract(spark: SparkSession, data_dir: str, version: int = 1) -> Contr
 
 
 def read_source(spark: SparkSession, data_dir: str, contract: Contract, name: str = SOURCE_TABLE) -> DataFrame:
-    """Read the source table typed by its contract, columns in contract order."""
+    """Read the source table typed by its contract; a stored schema that differs from it is an error."""
+    contract.check_dataframe(spark.read.parquet(table_path(data_dir, name)))
     df = spark.read.schema(contract.spark_schema()).parquet(table_path(data_dir, name))
     return df.select(*[f"`{n}`" for n in contract.names])
-
-
-def read_source_columns(spark: SparkSession, data_dir: str, columns: list[str], name: str = SOURCE_TABLE) -> DataFrame:
-    """Read only some source columns (a profile never needs all 84; the scan prunes the rest)."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*[f"`{c}`" for c in columns])
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (hashing, NFC, validation).
-
-    A small source stored as one Parquet row group scans as one or two tasks;
-    a round-robin repartition lets all cores share the work.  A large source
-    already scans as far more splits than there are cores, and then this is a
-    no-op, so it never adds a shuffle at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df

@@ -86,90 +86,91 @@ WITH per_day AS (
        count(*) FILTER (WHERE "advance_package" IS NULL) AS "n_advance_package",
        count(*) FILTER (WHERE "is_primary_row" IS NULL) AS "n_is_primary_row"
   FROM marketplace_orders WHERE CASE WHEN (regexp_full_match(synced_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{7}') AND substr(synced_at, 1, 4) <> '0000' AND try_strptime(substr(synced_at, 1, 26), '%Y-%m-%dT%H:%M:%S.%f') IS NOT NULL) THEN CAST(substr(synced_at, 1, 10) AS DATE) END IS NOT NULL GROUP BY 1),
-rates AS (SELECT d, 'pkId' AS column_name, CAST("n_pkId" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'user_id' AS column_name, CAST("n_user_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'shop_id' AS column_name, CAST("n_shop_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'order_sn' AS column_name, CAST("n_order_sn" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'order_status' AS column_name, CAST("n_order_status" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'create_time' AS column_name, CAST("n_create_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'pay_time' AS column_name, CAST("n_pay_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'shipped_time' AS column_name, CAST("n_shipped_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'completed_time' AS column_name, CAST("n_completed_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cancel_reason' AS column_name, CAST("n_cancel_reason" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_remark' AS column_name, CAST("n_buyer_remark" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'shipping_carrier' AS column_name, CAST("n_shipping_carrier" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'payment_method' AS column_name, CAST("n_payment_method" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'estimated_shipping_date' AS column_name, CAST("n_estimated_shipping_date" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_username' AS column_name, CAST("n_buyer_username" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'recipient_name' AS column_name, CAST("n_recipient_name" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'phone' AS column_name, CAST("n_phone" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'full_address' AS column_name, CAST("n_full_address" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'state' AS column_name, CAST("n_state" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'city' AS column_name, CAST("n_city" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'district' AS column_name, CAST("n_district" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'country' AS column_name, CAST("n_country" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'item_name' AS column_name, CAST("n_item_name" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'item_sku' AS column_name, CAST("n_item_sku" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'model_name' AS column_name, CAST("n_model_name" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'model_sku' AS column_name, CAST("n_model_sku" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'quantity' AS column_name, CAST("n_quantity" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'original_price' AS column_name, CAST("n_original_price" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'model_discounted_price' AS column_name, CAST("n_model_discounted_price" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'item_weight' AS column_name, CAST("n_item_weight" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'total_order_value' AS column_name, CAST("n_total_order_value" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_total_amount' AS column_name, CAST("n_buyer_total_amount" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'seller_discount' AS column_name, CAST("n_seller_discount" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'platform_discount' AS column_name, CAST("n_platform_discount" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'voucher_from_seller' AS column_name, CAST("n_voucher_from_seller" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'voucher_from_platform' AS column_name, CAST("n_voucher_from_platform" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'commission_fee' AS column_name, CAST("n_commission_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'service_fee' AS column_name, CAST("n_service_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'transaction_fee' AS column_name, CAST("n_transaction_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'escrow_amount' AS column_name, CAST("n_escrow_amount" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'actual_shipping_fee' AS column_name, CAST("n_actual_shipping_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'shop_name' AS column_name, CAST("n_shop_name" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'connection_id' AS column_name, CAST("n_connection_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'region' AS column_name, CAST("n_region" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'synced_at' AS column_name, CAST("n_synced_at" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'raw_payload' AS column_name, CAST("n_raw_payload" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'currency' AS column_name, CAST("n_currency" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'order_status_raw' AS column_name, CAST("n_order_status_raw" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cancel_time' AS column_name, CAST("n_cancel_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'fulfillment_flag' AS column_name, CAST("n_fulfillment_flag" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cod' AS column_name, CAST("n_cod" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_user_id' AS column_name, CAST("n_buyer_user_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'ship_by_date' AS column_name, CAST("n_ship_by_date" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'note' AS column_name, CAST("n_note" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'shipping_method' AS column_name, CAST("n_shipping_method" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'package_number' AS column_name, CAST("n_package_number" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'recipient_town' AS column_name, CAST("n_recipient_town" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'returned_quantity' AS column_name, CAST("n_returned_quantity" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'total_weight' AS column_name, CAST("n_total_weight" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'estimated_shipping_fee' AS column_name, CAST("n_estimated_shipping_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'return_shipping_fee' AS column_name, CAST("n_return_shipping_fee" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'item_id' AS column_name, CAST("n_item_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'model_id' AS column_name, CAST("n_model_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'zipcode' AS column_name, CAST("n_zipcode" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'update_time' AS column_name, CAST("n_update_time" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_cancel_reason' AS column_name, CAST("n_buyer_cancel_reason" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cancel_by' AS column_name, CAST("n_cancel_by" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'product_location_id' AS column_name, CAST("n_product_location_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'promotion_type' AS column_name, CAST("n_promotion_type" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'promotion_id' AS column_name, CAST("n_promotion_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'active_qty' AS column_name, CAST("n_active_qty" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cancel_requested_qty' AS column_name, CAST("n_cancel_requested_qty" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'cancelled_qty' AS column_name, CAST("n_cancelled_qty" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'return_requested_qty' AS column_name, CAST("n_return_requested_qty" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'wholesale' AS column_name, CAST("n_wholesale" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'add_on_deal' AS column_name, CAST("n_add_on_deal" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'main_item' AS column_name, CAST("n_main_item" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'add_on_deal_id' AS column_name, CAST("n_add_on_deal_id" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'can_full_cancel_order' AS column_name, CAST("n_can_full_cancel_order" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'can_partial_cancel_order' AS column_name, CAST("n_can_partial_cancel_order" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'buyer_preference_for_partial_cancellation' AS column_name, CAST("n_buyer_preference_for_partial_cancellation" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'booking_sn' AS column_name, CAST("n_booking_sn" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'advance_package' AS column_name, CAST("n_advance_package" AS DOUBLE) / rows AS rate FROM per_day
-  UNION ALL SELECT d, 'is_primary_row' AS column_name, CAST("n_is_primary_row" AS DOUBLE) / rows AS rate FROM per_day),
-w AS (SELECT d, column_name, rate, lag(rate) OVER (PARTITION BY column_name ORDER BY d) AS prev FROM rates)
-SELECT d AS sync_date, column_name, rate AS null_rate, prev AS previous_rate FROM w
-WHERE prev IS NOT NULL AND abs(rate - prev) > 0.05
+rates AS (SELECT d, 'pkId' AS column_name, "n_pkId" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'user_id' AS column_name, "n_user_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'shop_id' AS column_name, "n_shop_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'order_sn' AS column_name, "n_order_sn" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'order_status' AS column_name, "n_order_status" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'create_time' AS column_name, "n_create_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'pay_time' AS column_name, "n_pay_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'shipped_time' AS column_name, "n_shipped_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'completed_time' AS column_name, "n_completed_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cancel_reason' AS column_name, "n_cancel_reason" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_remark' AS column_name, "n_buyer_remark" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'shipping_carrier' AS column_name, "n_shipping_carrier" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'payment_method' AS column_name, "n_payment_method" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'estimated_shipping_date' AS column_name, "n_estimated_shipping_date" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_username' AS column_name, "n_buyer_username" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'recipient_name' AS column_name, "n_recipient_name" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'phone' AS column_name, "n_phone" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'full_address' AS column_name, "n_full_address" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'state' AS column_name, "n_state" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'city' AS column_name, "n_city" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'district' AS column_name, "n_district" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'country' AS column_name, "n_country" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'item_name' AS column_name, "n_item_name" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'item_sku' AS column_name, "n_item_sku" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'model_name' AS column_name, "n_model_name" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'model_sku' AS column_name, "n_model_sku" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'quantity' AS column_name, "n_quantity" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'original_price' AS column_name, "n_original_price" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'model_discounted_price' AS column_name, "n_model_discounted_price" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'item_weight' AS column_name, "n_item_weight" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'total_order_value' AS column_name, "n_total_order_value" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_total_amount' AS column_name, "n_buyer_total_amount" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'seller_discount' AS column_name, "n_seller_discount" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'platform_discount' AS column_name, "n_platform_discount" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'voucher_from_seller' AS column_name, "n_voucher_from_seller" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'voucher_from_platform' AS column_name, "n_voucher_from_platform" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'commission_fee' AS column_name, "n_commission_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'service_fee' AS column_name, "n_service_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'transaction_fee' AS column_name, "n_transaction_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'escrow_amount' AS column_name, "n_escrow_amount" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'actual_shipping_fee' AS column_name, "n_actual_shipping_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'shop_name' AS column_name, "n_shop_name" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'connection_id' AS column_name, "n_connection_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'region' AS column_name, "n_region" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'synced_at' AS column_name, "n_synced_at" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'raw_payload' AS column_name, "n_raw_payload" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'currency' AS column_name, "n_currency" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'order_status_raw' AS column_name, "n_order_status_raw" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cancel_time' AS column_name, "n_cancel_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'fulfillment_flag' AS column_name, "n_fulfillment_flag" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cod' AS column_name, "n_cod" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_user_id' AS column_name, "n_buyer_user_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'ship_by_date' AS column_name, "n_ship_by_date" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'note' AS column_name, "n_note" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'shipping_method' AS column_name, "n_shipping_method" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'package_number' AS column_name, "n_package_number" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'recipient_town' AS column_name, "n_recipient_town" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'returned_quantity' AS column_name, "n_returned_quantity" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'total_weight' AS column_name, "n_total_weight" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'estimated_shipping_fee' AS column_name, "n_estimated_shipping_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'return_shipping_fee' AS column_name, "n_return_shipping_fee" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'item_id' AS column_name, "n_item_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'model_id' AS column_name, "n_model_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'zipcode' AS column_name, "n_zipcode" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'update_time' AS column_name, "n_update_time" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_cancel_reason' AS column_name, "n_buyer_cancel_reason" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cancel_by' AS column_name, "n_cancel_by" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'product_location_id' AS column_name, "n_product_location_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'promotion_type' AS column_name, "n_promotion_type" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'promotion_id' AS column_name, "n_promotion_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'active_qty' AS column_name, "n_active_qty" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cancel_requested_qty' AS column_name, "n_cancel_requested_qty" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'cancelled_qty' AS column_name, "n_cancelled_qty" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'return_requested_qty' AS column_name, "n_return_requested_qty" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'wholesale' AS column_name, "n_wholesale" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'add_on_deal' AS column_name, "n_add_on_deal" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'main_item' AS column_name, "n_main_item" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'add_on_deal_id' AS column_name, "n_add_on_deal_id" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'can_full_cancel_order' AS column_name, "n_can_full_cancel_order" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'can_partial_cancel_order' AS column_name, "n_can_partial_cancel_order" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'buyer_preference_for_partial_cancellation' AS column_name, "n_buyer_preference_for_partial_cancellation" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'booking_sn' AS column_name, "n_booking_sn" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'advance_package' AS column_name, "n_advance_package" AS n, rows FROM per_day
+  UNION ALL SELECT d, 'is_primary_row' AS column_name, "n_is_primary_row" AS n, rows FROM per_day),
+w AS (SELECT *, lag(n) OVER days AS last_n, lag(rows) OVER days AS last_rows FROM rates WINDOW days AS (PARTITION BY column_name ORDER BY d))
+SELECT d AS sync_date, column_name, n::DOUBLE / rows AS null_rate, last_n::DOUBLE / last_rows AS previous_rate FROM w
+-- Compared in whole numbers: a move of exactly 0.05 does not exceed it.
+WHERE 20 * abs(n::HUGEINT * last_rows - last_n::HUGEINT * rows) > rows::HUGEINT * last_rows

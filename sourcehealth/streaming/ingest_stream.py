@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,12 @@ from pyspark.sql import functions as F
 from sourcehealth.contract import Contract
 from sourcehealth.functions.timetext import micros_to_utc, utc_timestamp_from_text
 from sourcehealth.operators import marts
-from sourcehealth.plans.ingest import compact_staging, current_staging, run_batch
+from sourcehealth.plans.ingest import BatchFailed, compact_staging, current_staging, run_batch
 from sourcehealth.plans.store import MonitoringStore
-from sourcehealth.sources.tables import spread_for_cpu
 
 HEALTH_TABLE = "daily_source_health"
 
 
-MAX_ATTEMPTS = 20
-
-
 def micro_batch_id(checkpoint: str, epoch_id: int, attempt: int = 0) -> str:
     """A stable batch id for one attempt at one micro-batch of one stream."""
     suffix = "" if attempt == 0 else f"/attempt-{attempt}"
@@ -51,15 +49,12 @@ def _attempt_id(store: MonitoringStore, checkpoint: str, epoch_id: int) -> str |
     A replayed micro-batch whose run is still 'running' (a crash) resumes under the same id; one whose run
     failed gets the next attempt's id, because a finished run never changes state.
     """
-    ids = [micro_batch_id(checkpoint, epoch_id, a) for a in range(MAX_ATTEMPTS)]
-    states = {r["batch_id"]: r["status"] for r in
-              store.runs().where(F.col("batch_id").isin(ids)).select("batch_id", "status").collect()}
-    if "succeeded" in states.values():
-        return None
-    for candidate in ids:
-        if states.get(candidate) != "failed":
-            return candidate
-    raise RuntimeError("too many failed attempts at one micro-batch")
+    runs = store.runs().select("batch_id", "status")
+    for attempt in count():
+        candidate = micro_batch_id(checkpoint, epoch_id, attempt)
+        state = runs.where(F.col("batch_id") == candidate).first()
+        if state is None or state["status"] != "failed":
+            return None if state is not None and state["status"] == "succeeded" else candidate
 
 
 def refresh_health(store: MonitoringStore) -> None:
@@ -83,8 +78,11 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession,
     # The micro-batch's own event-time range is its window; invalid texts are always taken.
     lo = micros_to_utc(bounds["lo"]) if bounds["lo"] is not None else now
     hi = micros_to_utc(bounds["hi"]) if bounds["hi"] is not None else now
-    run_batch(spark, spread_for_cpu(batch), contract, store, source_name, started_at=now, initial_start=lo,
-              batch_id=batch_id, window=(lo, hi), clock=clock)
+    outcome = run_batch(spark, batch, contract, store, source_name, started_at=now, initial_start=lo,
+                        batch_id=batch_id, window=(lo, hi), clock=clock)
+    if outcome.status != "succeeded":
+        # An error keeps the stream from acknowledging the rows, so a restart reads them again.
+        raise BatchFailed("the micro-batch did not pass its gate")
     if compact_every and (epoch_id + 1) % compact_every == 0:
         compact_staging(store, clock=clock)
     refresh_health(store)
@@ -94,16 +92,21 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, contract: Contract
                         checkpoint: str, source_name: str, *, path_glob: str | None = None,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         compact_every: int = 50):
-    """Start the ingest stream over the Parquet files appended to ``source_dir``; returns the query."""
+    """Start the ingest stream over the Parquet files appended to ``source_dir``, or over one file; returns the query."""
     reader = spark.readStream.schema(contract.spark_schema())
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir).select(*[f"`{n}`" for n in contract.names])
+    # Spark streams from a single file only where the path is a pattern, so the last part is written as one.
+    parent, _, name = source_dir.rstrip("/").rpartition("/")
+    stream = reader.parquet(f"{parent}/{{{name}}}").select(*[f"`{n}`" for n in contract.names], F.col("_metadata.file_path").alias("_file"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        process_micro_batch(batch, epoch_id, spark=spark, contract=contract, store=store,
+        # The declared schema hides drift, so each new file's own schema is checked before anything is written.
+        for row in batch.select("_file").distinct().toLocalIterator():
+            contract.check_dataframe(spark.read.parquet(unquote(row["_file"])))
+        process_micro_batch(batch.drop("_file"), epoch_id, spark=spark, contract=contract, store=store,
                             source_name=source_name, checkpoint=checkpoint, compact_every=compact_every)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -1,4 +1,4 @@
-"""Builders of small source frames for tests."""
+"""Small source frames for tests."""
 
 from __future__ import annotations
 
@@ -6,24 +6,13 @@ from decimal import Decimal
 
 from sourcehealth.contract import Contract
 
-FILLER_TIME = "2026-09-23T09:55:00.1234567"
-
-
-def filler_row(contract: Contract, **overrides) -> tuple:
-    """A made-up valid source row: strings 'value-<column>', integers 1, decimals 100.00, one fixed datetime."""
-    values = []
-    for c in contract.columns:
-        if c.name in overrides:
-            values.append(overrides[c.name])
-        elif c.hash_class == "string":
-            values.append(f"value-{c.name}")
-        elif c.hash_class == "integer":
-            values.append(1)
-        elif c.hash_class == "decimal":
-            values.append(Decimal("100.00"))
-        else:
-            values.append(FILLER_TIME)
-    return tuple(values)
+#: What a column holds in a made-up row unless the test says otherwise, by the way it is hashed.
+DEFAULTS = {"string": "đủ", "integer": 6, "decimal": Decimal("41.30"), "datetime": "2026-03-14T20:24:41.0700305"}
+
+
+def filler_row(contract: Contract, **own) -> tuple:
+    """A made-up valid row: ``own`` values by column name, and defaults elsewhere."""
+    return tuple(own.get(c.name, DEFAULTS[c.hash_class]) for c in contract.columns)
 
 
 def source_frame(spark, contract: Contract, rows: list[tuple]):

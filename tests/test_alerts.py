@@ -59,3 +59,9 @@ def test_sku_activity_counts_rows_not_orders(spark, contract):
     [row] = alerts.sku_activity_mart(source_frame(spark, contract, rows)).collect()
     assert (row.item_sku, row.sync_date, row.row_count, row.distinct_order_sn_count, row.cancelled_row_count,
             row.quantity_total) == ("S1", dt.date(2026, 9, 1), 3, 2, 1, 5)
+
+
+def test_a_move_of_exactly_the_threshold_is_not_flagged(spark, contract):
+    rows = [filler_row(contract, synced_at=_at(day), note=None if i < nulls else "x") for day, nulls in ((1, 10), (2, 11), (3, 13)) for i in range(20)]
+    found = alerts.null_rate_drift(source_frame(spark, contract, rows), contract, 0.05).collect()
+    assert [(r.sync_date.day, r.column_name, r.null_rate, r.previous_rate) for r in found] == [(3, "note", 0.65, 0.55)]

@@ -1,4 +1,4 @@
-"""Canonical JSON and fingerprints: the golden vector, escapes, NFC, decimals and datetime texts."""
+"""Canonical JSON and fingerprints: a full record, escapes, NFC, decimals and datetime texts."""
 
 from __future__ import annotations
 
@@ -17,22 +17,22 @@ from sourcehealth.operators import fingerprint
 from sourcehealth.sources.tables import read_contract
 from tests.helpers import filler_row, source_frame
 
-# A synthetic record (every value made up) that exercises every hash class and edge value.
-FULL_RECORD = [
-    "PK-TEST-001", "USER-TEST-001", "SHOP-001", "ORDER-TEST-001", "COMPLETED", "2026-01-02T03:04:05.1234567",
-    "2026-01-02T04:04:05.1234567", "2026-01-02T05:04:05.1234567", "2026-01-02T06:04:05.1234567", None, "",
-    "TEST CARRIER", "COD", "2026-01-03", "synthetic_buyer", "Test User", "0000000000", "TEST ADDR", "TEST",
-    "TEST CITY", "DISTRICT", "VN", "Sản phẩm thử", "SKU-TEST-001", None, "MODEL-TEST-001", 2, "100.00", "90.50",
-    "1.230", None, "180.00", "-0.00", "5.00", "2.50", "3.00", "1.20", "0.00", "0.75", "-6.00", "20.00",
-    "SYNTHETIC SHOP", "CONNECTION-TEST-001", None, "2026-01-02T07:04:05.7654321", '{"synthetic": true}', "VND",
-    "COMPLETED", None, "FULFILLED", "true", "BUYER-TEST-001", "2026-01-03T08:00:00.0000000", "Ghi chú thử",
-    "STANDARD", None, "TEST TOWN", 0, "2.460", "25.00", None, "ITEM-TEST-001", "MODEL-ID-001", "000000", None,
-    None, None, "LOC-001", "NONE", None, 2, 0, 0, 0, "false", "false", "true", None, "true", "false", 1, None,
-    "false", "true",
-]
-# Its canonical decimals, as the fingerprint writes them.
-FULL_RECORD_DECIMALS = ["100", "90.5", "1.23", None, "180", "0", "5", "2.5", "3", "1.2", "0", "0.75", "-6", "20",
-                        "2.46", "25", None]
+# Made-up values for a record that meets every hash class: amounts as stored beside the text the fingerprint gives them.
+TEXTS = ["Phở bò", "a|b", "", None, "tab\there", "漢字 \U0001f35c", "0", "null", '"quoted"', "back\\slash"]
+AMOUNTS = [("17.40", "17.4"), ("0.05", "0.05"), ("-3.10", "-3.1"), ("600.00", "600"), ("-0.00", "0"), (None, None), ("9999999.99", "9999999.99")]
+TIMES = ["2025-11-30T23:59:59.0000001", None, "2024-02-29T00:00:00.0000000"]
+
+
+def awkward_record(contract):
+    """The record and, beside it, the values its fingerprint should hold."""
+    stored, written = [], []
+    for i, column in enumerate(contract.columns):
+        amount, text = AMOUNTS[i % len(AMOUNTS)]
+        value = {"string": TEXTS[i % len(TEXTS)], "integer": (i * 37 - 900) if i % 4 else None, "datetime": TIMES[i % len(TIMES)],
+                 "decimal": amount and Decimal(amount)}[column.hash_class]
+        stored.append(value)
+        written.append(text if column.hash_class == "decimal" else value)
+    return tuple(stored), written
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +46,9 @@ def _hash_rows(spark, contract, rows):
 
 
 def test_full_record_digest(spark, contract):
-    values = [Decimal(v) if c.hash_class == "decimal" and v is not None else v for c, v in zip(contract.columns, FULL_RECORD)]
-    [(text, digest)] = _hash_rows(spark, contract, [tuple(values)])
-    decimals = iter(FULL_RECORD_DECIMALS)
-    expected_values = [contract.domain_marker]
-    for c, v in zip(contract.columns, FULL_RECORD):
-        expected_values.append(next(decimals) if c.hash_class == "decimal" else v)
+    record, written = awkward_record(contract)
+    [(text, digest)] = _hash_rows(spark, contract, [record])
+    expected_values = [contract.domain_marker, *written]
     expected = json.dumps(expected_values, ensure_ascii=False, separators=(",", ":"))
     assert text == expected
     assert digest == hashlib.sha256(expected.encode("utf-8")).hexdigest()
@@ -67,7 +64,7 @@ def test_json_matches_python_serialisation_on_awkward_text(spark, contract):
         values = [contract.domain_marker]
         for c, v in zip(contract.columns, filler_row(contract, buyer_remark=remark)):
             if c.hash_class == "decimal":
-                values.append("100")
+                values.append("41.3")
             elif c.hash_class == "string":
                 values.append(unicodedata.normalize("NFC", v))
             else:
@@ -87,8 +84,8 @@ def test_nfc_and_nfd_hash_alike_but_null_and_empty_differ(spark, contract):
 
 
 def test_seventh_digit_changes_the_hash_and_invalid_text_nulls_it(spark, contract):
-    rows = [filler_row(contract, synced_at="2026-09-23T09:55:00.1234567"),
-            filler_row(contract, synced_at="2026-09-23T09:55:00.1234568"),
+    rows = [filler_row(contract, synced_at="2026-03-14T20:25:00.5081726"),
+            filler_row(contract, synced_at="2026-03-14T20:25:00.5081727"),
             filler_row(contract, pay_time="2026-02-30T00:00:00.0000000")]
     (_, a), (_, b), (text, c) = _hash_rows(spark, contract, rows)
     assert a != b
@@ -108,12 +105,12 @@ def test_decimal_canonical_text(spark, value, expected):
 
 @pytest.mark.parametrize(
     "text,valid",
-    [("2026-09-23T09:55:00.1234567", True), ("2024-02-29T23:59:59.9999999", True),
-     ("2026-09-23T09:55:00.123456", False), ("2026-02-30T00:00:00.0000000", False),
-     ("2026-09-23T09:55:00.1234567Z", False), ("2026-09-23 09:55:00.1234567", False),
-     (" 2026-09-23T09:55:00.1234567", False), ("2026-09-23T09:55:00.1234567\n", False),
-     ("2026-09-23T24:00:00.0000000", False), ("0000-01-01T00:00:00.0000000", False),
-     ("2026-09-23T09:55:00.12345678", False)],
+    [("2026-03-14T20:25:00.5081726", True), ("2024-02-29T23:59:59.9999999", True),
+     ("2026-03-14T20:25:00.508172", False), ("2026-02-30T00:00:00.0000000", False),
+     ("2026-03-14T20:25:00.5081726Z", False), ("2026-03-14 20:25:00.5081726", False),
+     (" 2026-03-14T20:25:00.5081726", False), ("2026-03-14T20:25:00.5081726\n", False),
+     ("2026-03-14T24:00:00.0000000", False), ("0000-01-01T00:00:00.0000000", False),
+     ("2026-03-14T20:25:00.50817268", False)],
 )
 def test_datetime_text_validity(spark, text, valid):
     df = spark.createDataFrame([(text,)], "s string")
@@ -121,10 +118,10 @@ def test_datetime_text_validity(spark, text, valid):
 
 
 def test_event_time_truncates_to_microseconds(spark):
-    df = spark.createDataFrame([("2026-09-23T09:55:00.1234567",), ("2026-09-23T09:55:00.9999999",)], "s string")
+    df = spark.createDataFrame([("2026-03-14T20:25:00.5081726",), ("2026-03-14T20:25:00.9999999",)], "s string")
     got = [r[0] for r in df.select(F.unix_micros(utc_timestamp_from_text("s"))).collect()]
-    base = int(dt.datetime(2026, 9, 23, 9, 55, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    assert got == [base + 123456, base + 999999]
+    base = int(dt.datetime(2026, 3, 14, 20, 25, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert got == [base + 508172, base + 999999]
 
 
 def test_audits_add_up(spark, sf_medium, contract):

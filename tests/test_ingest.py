@@ -16,8 +16,8 @@ from sourcehealth.sources.tables import read_contract, read_source
 from tests.helpers import filler_row, source_frame
 
 UTC = dt.timezone.utc
-LO = dt.datetime(2026, 9, 23, 9, 50, tzinfo=UTC)
-HI = dt.datetime(2026, 9, 23, 10, 0, tzinfo=UTC)
+LO = dt.datetime(2026, 3, 14, 20, 20, tzinfo=UTC)
+HI = dt.datetime(2026, 3, 14, 20, 30, tzinfo=UTC)
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +64,8 @@ def test_split_law_and_rejections(spark, sf_medium, contract):
 
 
 def test_two_valid_rows_load_in_order(spark, contract, tmp_path):
-    rows = [filler_row(contract, pkId="PK-2", synced_at="2026-09-23T09:55:00.1234567"),
-            filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:55:00.1234567")]
+    rows = [filler_row(contract, pkId="PK-2", synced_at="2026-03-14T20:25:00.5081726"),
+            filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:25:00.5081726")]
     store = _store(tmp_path)
     out = run_batch(spark, source_frame(spark, contract, rows), contract, store, "orders", HI, LO,
                     window=(LO, HI), batch_id="b1")
@@ -101,7 +101,7 @@ def test_schema_drift_stops_before_any_write(spark, contract, tmp_path):
 
 def test_window_violation_fails_the_batch_and_hides_its_rows(spark, contract, tmp_path):
     # A row just before the window is loaded when the window is forced wider than the gate's bounds.
-    rows = [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:49:59.9999999"), filler_row(contract)]
+    rows = [filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:19:58.4000000"), filler_row(contract)]
     store = _store(tmp_path)
     from sourcehealth.plans import ingest
 
@@ -125,13 +125,13 @@ def test_window_violation_fails_the_batch_and_hides_its_rows(spark, contract, tm
 
 def test_empty_window_succeeds_with_zero_counts(spark, contract, tmp_path):
     store = _store(tmp_path)
-    rows = [filler_row(contract, synced_at="2026-09-24T00:00:00.0000000")]
+    rows = [filler_row(contract, synced_at="2026-03-15T00:00:00.0000000")]
     out = run_batch(spark, source_frame(spark, contract, rows), contract, store, "orders", HI, LO, window=(LO, HI))
     assert (out.status, out.extracted_count, out.loaded_count, out.rejected_count) == ("succeeded", 0, 0, 0)
 
 
 def test_replay_and_resume_keep_the_store_clean(spark, contract, tmp_path):
-    rows = [filler_row(contract, pkId=f"PK-{i}", synced_at=f"2026-09-23T09:5{i}:00.0000000") for i in range(5)]
+    rows = [filler_row(contract, pkId=f"PK-{i}", synced_at=f"2026-03-14T20:2{i}:00.0000000") for i in range(5)]
     rows.append(rows[0])
     src = source_frame(spark, contract, rows)
     store = _store(tmp_path)
@@ -161,8 +161,8 @@ def test_a_finished_batch_cannot_finish_again(spark, contract, tmp_path):
 
 def test_collision_warning_sees_earlier_batches(spark, contract, tmp_path):
     store = _store(tmp_path)
-    first = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000")])
-    second = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:52:00.0000000")])
+    first = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:21:00.0000000")])
+    second = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:22:00.0000000")])
     a = run_batch(spark, first, contract, store, "orders", HI, LO, window=(LO, HI))
     b = run_batch(spark, second, contract, store, "orders", HI + dt.timedelta(minutes=1), LO, window=(LO, HI))
     assert (a.quality_warning_count, b.quality_warning_count) == (0, 1)
@@ -177,15 +177,15 @@ def test_compacted_staging_equals_the_full_fold(spark, contract, tmp_path):
 
     compacted, plain = _store(tmp_path, "compacted"), _store(tmp_path, "plain")
     batches = [
-        [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000"), filler_row(contract, pkId="PK-2")],
-        [filler_row(contract, pkId="PK-1", synced_at="2026-09-23T09:51:00.0000000"),
-         filler_row(contract, pkId="PK-3", synced_at="2026-09-23T09:53:00.0000000")],
-        [filler_row(contract, pkId="PK-2"), filler_row(contract, pkId="PK-4", synced_at="2026-09-23T09:54:00.0000000")],
+        [filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:21:00.0000000"), filler_row(contract, pkId="PK-2")],
+        [filler_row(contract, pkId="PK-1", synced_at="2026-03-14T20:21:00.0000000"),
+         filler_row(contract, pkId="PK-3", synced_at="2026-03-14T20:23:00.0000000")],
+        [filler_row(contract, pkId="PK-2"), filler_row(contract, pkId="PK-4", synced_at="2026-03-14T20:24:00.0000000")],
     ]
     for i, rows in enumerate(batches):
         src = source_frame(spark, contract, rows)
         started = HI + dt.timedelta(minutes=i)
-        stamp = dt.datetime(2026, 9, 23, 11, i, tzinfo=UTC)
+        stamp = dt.datetime(2026, 3, 14, 22, i, tzinfo=UTC)
         for store in (compacted, plain):
             run_batch(spark, src, contract, store, "orders", started, LO, window=(LO, HI), batch_id=f"b{i}",
                       clock=lambda stamp=stamp: stamp)
@@ -202,7 +202,7 @@ def test_high_watermark_needs_a_valid_event_time(spark, contract):
     from pyspark.errors import PySparkException
 
     # Made-up rows whose sync times are all malformed or missing.
-    rows = [filler_row(contract, synced_at="2026-09-23 09:55:00.1234567"), filler_row(contract, synced_at=None)]
+    rows = [filler_row(contract, synced_at="2026-03-14 20:25:00.5081726"), filler_row(contract, synced_at=None)]
     src = source_frame(spark, contract, rows)
     with pytest.raises(PySparkException):
         extraction.source_high_watermark_checked(src).collect()
@@ -211,3 +211,48 @@ def test_high_watermark_needs_a_valid_event_time(spark, contract):
     good = source_frame(spark, contract, [filler_row(contract)])
     [row] = extraction.source_high_watermark_checked(good).collect()
     assert row.valid_row_count == 1
+
+
+def test_stores_keep_the_whole_record(spark, contract, tmp_path):
+    # Made-up rows, one with a deliberately corrupted time.
+    rows = [filler_row(contract, pkId="PK-1", item_name="Áo", quantity=None), filler_row(contract, pkId="PK-2", pay_time="noon")]
+    store = _store(tmp_path)
+    run_batch(spark, source_frame(spark, contract, rows), contract, store, "orders", HI, LO, window=(LO, HI))
+    assert [tuple(r.source_record) for r in store.committed("raw").collect()] == [rows[0]]
+    assert [tuple(r.source_record) for r in store.committed("rejected").collect()] == [rows[1]]
+    assert [tuple(r.standardized_record) for r in current_staging(store).collect()] == [rows[0]]
+
+
+def test_resume_over_a_changed_source_shows_only_the_last_attempt(spark, contract, tmp_path):
+    # The corrupted row of the interrupted attempt is mended before the batch resumes.
+    broken = source_frame(spark, contract, [filler_row(contract, pkId="PK-1", pay_time="noon")])
+    mended = source_frame(spark, contract, [filler_row(contract, pkId="PK-1")])
+    store, clean = _store(tmp_path), _store(tmp_path, "clean")
+    with pytest.raises(BatchInterrupted):
+        run_batch(spark, broken, contract, store, "orders", HI, LO, window=(LO, HI), batch_id="x", stop_after="raw")
+    resume_batch(spark, mended, contract, store, "x", HI)
+    run_batch(spark, mended, contract, clean, "orders", HI, LO, window=(LO, HI), batch_id="x")
+    assert store_state(store, "orders") == store_state(clean, "orders")
+    assert store.committed("rejected").count() == 0
+
+
+def test_finishing_is_guarded(spark, tmp_path):
+    store = _store(tmp_path)
+    event = {"batch_id": "g", "event_at": HI, "extracted_count": 5, "loaded_count": 3, "duplicate_count": 0, "rejected_count": 1}
+    with pytest.raises(ValueError):
+        store.finish(event | {"event": "failed"})
+    store.append_event({"batch_id": "g", "event": "started", "event_at": LO})
+    with pytest.raises(ValueError):
+        store.finish(event | {"event": "succeeded"})
+    store.finish(event | {"event": "succeeded", "rejected_count": 2})
+    with pytest.raises(ValueError):
+        store.finish(event | {"event": "failed"})
+
+
+def test_a_drifted_file_is_refused(spark, sf_small, contract, tmp_path):
+    stored = spark.read.parquet(f"{sf_small}/marketplace_orders.parquet")
+    for name, drifted in {"renamed": stored.withColumnRenamed("note", "notes"), "missing": stored.drop("note"),
+                          "added": stored.withColumn("extra", F.lit(1)), "retyped": stored.withColumn("quantity", F.col("quantity").cast("long"))}.items():
+        drifted.limit(5).write.parquet(f"{tmp_path}/{name}/marketplace_orders.parquet")
+        with pytest.raises(SchemaDriftError):
+            read_source(spark, f"{tmp_path}/{name}", contract)

@@ -120,20 +120,25 @@ def _snapshot(batch_id, h):
     return (batch_id, "dbo", "orders", h, 1, [(1, "a", "int", None, 10, 0, None, False)], t(1))
 
 
-def test_daily_health_mart_fixture(spark):
+def test_daily_health_adds_up_each_day_of_a_source(spark):
     runs = runs_df(spark, [
-        run("r1", started=t(1), wm=t(1), counts=(10, 8, 2, 0)),
-        run("r2", status="failed", started=t(2), counts=(2, 1, 0, 1)),
+        run("early", started=t(3, day=11), wm=t(2, day=11), counts=(70, 61, 4, 5)),
+        run("late", started=t(21, day=11), wm=t(20, day=11), counts=(9, 9, 0, 0)),
+        run("stuck", status="running", started=t(22, day=11)),
+        run("next", status="failed", started=t(0, day=12)),
+        run("other", started=t(5, day=11), wm=t(5, day=11), counts=(1, 1, 0, 0), source="returns"),
     ])
-    res = _results(spark, [("r1", "w", "warning", "failed"), ("r1", "e", "error", "passed"), ("r2", "e", "error", "failed")])
-    snaps = spark.createDataFrame([_snapshot("r1", "a" * 64), _snapshot("r2", "b" * 64)], SCHEMA_SNAPSHOTS_SCHEMA)
-    [row] = marts.daily_source_health(runs, res, snaps).collect()
-    assert row.metric_date == dt.date(2026, 9, 28)
-    assert (row.run_count, row.succeeded_run_count, row.failed_run_count) == (2, 1, 1)
-    assert (row.extracted_record_count, row.loaded_record_count, row.rejected_record_count) == (12, 9, 1)
-    assert (row.failed_quality_rule_count, row.warning_quality_failure_count, row.error_quality_failure_count) == (2, 1, 1)
-    assert row.latest_committed_watermark == dt.datetime(2026, 9, 28, 1)
-    assert row.latest_schema_hash == "b" * 64
+    res = _results(spark, [("early", "a", "warning", "failed"), ("early", "b", "warning", "failed"), ("late", "a", "error", "passed"),
+                           ("next", "c", "error", "failed")])
+    snaps = spark.createDataFrame([_snapshot("early", "3" * 64), _snapshot("other", "4" * 64)], SCHEMA_SNAPSHOTS_SCHEMA)
+    found = {(r.metric_date.day, r.source_name): r for r in marts.daily_source_health(runs, res, snaps).collect()}
+    assert sorted(found) == [(11, "orders"), (11, "returns"), (12, "orders")]
+    day = found[11, "orders"]
+    assert (day.run_count, day.succeeded_run_count, day.failed_run_count) == (3, 2, 0)
+    assert (day.extracted_record_count, day.loaded_record_count, day.rejected_record_count) == (79, 70, 5)
+    assert (day.failed_quality_rule_count, day.warning_quality_failure_count, day.error_quality_failure_count) == (2, 2, 0)
+    assert day.latest_committed_watermark == dt.datetime(2026, 9, 11, 20) and day.latest_schema_hash == "3" * 64
+    assert found[12, "orders"].error_quality_failure_count == 1 and found[12, "orders"].latest_committed_watermark is None
 
 
 def test_latest_schema_hash_falls_back_to_an_earlier_run(spark):
@@ -173,10 +178,15 @@ def test_ledger_fold_lets_only_a_running_batch_finish(spark):
 
     runs = runs_df(spark, [run("s", wm=t(1), counts=(1, 1, 0, 0)), run("f", status="failed", error="ValueError: x"),
                            run("r", status="running")])
-    folded = by_batch(ledger.run_ledger(runs))
+    events = ledger.ledger_events_from_runs(runs)
+    folded = by_batch(ledger.run_ledger(events))
     assert folded["s"].status == "succeeded" and folded["s"].committed_watermark is not None
     assert folded["f"].status == "failed" and folded["f"].committed_watermark is None
     assert folded["r"].status == "running"
+    # A repeated success changes nothing, and neither does a failure that comes later.
+    late = events.where("event = 'succeeded'").selectExpr("* except (event, event_at)", "'failed' event", "event_at + interval 1 hour event_at")
+    again = by_batch(ledger.run_ledger(events.union(events.where("event = 'succeeded'")).unionByName(late)))
+    assert again["s"].status == "succeeded" and again["s"].conflicting_finish and not folded["s"].conflicting_finish
     classes = {(r.source_name, r.error_class): r.failed_run_count for r in ledger.failure_classes(runs).collect()}
     assert classes == {("orders", "ValueError"): 1}
 

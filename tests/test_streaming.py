@@ -84,3 +84,33 @@ def test_stop_and_restart_neither_loses_nor_doubles(spark, sf_small, contract, t
     assert store.path("daily_source_health")
     health = spark.read.parquet(store.path("daily_source_health"))
     assert health.agg(F.sum("run_count")).first()[0] == store.runs().count()
+
+
+def test_a_folder_of_part_files_and_one_file_give_the_same_rows(spark, sf_small, contract, tmp_path):
+    from sourcehealth import jobs
+
+    for table in ("marketplace_orders", "contract_columns"):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    folder = {tuple(r) for r in jobs.streaming_ingest(spark, str(tmp_path)).collect()}
+    assert folder and folder == {tuple(r) for r in jobs.streaming_ingest(spark, sf_small).collect()}
+
+
+def test_a_failed_micro_batch_is_read_again(spark, sf_small, contract, tmp_path, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    from sourcehealth.operators import rules
+
+    source = tmp_path / "orders"
+    read_source(spark, sf_small, contract).write.parquet(str(source))
+    honest = rules.rule_row
+
+    def failing(batch_id, code, severity, *rest, **options):
+        return honest(batch_id, code, severity, 1 if severity == "error" else 0)
+
+    monkeypatch.setattr(rules, "rule_row", failing)
+    with pytest.raises(StreamingQueryException):
+        _run(spark, contract, str(source), str(tmp_path / "store"), None)
+    monkeypatch.undo()
+    store = _run(spark, contract, str(source), str(tmp_path / "store"), None)
+    got = {r.source_row_hash: r.observation_count for r in staged_fingerprints(store).collect()}
+    assert got == _expected(spark, sf_small, contract)
