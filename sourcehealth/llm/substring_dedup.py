@@ -22,6 +22,10 @@ BLOCK_WORDS = 100_000
 FOLD_BYTES = 8 << 20
 BUCKET_BYTES = 4 << 20
 
+#: Packed text that makes a bucket hot: some minimiser in it is so frequent that its windows are dealt out one by one.
+HOT_BYTES = 32 << 20
+NONE_HOT = np.empty(0, dtype=np.int64)
+
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _powers = {}
@@ -54,29 +58,67 @@ def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(data)])), gaps
 
 
-def window_runs(text: str, window: int = WINDOW_WORDS) -> Iterator[tuple[int, bytes, int, int]]:
-    """``minimiser, packed words, first word, stop word`` for each run of consecutive windows that share a minimiser.
+def _runs_of_blocks(text: str, window: int, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
+    """Per block of a text: its first word, its bytes, and arrays with each run's first word, stop word, byte range and bucket.
 
-    A window's minimiser is the smallest hash among its short word sequences,
-    so equal windows have equal minimisers wherever they stand.
+    A run is a series of consecutive windows that share a minimiser, the smallest
+    hash among their short word sequences, so equal windows have equal minimisers
+    wherever they stand. In a ``hot`` bucket each window is a run of its own,
+    and the hash of all its words names the bucket that it goes to instead.
     """
     words = text.encode("utf-8", "replace").split()
     parts = min(MINIMISER_WORDS, window)
     for first in range(0, len(words) - window + 1, BLOCK_WORDS):
-        joined = b" ".join(words[first : first + BLOCK_WORDS + window - 1])
-        data = np.frombuffer(joined, dtype=np.uint8)
+        data = np.frombuffer(b" ".join(words[first : first + BLOCK_WORDS + window - 1]), dtype=np.uint8)
         starts, stops, _ = _word_bounds(data)
         hashes = _span_hashes(data, starts[: len(starts) - parts + 1], stops[parts - 1 :])
         count = len(starts) - window + 1
         least = hashes[:count].copy()
         for shift in range(1, window - parts + 1):
             np.minimum(least, hashes[shift : shift + count], out=least)
-        turns = np.flatnonzero(least[1:] != least[:-1]) + 1
-        heads = np.concatenate(([0], turns)).tolist()
-        for a, b, minimiser in zip(heads, [*heads[1:], count], least[heads].tolist(), strict=True):
-            for head in range(a, b, RUN_WINDOWS):
-                stop = min(head + RUN_WINDOWS, b) + window - 1
-                yield minimiser, joined[starts[head] : stops[stop - 1]], first + head, first + stop
+        places = np.arange(count)
+        turn = np.maximum.accumulate(np.where(np.append(True, least[1:] != least[:-1]), places, 0))
+        bucket = (least % np.uint64(buckets)).astype(np.int64)
+        fresh = (places - turn) % RUN_WINDOWS == 0
+        if len(hot):
+            single = np.isin(bucket, hot)
+            at = np.flatnonzero(single)
+            bucket[at] = _span_hashes(data, starts[at], stops[at + window - 1]) % np.uint64(buckets)
+            fresh |= single
+        heads = np.flatnonzero(fresh)
+        lasts = np.append(heads[1:], count) + window - 1
+        yield first, data, heads, lasts, starts[heads], stops[lasts - 1], bucket[heads]
+
+
+def window_runs(text: str, window: int = WINDOW_WORDS, buckets: int = 1,
+                hot: np.ndarray = NONE_HOT) -> Iterator[tuple[int, bytes, int, int]]:
+    """``bucket, packed words, first word, stop word`` for each run of consecutive windows that travel together."""
+    for first, data, heads, lasts, begins, ends, bucket in _runs_of_blocks(text, window, buckets, hot):
+        joined = data.tobytes()
+        for place, head, last, a, b in zip(bucket.tolist(), heads.tolist(), lasts.tolist(), begins.tolist(), ends.tolist(), strict=True):
+            yield place, joined[a:b], first + head, first + last
+
+
+def _bucket_loads(batches: Iterator[pd.DataFrame], buckets: int, window: int) -> Iterator[pd.DataFrame]:
+    """``bucket, bytes`` of the different runs in each fold."""
+    runs: list[np.ndarray] = []
+    size = 0
+
+    def counted() -> pd.DataFrame:
+        hashes, places, sizes = np.concatenate([np.zeros((3, 0), dtype=np.int64), *runs], axis=1)
+        once = np.unique(hashes, return_index=True)[1]
+        return pd.DataFrame({"bucket": places[once], "bytes": sizes[once]}).groupby("bucket", as_index=False).sum()
+
+    for batch in batches:
+        for text in batch["text"]:
+            for _, data, _, _, begins, ends, bucket in _runs_of_blocks(text, window, buckets, NONE_HOT):
+                runs.append(np.stack((_span_hashes(data, begins, ends).view(np.int64), bucket, ends - begins)))
+                size += len(data)
+                if size > FOLD_BYTES:
+                    yield counted()
+                    runs.clear()
+                    size = 0
+    yield counted()
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -87,7 +129,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype=np.int64)
 
 
-def _folded(batches: Iterator[pd.DataFrame], buckets: int, window: int) -> Iterator[pd.DataFrame]:
+def _folded(batches: Iterator[pd.DataFrame], buckets: int, window: int, hot: np.ndarray) -> Iterator[pd.DataFrame]:
     """Runs by bucket. Of equal runs in one fold only the smallest document's travels on; the others are settled here."""
     folded: dict[bytes, tuple[int, int, list[int]]] = {}
     settled: list[tuple[int, int, int]] = []
@@ -108,12 +150,12 @@ def _folded(batches: Iterator[pd.DataFrame], buckets: int, window: int) -> Itera
 
     for batch in batches:
         for doc, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
-            for minimiser, run, first, stop in window_runs(text, window):
+            for bucket, run, first, stop in window_runs(text, window, buckets, hot):
                 known = folded.get(run)
                 if known is None or doc < known[1]:
                     if known is not None:
                         settled.extend((known[1], place, place + stop - first) for place in known[2])
-                    folded[run] = (minimiser % buckets, doc, [first])
+                    folded[run] = (bucket, doc, [first])
                 elif doc == known[1]:
                     known[2].append(first)
                 else:
@@ -182,21 +224,30 @@ def _joined_spans(spans: np.ndarray) -> pd.DataFrame:
 
 
 def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", hot_bytes: int = HOT_BYTES) -> DataFrame:
     """``doc_id, start, stop``: word spans (from 0, stop excluded) whose windows also start in a smaller id's document.
 
     Consecutive windows that share a minimiser travel as one packed string to
     the minimiser's bucket, where sorting brings equal windows together and
     their bytes are compared.  Map tasks fold equal strings first: only the
     smallest document's occurrence must be compared elsewhere, so a passage that
-    fills a third of the corpus reaches its bucket once per fold.  Spans of one
-    document may overlap.  Rows without an id are left out; null, empty and short
-    texts have no window; rows that repeat an id count as one document.
+    fills a third of the corpus reaches its bucket once per fold.  A short phrase
+    that stands amid ever other words would still fill one bucket.  So a first
+    pass adds up what each bucket is to hold, and where that exceeds
+    ``hot_bytes``, each window goes by the hash of all its words instead.  The
+    driver learns the numbers of these buckets: one per ``hot_bytes`` at most.
+
+    Spans of one document may overlap.  Rows without an id are left out; null,
+    empty and short texts have no window; rows that repeat an id count as one
+    document.
     """
     buckets = 1 + total_bytes(docs, text_col) // BUCKET_BYTES
     rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(
         F.col(f"`{id_col}`").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    runs = rows.mapInPandas(lambda batches: _folded(batches, buckets, window_words),
+    loads = rows.select("text").mapInPandas(lambda batches: _bucket_loads(batches, buckets, window_words), "bucket long, bytes long")
+    full = loads.groupBy("bucket").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > hot_bytes).select("bucket").collect()
+    hot = np.array([row.bucket for row in full], dtype=np.int64)
+    runs = rows.mapInPandas(lambda batches: _folded(batches, buckets, window_words, hot),
                             "bucket long, runs binary, docs binary, firsts binary, settled binary")
     return runs.groupBy("bucket").applyInPandas(lambda rows: _repeats(rows, window_words), "doc_id long, start long, stop long")
 

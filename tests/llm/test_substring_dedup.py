@@ -1,5 +1,7 @@
 import re
+from collections import Counter
 
+import pandas as pd
 import pytest
 
 from sourcehealth.llm import substring_dedup
@@ -53,6 +55,23 @@ def test_repeats_over_many_partitions(spark):
     assert cut(docs) == plain_cut(list(enumerate(texts)), 13)
 
 
+def test_phrase_amid_ever_other_words_is_dealt_out(spark):
+    phrase = ["this", "phrase", "is", "everywhere"]
+    texts = [" ".join(made_up_words(k % 50, 30) + phrase + made_up_words(2000 + k % 60, 30)) for k in range(150)]
+    docs = from_texts(spark, texts).repartition(5)
+    done = remove_passages(docs, repeated_passages(docs, hot_bytes=2000), "words", "removed")
+    assert {r.doc_id: (r.text.split(), r.words, r.removed) for r in done.collect()} == plain_cut(list(enumerate(texts)), 13)
+
+
+def test_windows_of_a_hot_bucket_spread():
+    phrase = ["this", "phrase", "is", "everywhere"]
+    texts = [" ".join(made_up_words(k, 12) + phrase + made_up_words(2000 + k, 12)) for k in range(400)]
+    loads = next(substring_dedup._bucket_loads(iter([pd.DataFrame({"text": texts})]), 100, 13)).set_index("bucket")["bytes"]
+    hot = loads[loads > 5 * loads.median()].index.to_numpy()
+    dealt = Counter(bucket for text in texts for bucket, *_ in substring_dedup.window_runs(text, 13, 100, hot))
+    assert 0 < len(hot) < 10 and max(dealt.values()) < 3 * sum(dealt.values()) / 100
+
+
 def test_untouched_text_is_unchanged_and_columns_stay(spark):
     docs = documents(spark)
     done = remove_passages(docs, repeated_passages(docs))
