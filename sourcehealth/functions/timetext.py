@@ -68,6 +68,23 @@ def utc_date_of_text(c: Column | str) -> Column:
     return F.when(is_valid_datetime_text(text), F.to_date(F.substring(text, 1, 10)))
 
 
+def ticks_of_text(c: Column | str) -> Column:
+    """Valid datetime text as a whole number of 100 ns since 1970; null otherwise."""
+    text = _col(c)
+    return F.unix_micros(utc_timestamp_from_text(text)) * 10 + F.substring(text, 27, 1).try_cast("bigint")
+
+
+def text_of_ticks(c: Column | str) -> Column:
+    """The datetime text that ``ticks_of_text`` read."""
+    ticks = _col(c)
+    day = F.lit(10 * MICROS_PER_DAY)
+    rest = F.pmod(ticks, day)
+    date = F.date_from_unix_date(((ticks - rest) / day).cast("int")).cast("string")
+    seconds = F.floor(rest / F.lit(10_000_000))
+    return F.when(ticks.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%07d", date, F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, rest % 10_000_000))
+
+
 def utc_date(c: Column | str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     ts = _col(c)

@@ -174,6 +174,10 @@ def batch_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.batch_novelty(*_raw_runs(spark, data_dir))
 
 
+def collision_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.collision_key_history(*_raw_runs(spark, data_dir))
+
+
 def ledger_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, runs = _raw_runs(spark, data_dir)
     return store.ledger_store_reconciliation(runs, raw, read_table(spark, data_dir, "rejected_rows"))
@@ -342,6 +346,10 @@ def null_rate_drift(spark: SparkSession, data_dir: str, threshold: float = 0.05)
     return alerts.null_rate_drift(src, contract, threshold)
 
 
+def numeric_range_drift(spark: SparkSession, data_dir: str, factor: float = 1) -> DataFrame:
+    return alerts.numeric_range_drift(_plain_source(spark, data_dir), factor)
+
+
 def sku_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.sku_activity_mart(_plain_source(spark, data_dir))
 
@@ -360,6 +368,16 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.schema_drift(read_table(spark, data_dir, "column_catalog"), read_contract(spark, data_dir))
 
 
+def run_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schema.run_admission(read_table(spark, data_dir, "column_catalog"), read_contract(spark, data_dir),
+                                read_table(spark, data_dir, "batch_runs"))
+
+
+def drifted_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, runs = _raw_runs(spark, data_dir)
+    return schema.drifted_run_impact(read_table(spark, data_dir, "schema_snapshots"), read_contract(spark, data_dir), runs, raw)
+
+
 def schema_snapshot_hash(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Hash each capture's definition and store it as a snapshot row (keyed by the capture)."""
     catalog = read_table(spark, data_dir, "column_catalog")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def rows_from_struct_array(one_row: DataFrame, structs: Sequence[Column]) -> Dat
     return one_row.select(F.inline(F.array(*structs)))
 
 
+def merged_row(one_rows: Sequence[DataFrame]) -> DataFrame:
+    """One row with the columns of several one-row aggregates."""
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_rows)
+    return union.agg(*[F.max(name).alias(name) for name in union.columns])
+
+
 def order_key(started_at: str = "extraction_started_at", batch_id: str = "batch_id") -> Column:
     """Run order: start time, then batch id; structs compare field by field."""
     return F.struct(F.col(started_at), F.col(batch_id))

@@ -7,7 +7,10 @@ with the number of days, not with the data.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from sourcehealth.functions.timetext import utc_date_of_text
 from sourcehealth.operators._util import count_if
 
 NULL_LABEL = "<NULL>"
+COLUMNS_AT_A_TIME = 28
+MEASURES = ["quantity", "original_price", "buyer_total_amount", "commission_fee", "escrow_amount"]
 
 
 def _previous_day(days: DataFrame) -> DataFrame:
@@ -77,18 +82,15 @@ def volume_anomaly_alerts(source: DataFrame, factor: float = 3.0) -> DataFrame:
 def null_rate_drift(source: DataFrame, contract: Contract, threshold: float = 0.05) -> DataFrame:
     """Columns whose share of nulls moves by more than ``threshold`` from the previous day with data."""
     day = utc_date_of_text(F.col(f"`{contract.watermark}`"))
-    dated = source.withColumn("sync_date", day).where(F.col("sync_date").isNotNull())
-    # One (day, column, is-null) cell per value, counted per day and column: small aggregates
-    # instead of one aggregate with a count per column.
-    cells = dated.select(
-        "sync_date",
-        F.inline(F.array(*[
-            F.struct(F.lit(c.name).alias("column_name"), F.col(f"`{c.name}`").isNull().alias("is_null"))
-            for c in contract.columns
-        ])),
-    )
-    counts = cells.groupBy("sync_date", "column_name").agg(
-        count_if(F.col("is_null")).cast("decimal(18,0)").alias("nulls"), F.count(F.lit(1)).cast("decimal(18,0)").alias("rows"))
+    # A few columns at a time: every aggregate reads its own columns only, and its code stays small enough to be compiled.
+    parts = []
+    for columns in batched(contract.columns, COLUMNS_AT_A_TIME):
+        daily = source.withColumn("sync_date", day).where(F.col("sync_date").isNotNull()).groupBy("sync_date").agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f"`{c.name}`")).alias(f"_{c.ordinal_position}") for c in columns])
+        parts.append(daily.select("sync_date", F.col("rows").cast("decimal(18,0)").alias("rows"), F.inline(F.array(*[
+            F.struct(F.lit(c.name).alias("column_name"), (F.col("rows") - F.col(f"_{c.ordinal_position}")).cast("decimal(18,0)").alias("nulls"))
+            for c in columns]))))
+    counts = reduce(DataFrame.unionByName, parts)
     prev = Window.partitionBy("column_name").orderBy("sync_date")
     n, rows, last_n, last_rows = F.col("nulls"), F.col("rows"), F.col("last_nulls"), F.col("last_rows")
     # The rates are compared as fractions of whole numbers, so that a move of exactly the threshold is not flagged.
@@ -99,6 +101,29 @@ def null_rate_drift(source: DataFrame, contract: Contract, threshold: float = 0.
         (last_n.cast("double") / last_rows.cast("double")).alias("previous_rate"))
 
 
+def numeric_range_drift(source: DataFrame, factor: float = 1) -> DataFrame:
+    """Days on which a measure leaves the range of its seven latest earlier days by more than ``factor`` times that range.
+
+    A measure's days are those with a value; the first seven are not judged.
+    """
+    daily = (
+        source.select(utc_date_of_text("synced_at").alias("sync_date"), *[F.col(m).cast("decimal(18,2)").alias(m) for m in MEASURES])
+        .where(F.col("sync_date").isNotNull()).groupBy("sync_date")
+        .agg(*[f(m).alias(f"{name}_{m}") for m in MEASURES for name, f in (("min", F.min), ("max", F.max))])
+    )
+    ranges = daily.select("sync_date", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("column_name"), F.col(f"min_{m}").alias("min_value"), F.col(f"max_{m}").alias("max_value"))
+        for m in MEASURES]))).where(F.col("min_value").isNotNull())
+    week = Window.partitionBy("column_name").orderBy("sync_date").rowsBetween(-7, -1)
+    judged = ranges.withColumns({
+        "previous_min": F.min("min_value").over(week), "previous_max": F.max("max_value").over(week),
+        "_days": F.count(F.lit(1)).over(week)}).where(F.col("_days") == 7)
+    margin = (F.col("previous_max") - F.col("previous_min")) * F.lit(Decimal(str(factor)))
+    return judged.withColumns({
+        "above_range": F.col("max_value") - F.col("previous_max") > margin,
+        "below_range": F.col("previous_min") - F.col("min_value") > margin}).where("above_range or below_range").drop("_days")
+
+
 def sku_activity_mart(source: DataFrame) -> DataFrame:
     """Per item SKU and UTC sync day: rows, masked orders touched, cancelled rows and quantity."""
     return (

@@ -38,7 +38,8 @@ ROW_ORDER_COLUMNS = ("synced_at", "pkId", "order_sn", "item_id", "model_id")
 def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..n over the whole DataFrame in ``order`` (ascending, nulls first), without gaps.
 
-    Rows that tie on every order column may take their numbers in either order.
+    Rows that tie on every order column may take their numbers in either order;
+    their place in the input keeps many of them from meeting in one partition.
     The partition tags are pinned with a reliable checkpoint (in the session's
     shared checkpoint folder): range bounds come from a sample, and two
     evaluations of the same range shuffle may cut the data differently, so the
@@ -48,8 +49,10 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
     shared_dir(spark)
     # Without an explicit count, adaptive execution sizes the range partitions by the data;
     # coalescing neighbouring ranges keeps the order, and the tags are read after it.
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order)
+    keys = [*order, F.col("__place")]
+    placed = df.withColumn("__place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).drop("__place")
     tagged = pin(ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
     # Ids are consecutive within a partition, so a row's local position is its
     # id minus the partition's first id.  One row per partition below.

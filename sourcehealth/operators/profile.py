@@ -11,32 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcehealth.functions.timetext import utc_date_of_text, valid_text_or_null
-from sourcehealth.operators._util import count_if
+from sourcehealth.functions.timetext import text_of_ticks, ticks_of_text, utc_date_of_text, valid_text_or_null
+from sourcehealth.operators._util import count_if, merged_row
 
 NULL_LABEL = "<NULL>"
-VOLUME_COLUMNS = ["pkId", "order_sn", "update_time", "synced_at", "create_time"]
 COMPLETENESS_FIELDS = ["pkId", "order_sn", "order_status", "create_time", "quantity", "item_sku", "synced_at"]
 MONEY_FIELDS = ["original_price", "buyer_total_amount", "commission_fee", "escrow_amount"]
 LIFECYCLE_COLUMNS = ["create_time", "pay_time", "shipped_time", "completed_time", "update_time"]
 
 
 def profile_volume(source: DataFrame) -> DataFrame:
-    """Volume, exact identifier and time cardinalities, valid time ranges, rows synced before creation."""
-    create, synced = valid_text_or_null("create_time"), valid_text_or_null("synced_at")
-    return source.select(*VOLUME_COLUMNS).agg(
+    """Volume, exact identifier and time cardinalities, valid time ranges, rows synced before creation.
+
+    Each cardinality is a distinct of one column, so no row is multiplied; times
+    are compared as whole numbers, which aggregate without sorting.
+    """
+    distinct = {"pkId": "distinct_pk_id_count", "order_sn": "distinct_order_sn_count", "update_time": "distinct_update_time_count",
+                "synced_at": "distinct_synced_at_count"}
+    timed = source.select("update_time", "synced_at", ticks_of_text("create_time").alias("created"), ticks_of_text("synced_at").alias("synced"))
+    plain = timed.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("pkId").alias("distinct_pk_id_count"),
-        F.count_distinct("order_sn").alias("distinct_order_sn_count"),
         count_if(F.col("update_time").isNull()).alias("null_update_time_count"),
-        F.count_distinct("update_time").alias("distinct_update_time_count"),
         count_if(F.col("synced_at").isNull()).alias("null_synced_at_count"),
-        F.count_distinct("synced_at").alias("distinct_synced_at_count"),
-        F.min(create).alias("min_create_time"),
-        F.max(create).alias("max_create_time"),
-        F.min(synced).alias("min_synced_at"),
-        F.max(synced).alias("max_synced_at"),
-        count_if(synced < create).alias("synced_before_create_count"),
+        *[f(c).alias(f"{name}_{c}") for c in ("created", "synced") for name, f in (("min", F.min), ("max", F.max))],
+        count_if(F.col("synced") < F.col("created")).alias("synced_before_create_count"),
+    )
+    counts = [source.select(c).distinct().agg(F.count(c).alias(name)) for c, name in distinct.items()]
+    return merged_row([plain, *counts]).select(
+        "total_rows", "distinct_pk_id_count", "distinct_order_sn_count", "null_update_time_count", "distinct_update_time_count",
+        "null_synced_at_count", "distinct_synced_at_count",
+        text_of_ticks("min_created").alias("min_create_time"), text_of_ticks("max_created").alias("max_create_time"),
+        text_of_ticks("min_synced").alias("min_synced_at"), text_of_ticks("max_synced").alias("max_synced_at"),
+        "synced_before_create_count",
     )
 
 

@@ -90,8 +90,9 @@ def collision_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
     Staging as of batch B is every observation of a succeeded run ordered no
     later than B, plus B's own observations.  Rather than pairing batches with
     their history, each (key, fingerprint) gets the order of the first succeeded
-    batch that saw it; a running count over one key's events then gives, at each
-    touching batch, how many fingerprints staging holds for the key.  A batch
+    batch that saw it, and these are counted per key and batch; a running sum
+    over one key's counts then gives, at each touching batch, how many
+    fingerprints staging holds for the key.  A batch
     that did not succeed adds its own fingerprints not yet in staging.
     """
     ordered_runs = runs.select("batch_id", "status", order_key().alias("run_order"))
@@ -107,11 +108,11 @@ def collision_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.min("run_order").alias("first_order"))
     )
     touches = obs.select("key", "batch_id", "run_order").distinct()
-    # Events sort before touches of the same order: a hash first seen by B counts for B.
-    events = first_seen.select("key", F.col("first_order").alias("run_order"), F.lit(0).alias("kind"),
-                               F.lit(None).cast("string").alias("batch_id"))
-    queries = touches.select("key", "run_order", F.lit(1).alias("kind"), "batch_id")
-    staged = running_event_counts(events.unionByName(queries)).where(F.col("kind") == 1).select(
+    # Counts sort before touches of the same order: a hash first seen by B counts for B.
+    gained = first_seen.groupBy("key", F.col("first_order").alias("run_order")).agg(F.count(F.lit(1)).alias("gained")).select(
+        "key", "run_order", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("batch_id"), "gained")
+    queries = touches.select("key", "run_order", F.lit(1).alias("kind"), "batch_id", F.lit(0).cast("bigint").alias("gained"))
+    staged = running_gains(gained.unionByName(queries)).where(F.col("kind") == 1).select(
         "key", "batch_id", F.col("running").alias("staged")
     )
     own_extra = (
@@ -127,8 +128,8 @@ def collision_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return per_key.groupBy("batch_id").agg(count_if(F.col("hashes") > 1).alias("collisions"))
 
 
-def running_event_counts(timeline: DataFrame) -> DataFrame:
-    """Per row of ``timeline`` (key, run_order, kind, ...): how many kind-0 rows of the same key sort at or before it.
+def running_gains(timeline: DataFrame) -> DataFrame:
+    """Per row of ``timeline`` (key, run_order, kind, gained, ...): the sum of ``gained`` over the key's rows up to it.
 
     A plain window partitioned by key would put a key with very many rows on
     one task.  Instead the timeline is range-partitioned on (key, order, kind),
@@ -142,8 +143,8 @@ def running_event_counts(timeline: DataFrame) -> DataFrame:
     order = [F.col("key"), F.col("run_order"), F.col("kind")]
     tagged = pin(timeline.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
     local = Window.partitionBy("__part", "key").orderBy("run_order", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = tagged.withColumn("__local", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(local))
-    totals = tagged.groupBy("key", "__part").agg(F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).alias("__n"))
+    counted = tagged.withColumn("__local", F.sum("gained").over(local))
+    totals = tagged.groupBy("key", "__part").agg(F.sum("gained").alias("__n"))
     earlier = Window.partitionBy("key").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("key", "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
     return counted.join(offsets, ["key", "__part"]).withColumn(

@@ -7,13 +7,15 @@ the succeeded runs of the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcehealth.functions.timetext import utc_date
 from sourcehealth.operators._util import count_if, order_key
 
 SUCCEEDED = "succeeded"
+#: What tells order lines apart: masked keys may be shared by several.
+LINE_COLUMNS = ("order_sn", "shop_id", "item_id", "model_id", "create_time")
 
 STAGING_COLUMNS = (
     "source_row_hash", "first_seen_batch_id", "last_seen_batch_id", "first_seen_at", "last_seen_at",
@@ -121,3 +123,30 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
         F.count_distinct("batch_id").alias("batch_count"),
         F.count("source_row_hash").alias("hashed_count"),
     )
+
+
+def collision_key_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per masked key, the committed batches at which it gained a fingerprint, to tell re-syncs from collisions.
+
+    A key that gains a second order line collides; one that only gains
+    fingerprints was synced again.  What a key gains is counted per batch first,
+    so the running sums see at most one row per key and batch.
+    """
+    ordered = runs.where(F.col("status") == SUCCEEDED).select("batch_id", order_key().alias("run_order"))
+    record = F.col("source_record")
+    seen = raw.where(record["pkId"].isNotNull()).select(
+        "batch_id", record["pkId"].alias("pkId"), "source_row_hash",
+        F.struct(*[record[name].alias(name) for name in LINE_COLUMNS]).alias("line")).join(ordered, "batch_id")
+
+    def gained(what: str, name: str) -> DataFrame:
+        first = seen.groupBy("pkId", what).agg(F.min("run_order").alias("run_order"))
+        return first.groupBy("pkId", "run_order").agg(F.count(F.lit(1)).alias(name))
+
+    gains = gained("source_row_hash", "hashes").join(gained("line", "lines"), ["pkId", "run_order"], "full").na.fill(0, ["hashes", "lines"])
+    so_far = Window.partitionBy("pkId").orderBy("run_order").rowsBetween(Window.unboundedPreceding, 0)
+    summed = gains.withColumns({"all_hashes": F.sum("hashes").over(so_far), "all_lines": F.sum("lines").over(so_far)})
+    return summed.where(F.col("hashes") > 0).select(
+        "pkId", F.col("run_order.batch_id").alias("batch_id"), F.col("run_order.extraction_started_at").alias("started_at"),
+        F.col("hashes").alias("new_fingerprint_count"), F.col("all_hashes").alias("fingerprint_count"),
+        F.col("lines").alias("new_line_count"), F.col("all_lines").alias("line_count"),
+        F.when((F.col("lines") > 0) & (F.col("all_lines") > 1), "collision").when(F.col("all_hashes") > 1, "re-sync").otherwise("new").alias("kind"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -65,3 +66,11 @@ def test_a_move_of_exactly_the_threshold_is_not_flagged(spark, contract):
     rows = [filler_row(contract, synced_at=_at(day), note=None if i < nulls else "x") for day, nulls in ((1, 10), (2, 11), (3, 13)) for i in range(20)]
     found = alerts.null_rate_drift(source_frame(spark, contract, rows), contract, 0.05).collect()
     assert [(r.sync_date.day, r.column_name, r.null_rate, r.previous_rate) for r in found] == [(3, "note", 0.65, 0.55)]
+
+
+def test_a_measure_that_leaves_its_range_by_more_than_the_margin(spark, contract):
+    prices = {**{day: ("10.00", "20.00") for day in range(1, 8)}, 8: ("0.00", "30.00"), 9: ("-30.01", "60.00")}
+    rows = [filler_row(contract, synced_at=_at(day), original_price=Decimal(price)) for day, pair in prices.items() for price in pair * 2]
+    found = alerts.numeric_range_drift(source_frame(spark, contract, rows)).collect()
+    # Day 8 reaches both margins exactly; day 9 passes the lower one (0 - 30) by a cent and meets the upper one (30 + 30).
+    assert [(r.sync_date.day, r.column_name, r.above_range, r.below_range) for r in found] == [(9, "original_price", False, True)]

@@ -197,13 +197,13 @@ def test_running_counts_split_a_hot_key_across_partitions(spark):
     rows += [(f"K{i}", (t(1), f"b{i:03d}"), i % 2, f"q{i}") for i in range(40)]
     timeline = spark.createDataFrame(
         rows, "key string, run_order struct<t:timestamp,b:string>, kind int, batch_id string"
-    )
+    ).withColumn("gained", F.when(F.col("kind") == 0, 1).otherwise(0))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = {(r.key, r.batch_id): r.running for r in rules.running_event_counts(timeline).collect()}
-        parts = rules.running_event_counts(timeline).count()
+        got = {(r.key, r.batch_id): r.running for r in rules.running_gains(timeline).collect()}
+        parts = rules.running_gains(timeline).count()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -283,3 +283,14 @@ def test_constraint_and_key_audits_find_planted_violations(spark):
     assert keys["rule_results"].duplicate_key_groups == 1
     assert keys["schema_snapshots"].orphan_rows == 1
     assert keys["batch_runs"].orphan_rows == 0
+
+
+def test_key_history_tells_collisions_from_repeated_syncs(spark):
+    runs = runs_df(spark, [run("b1", started=t(1)), run("b2", started=t(2)), run("b3", started=t(3)), run("f", status="failed", started=t(1))])
+    def line(batch_id, h, item, pk="K"):
+        record = (pk, "SN", "COMPLETED", "S", item, None, "2026-09-01T00:00:00.0000000", "x", Decimal("1.00"), Decimal("1.00"))
+        return (batch_id, 1, h, t(0), t(0), record)
+    seen = [line("b1", "h1", "I"), line("b2", "h1", "I"), line("b2", "h2", "I"), line("b3", "h3", "J"), line("b3", "h2", "I"),
+            line("f", "h9", "Z"), line("b2", "h4", "I", pk=None)]
+    found = {r.batch_id: tuple(r)[3:] for r in store.collision_key_history(raw_df(spark, seen), runs).collect()}
+    assert found == {"b1": (1, 1, 1, 1, "new"), "b2": (1, 2, 0, 1, "re-sync"), "b3": (1, 3, 1, 2, "collision")}
