@@ -475,6 +475,32 @@ def source_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(_plain_source(spark, data_dir))
 
 
+def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the event log of the streaming ingests into one table of run states per day, and read the states back."""
+    from sourcehealth.plans.run_log import RunLog
+    from sourcehealth.session import scratch_path
+
+    log = RunLog(spark, scratch_path(spark, "run-log"))
+    log.append(read_table(spark, data_dir, "run_events"))
+    log.compact()
+    return log.states()
+
+
+def historical_backfill(spark: SparkSession, data_dir: str, source_name: str | None = None,
+                        store_root: str | None = None) -> DataFrame:
+    """Load the whole source in one batch per sync day; count what no succeeded run had staged before."""
+    from sourcehealth.plans.backfill import run_backfill
+    from sourcehealth.plans.ingest import busiest_source
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+
+    src, contract = _source(spark, data_dir)
+    raw, runs = _raw_runs(spark, data_dir)
+    staged = store.committed_observations(raw, runs).select("source_row_hash")
+    target = MonitoringStore(spark, store_root or scratch_path(spark, "backfill"))
+    return run_backfill(src, contract, target, source_name or busiest_source(runs) or "source", "whole-history", staged)
+
+
 def streaming_ingest(spark: SparkSession, data_dir: str, source_name: str = "stream",
                      store_root: str | None = None) -> DataFrame:
     """Stream the source table's files through the ingest, then return the staged fingerprints."""

@@ -82,7 +82,11 @@ def pin(df: DataFrame) -> DataFrame:
 def validated_window(source: DataFrame, contract: Contract, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """The window's rows with ``sync_time``, ``rejected``, ``canonical_json``, ``source_row_hash`` and
     ``source_row_number`` (1..n over all extracted rows, rejected ones included)."""
-    extracted = window_scan(source, contract, lo, hi)
+    return numbered_rows(window_scan(source, contract, lo, hi), contract)
+
+
+def numbered_rows(extracted: DataFrame, contract: Contract) -> DataFrame:
+    """Extracted rows, checked, fingerprinted and numbered by sync text first; pinned, so that every use sees the same."""
     flagged = extracted.withColumn("rejected", any_invalid_datetime(contract.columns))
     hashed = with_fingerprint(flagged, contract, invalid_flag="rejected")
     order = [F.col(c).asc_nulls_first() for c in ROW_ORDER_COLUMNS] + [F.col("canonical_json").asc_nulls_first()]
@@ -121,7 +125,7 @@ def quarantine_rows(validated: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def quarantine_store_rows(validated: DataFrame, contract: Contract, batch_id: str, rejected_at: dt.datetime) -> DataFrame:
+def quarantine_store_rows(validated: DataFrame, contract: Contract, batch_id: str | Column, rejected_at: dt.datetime) -> DataFrame:
     """Rejected rows in the quarantine store's own shape (full record, rejection time)."""
     return validated.where(F.col("rejected")).select(
         F.lit(batch_id).alias("batch_id"),
@@ -141,7 +145,7 @@ def raw_observation_rows(validated: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def raw_store_rows(validated: DataFrame, contract: Contract, batch_id: str, observed_at: dt.datetime) -> DataFrame:
+def raw_store_rows(validated: DataFrame, contract: Contract, batch_id: str | Column, observed_at: dt.datetime) -> DataFrame:
     """Loaded rows in the raw store's own shape (event time, observation time, record)."""
     return validated.where(~F.col("rejected")).select(
         F.lit(batch_id).alias("batch_id"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sourcehealth.functions.timetext import minutes_between
+from sourcehealth.functions.timetext import minutes_between, utc_date
 from sourcehealth.operators._util import count_if, order_key
 
 SUCCEEDED = "succeeded"
@@ -164,3 +164,42 @@ def run_ledger(events: DataFrame) -> DataFrame:
     the error class of a failure, and whether a second terminal event tried to change a finished run."""
     folded = fold_ledger(events)
     return folded.withColumn("error_class", F.when(F.col("status") == FAILED, error_class()))
+
+
+def run_states(events: DataFrame) -> DataFrame:
+    """The state of every started run, from the event log of a continuous ingest.
+
+    Events count by ``recorded_at``, then ``event_id``. The first start opens a
+    run; the first valid finish after it closes the run for good. A success is
+    valid with a watermark and counts that add up, a failure with an error text.
+    Every other event is refused and only counted. Batches without a start have
+    no row. ``period`` is the UTC date on which the run opened.
+    """
+    order = F.struct("recorded_at", "event_id")
+    parts = [F.col(f"{kind}_count") for kind in ("loaded", "duplicate", "rejected")]
+    reconciled = (F.least("extracted_count", *parts) >= 0) & (F.col("extracted_count") == sum(parts[1:], parts[0]))
+    valid_finish = F.when(F.col("event_type") == SUCCEEDED, F.col("committed_watermark").isNotNull() & reconciled).when(
+        F.col("event_type") == FAILED, F.col("error_summary").rlike(r"(?U)\S"))
+    start = F.when(F.col("event_type") == "started", order)
+    opened = events.groupBy("batch_id").agg(
+        F.min(start).alias("opened"),
+        F.min_by(F.struct("source_name", "overlap_start_synced_at", "extraction_end_synced_at"), start).alias("run"),
+        F.count(F.lit(1)).alias("event_count"),
+    ).where("opened is not null")
+    outcome = ("committed_watermark", "extracted_count", "loaded_count", "duplicate_count", "rejected_count")
+    closed = events.where(valid_finish).join(opened.select("batch_id", "opened"), "batch_id").where(order > F.col("opened")).groupBy(
+        "batch_id").agg(F.min_by(F.struct("event_type", "recorded_at", *outcome, "error_summary"), order).alias("end"))
+    succeeded = F.col("end.event_type") == SUCCEEDED
+    return opened.join(closed, "batch_id", "left").select(
+        utc_date("opened.recorded_at").alias("period"),
+        "batch_id",
+        "run.source_name",
+        F.coalesce("end.event_type", F.lit(RUNNING)).alias("status"),
+        F.col("opened.recorded_at").alias("started_at"),
+        F.col("end.recorded_at").alias("ended_at"),
+        "run.overlap_start_synced_at",
+        "run.extraction_end_synced_at",
+        *[F.when(succeeded, F.col(f"end.{name}")).alias(name) for name in outcome],
+        F.when(~succeeded, F.col("end.error_summary")).alias("error_summary"),
+        (F.col("event_count") - 1 - F.col("end").isNotNull().cast("bigint")).alias("refused_event_count"),
+    )

@@ -152,6 +152,24 @@ SCHEMA_SNAPSHOTS_SCHEMA = StructType(
     ]
 )
 
+RUN_EVENTS_SCHEMA = StructType(
+    [
+        _f("event_id", LongType()),
+        _f("batch_id", StringType()),
+        _f("source_name", StringType()),
+        _f("event_type", StringType()),
+        _f("recorded_at", TimestampType()),
+        _f("overlap_start_synced_at", TimestampType()),
+        _f("extraction_end_synced_at", TimestampType()),
+        _f("committed_watermark", TimestampType()),
+        _f("extracted_count", LongType()),
+        _f("loaded_count", LongType()),
+        _f("duplicate_count", LongType()),
+        _f("rejected_count", LongType()),
+        _f("error_summary", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "contract_columns": CONTRACT_COLUMNS_SCHEMA,
     "column_catalog": COLUMN_CATALOG_SCHEMA,
@@ -160,6 +178,7 @@ TABLE_SCHEMAS = {
     "rejected_rows": REJECTED_ROWS_SCHEMA,
     "rule_results": RULE_RESULTS_SCHEMA,
     "schema_snapshots": SCHEMA_SNAPSHOTS_SCHEMA,
+    "run_events": RUN_EVENTS_SCHEMA,
 }
 
 SOURCE_TABLE = "marketplace_orders"
