@@ -8,14 +8,13 @@ per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sourcehealth.functions.timetext import text_of_ticks, ticks_of_text, utc_date_of_text, valid_text_or_null
 from sourcehealth.operators._util import count_if, merged_row
 
 NULL_LABEL = "<NULL>"
-COMPLETENESS_FIELDS = ["pkId", "order_sn", "order_status", "create_time", "quantity", "item_sku", "synced_at"]
 MONEY_FIELDS = ["original_price", "buyer_total_amount", "commission_fee", "escrow_amount"]
 LIFECYCLE_COLUMNS = ["create_time", "pay_time", "shipped_time", "completed_time", "update_time"]
 
@@ -46,21 +45,21 @@ def profile_volume(source: DataFrame) -> DataFrame:
     )
 
 
-def profile_completeness(source: DataFrame) -> DataFrame:
-    """Row count and null counts of the seven required fields (empty text is not null)."""
+def completeness_counts() -> list[Column]:
     names = {
         "pkId": "null_pk_id_count", "order_sn": "null_order_sn_count", "order_status": "null_order_status_count",
         "create_time": "null_create_time_count", "quantity": "null_quantity_count",
         "item_sku": "null_item_sku_count", "synced_at": "null_synced_at_count",
     }
-    return source.select(*COMPLETENESS_FIELDS).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[count_if(F.col(c).isNull()).alias(alias) for c, alias in names.items()],
-    )
+    return [F.count(F.lit(1)).alias("total_rows"), *[count_if(F.col(c).isNull()).alias(alias) for c, alias in names.items()]]
 
 
-def profile_numeric_ranges(source: DataFrame) -> DataFrame:
-    """Min, max and anomaly counts of quantity and four money measures; money is never summed."""
+def profile_completeness(source: DataFrame) -> DataFrame:
+    """Row count and null counts of the seven required fields (empty text is not null)."""
+    return source.agg(*completeness_counts())
+
+
+def numeric_ranges() -> list[Column]:
     short = {"original_price": "original_price", "buyer_total_amount": "buyer_total", "commission_fee": "commission_fee",
              "escrow_amount": "escrow_amount"}
     ranges = [F.min("quantity").alias("min_quantity"), F.max("quantity").alias("max_quantity")]
@@ -68,7 +67,12 @@ def profile_numeric_ranges(source: DataFrame) -> DataFrame:
         ranges += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     counts = [count_if(F.col("quantity") <= 0).alias("nonpositive_quantity_count")]
     counts += [count_if(F.col(c) < 0).alias(f"negative_{short[c]}_count") for c in MONEY_FIELDS]
-    return source.select("quantity", *MONEY_FIELDS).agg(*ranges, *counts)
+    return ranges + counts
+
+
+def profile_numeric_ranges(source: DataFrame) -> DataFrame:
+    """Min, max and anomaly counts of quantity and four money measures; money is never summed."""
+    return source.agg(*numeric_ranges())
 
 
 def profile_status_distribution(source: DataFrame) -> DataFrame:
@@ -82,15 +86,19 @@ def profile_status_distribution(source: DataFrame) -> DataFrame:
     )
 
 
-def profile_lifecycle(source: DataFrame) -> DataFrame:
-    """Rows whose lifecycle times run backwards; pairs with a null or invalid side are skipped."""
+def lifecycle_counts() -> list[Column]:
     t = {c: valid_text_or_null(c) for c in LIFECYCLE_COLUMNS}
-    return source.select(*LIFECYCLE_COLUMNS).agg(
+    return [
         count_if(t["pay_time"] < t["create_time"]).alias("pay_before_create_count"),
         count_if(t["shipped_time"] < t["pay_time"]).alias("shipped_before_pay_count"),
         count_if(t["completed_time"] < t["shipped_time"]).alias("completed_before_shipped_count"),
         count_if(t["update_time"] < t["create_time"]).alias("update_before_create_count"),
-    )
+    ]
+
+
+def profile_lifecycle(source: DataFrame) -> DataFrame:
+    """Rows whose lifecycle times run backwards; pairs with a null or invalid side are skipped."""
+    return source.agg(*lifecycle_counts())
 
 
 def _identifier_groups(source: DataFrame, column: str) -> DataFrame:

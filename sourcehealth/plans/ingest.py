@@ -346,8 +346,8 @@ def run_batch(
         # 6. Rules: collisions against staging (one row per fingerprint), the rest from the counts.
         batch_raw = extraction.raw_store_rows(validated, contract, batch_id, observed_at)
         # Only (key, fingerprint) pairs of keys this batch touches are needed: the semi-join on the
-        # touched keys prunes the committed deltas before anything is shuffled.
-        history = store.committed("staging_deltas", seed_runs).select("pkId", "source_row_hash")
+        # touched keys prunes the compacted snapshot and the deltas after it before anything is shuffled.
+        history = _sightings(store, seed_runs).select("last.pkId", "source_row_hash")
         collision_rows = rules.collisions_against_staging(batch_raw, history).collect()
         collisions = int(collision_rows[0]["collisions"]) if collision_rows else 0
         lag = rules.lag_minutes(started_at, end)

@@ -23,22 +23,30 @@ def _long_form(df: DataFrame, section: str) -> DataFrame:
     )
 
 
+def _row_checks(source: DataFrame) -> DataFrame:
+    """The profiles that look at each row by itself, from one scan and one aggregate."""
+    sections = {"completeness": profile.completeness_counts(), "numeric_ranges": profile.numeric_ranges(),
+                "lifecycle": profile.lifecycle_counts()}
+    measured = {section: source.agg(*measures).columns for section, measures in sections.items()}
+    row = source.agg(*[measure for measures in sections.values() for measure in measures])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.lit(None).cast("string").alias("row_label"), F.lit(metric).alias("metric"),
+                 F.col(metric).cast("string").alias("value"))
+        for section, metrics in measured.items() for metric in metrics])))
+
+
 def source_profile_report(source: DataFrame) -> DataFrame:
     """The whole profiling script as one long table: volume, completeness, ranges, statuses,
     lifecycle order, identifier groups and watermark density (counts and ranges only)."""
-    parts = [
-        ("volume", profile.profile_volume(source)),
-        ("completeness", profile.profile_completeness(source)),
-        ("numeric_ranges", profile.profile_numeric_ranges(source)),
-        ("status_distribution", profile.profile_status_distribution(source)),
-        ("lifecycle", profile.profile_lifecycle(source)),
-        ("identifier_groups", profile.profile_identifier_groups(source)),
-        ("watermark_density", profile.profile_watermark_density(source)),
-    ]
-    out = None
-    for section, frame in parts:
-        long = _long_form(frame, section)
-        out = long if out is None else out.unionByName(long)
+    grouped = {
+        "volume": profile.profile_volume(source),
+        "status_distribution": profile.profile_status_distribution(source),
+        "identifier_groups": profile.profile_identifier_groups(source),
+        "watermark_density": profile.profile_watermark_density(source),
+    }
+    out = _row_checks(source)
+    for section, frame in grouped.items():
+        out = out.unionByName(_long_form(frame, section))
     return out
 
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from sourcehealth.operators import profile
-from sourcehealth.sources.tables import read_contract
+from sourcehealth.plans.report import source_profile_report
+from sourcehealth.sources.tables import read_contract, read_source
 from tests.helpers import filler_row, source_frame
 
 
@@ -51,3 +52,15 @@ def test_empty_source_counts_are_zero(spark, contract):
     assert groups["pkId"].largest_group_size == 0 and groups["order_sn"].duplicated_value_count == 0
     [rng] = profile.profile_numeric_ranges(empty).collect()
     assert rng.negative_escrow_amount_count == 0 and rng.min_quantity is None
+
+
+def test_the_report_holds_every_profile(spark, sf_small):
+    source = read_source(spark, sf_small, read_contract(spark, sf_small))
+    found = {(r.section, r.row_label, r.metric): r.value for r in source_profile_report(source).collect()}
+    single = {"volume": profile.profile_volume, "completeness": profile.profile_completeness, "numeric_ranges": profile.profile_numeric_ranges,
+              "lifecycle": profile.profile_lifecycle, "watermark_density": profile.profile_watermark_density}
+    for section, job in single.items():
+        frame = job(source)
+        for metric, value in frame.select(*[frame[c].cast("string") for c in frame.columns]).first().asDict().items():
+            assert found.pop((section, None, metric)) == value
+    assert {section for section, _, _ in found} == {"status_distribution", "identifier_groups"}
