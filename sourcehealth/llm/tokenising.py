@@ -36,7 +36,7 @@ def _token_bytes(ranks: bytes) -> dict[int, bytes]:
 
 
 def boundaries(text: str) -> list[int]:
-    """Where pre-tokens begin. The last one is left out, since text beyond the end could change where it stops."""
+    """Where pre-tokens begin. Close to the end of a cut text, the last may differ from those of the whole text."""
     return [match.start() for match in _split.finditer(text)]
 
 
