@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,13 +131,18 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _folded(batches: Iterator[pd.DataFrame], buckets: int, window: int, hot: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Runs by bucket. Of equal runs in one fold only the smallest document's travels on; the others are settled here."""
+    """Runs by bucket. Of equal runs in one fold only the smallest document's travels on; the others are settled here.
+
+    The settled spans of a fold, joined, go to one bucket. Each partition starts
+    at another one, and multiples of the golden ratio keep these far apart.
+    """
     folded: dict[bytes, tuple[int, int, list[int]]] = {}
     settled: list[tuple[int, int, int]] = []
-    size, turn = 0, 0
+    size, turn = 0, (TaskContext.get().partitionId() * _BASE % (1 << 64)) * buckets >> 64
 
     def sent() -> pd.DataFrame:
         by_bucket: dict[int, list[bytes]] = {turn % buckets: []}
+        spans = _joined_spans(np.array(settled, dtype=np.int64).reshape(-1, 3)).to_numpy()
         for run, (bucket, _, _) in folded.items():
             by_bucket.setdefault(bucket, []).append(run)
         rows = []
@@ -144,8 +150,8 @@ def _folded(batches: Iterator[pd.DataFrame], buckets: int, window: int, hot: np.
             places = [(folded[run][1], place) for run in runs for place in folded[run][2]]
             text = b"\n".join(run for run in runs for _ in folded[run][2])
             docs, firsts = np.array(places, dtype=np.int64).reshape(-1, 2).T
-            own = settled if bucket == turn % buckets else []
-            rows.append((bucket, zstandard.compress(text, 3), _pack(docs), _pack(firsts), _pack(np.array(own, dtype=np.int64))))
+            own = spans if bucket == turn % buckets else spans[:0]
+            rows.append((bucket, zstandard.compress(text, 3), _pack(docs), _pack(firsts), _pack(own)))
         return pd.DataFrame(rows, columns=["bucket", "runs", "docs", "firsts", "settled"])
 
     for batch in batches:

@@ -72,6 +72,16 @@ def test_windows_of_a_hot_bucket_spread():
     assert 0 < len(hot) < 10 and max(dealt.values()) < 3 * sum(dealt.values()) / 100
 
 
+def test_copies_settled_in_each_partition_spread_over_the_buckets(spark):
+    texts = [" ".join(made_up_words(k // 3, 40)) for k in range(240)]
+    rows = from_texts(spark, texts).select("doc_id", "text").repartitionByRange(8, "doc_id")
+    folded = rows.mapInPandas(lambda batches: substring_dedup._folded(batches, 1000, 13, substring_dedup.NONE_HOT),
+                              "bucket long, runs binary, docs binary, firsts binary, settled binary").collect()
+    settled = {r.bucket: len(substring_dedup._unpack(r.settled)) // 3 for r in folded if len(substring_dedup._unpack(r.settled))}
+    assert len(settled) == 8
+    assert 150 < sum(settled.values()) <= 160  # One span for each whole copy.
+
+
 def test_untouched_text_is_unchanged_and_columns_stay(spark):
     docs = documents(spark)
     done = remove_passages(docs, repeated_passages(docs))
