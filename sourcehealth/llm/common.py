@@ -28,6 +28,18 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     return docs.join(gone, docs[f"`{id_col}`"] == gone["_gone_id"], "left_anti")
 
 
+def numbered(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``name`` that tells all rows apart, also those that repeat an id or have none.
+
+    The numbers rise with the ids, and rows without an id come last.  They hold
+    only for what is written from this table, not for a second evaluation.
+    """
+    placed = docs.withColumns({"_text_hash": F.xxhash64(text_or_empty(text_col)), "_place": F.monotonically_increasing_id()})
+    order = [F.col(f"`{id_col}`").asc_nulls_last(), F.col("_text_hash").asc(), F.col("_place").asc()]
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_text_hash", "_place")
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
 def total_bytes(docs: DataFrame, text_col: str = "text") -> int:
     """UTF-8 bytes of all texts; a scan that only adds up lengths."""
     return docs.agg(F.sum(F.octet_length(text_or_empty(text_col)))).first()[0] or 0

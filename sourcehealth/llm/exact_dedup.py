@@ -45,5 +45,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts; columns unchanged, rows without an id kept."""
+    """``docs`` with one row of each group of equal texts; columns unchanged, rows without an id kept.
+
+    Rows go by their id, so ids must be unique; ``common.numbered`` gives such.
+    """
     return without_ids(docs, exact_duplicates(docs, id_col, text_col).where("not kept").select("doc_id"), id_col)

@@ -113,6 +113,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group of near-duplicates; columns unchanged, rows without an id kept."""
+    """``docs`` with the smallest id of each group of near-duplicates; columns unchanged, rows without an id kept.
+
+    Rows go by their id, so ids must be unique; ``common.numbered`` gives such.
+    """
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     return without_ids(docs, found.where("doc_id <> component_id").select("doc_id"), id_col)
