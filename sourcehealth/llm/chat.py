@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sourcehealth.llm.common import pinned
+
 SYSTEM = "system"
 #: A longer dialogue is rendered in consecutive parts of so many turn numbers.
 PART_TURNS = 256
+#: Turn numbers before a part that it shows again, untrained, so that its first replies have what they answer.
+CONTEXT_TURNS = 64
 
 
 def _rendered(message: Column) -> Column:
@@ -28,24 +32,51 @@ def perspectives(conversations: DataFrame, conv_col: str = "conv_id", turn_col:
     ``text`` the rendered dialogue and ``trained_spans`` the character ranges
     (``start, stop``) that count for the loss, end marks included.
 
-    Turns go by number, then role and text; turns without a number come last, in
-    a part of their own (null). Repeated rows count once. A null text is empty; a
-    null role is a user without a name and has no view. Rows without a
-    conversation id are left out, as is a part in which only the system speaks.
+    Turns go by number, then role and text. A later part opens with the last
+    turns of the part before, which are not trained on again. Turns without a
+    number have parts of their own (null), several where they are many. Whoever
+    speaks anywhere in a dialogue has a view of all its parts. Repeated rows count
+    once. A null text is empty; a null role is a user without a name and has no
+    view. Rows without a conversation id are left out, as is a dialogue in which
+    only the system speaks.
     """
+    number, role = F.col(f"`{turn_col}`"), F.col(f"`{role_col}`")
     turns = conversations.where(F.col(f"`{conv_col}`").isNotNull()).select(
-        F.col(f"`{conv_col}`").alias("conv_id"), F.floor(F.col(f"`{turn_col}`") / PART_TURNS).alias("part"),
-        F.struct(F.col(f"`{turn_col}`").alias("turn"), F.col(f"`{role_col}`").alias("role"),
-                 F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("content")).alias("said"))
-    dialogues = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
+        F.col(f"`{conv_col}`").alias("conv_id"), F.floor(number / PART_TURNS).alias("part"), number.alias("turn"), role.alias("role"),
+        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("content"))
+    speaks = F.col("role").isNotNull() & (F.col("role") != SYSTEM)
+    divided = pinned(
+        turns.groupBy("conv_id")
+        .agg(F.collect_set(F.when(speaks, F.col("role"))).alias("speakers"), F.min("part").alias("first"), F.max("part").alias("last"),
+             F.ceil(F.count_if(F.col("turn").isNull()) / PART_TURNS).alias("pieces"))
+        .where("first < last or pieces > 1 or pieces = 1 and first is not null").select("conv_id", "speakers", "pieces"))
+    whole = divided.isEmpty()
+    piece = F.lit(0)
+    if not whole:
+        # At most one row for every PART_TURNS turns, so it can be broadcast.
+        turns = turns.join(F.broadcast(divided.where("pieces > 1").select("conv_id", "pieces")), "conv_id", "left")
+        piece = F.when(F.col("turn").isNull(), F.pmod(F.xxhash64("role", "content"), F.coalesce("pieces", F.lit(1)))).otherwise(0)
+    here = F.struct(F.col("part"), F.lit(False).alias("context"))
+    after = F.struct((F.col("part") + 1).alias("part"), F.lit(True).alias("context"))
+    late = F.pmod("turn", F.lit(PART_TURNS)) >= PART_TURNS - CONTEXT_TURNS
+    shown = turns.select("conv_id", piece.alias("piece"), "turn", "role", "content",
+                         F.explode(F.when(late, F.array(here, after)).otherwise(F.array(here))).alias("at"))
+    dialogues = (
+        shown.groupBy("conv_id", F.col("at.part").alias("part"), "piece")
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "content", "at.context"))).alias("said"))
+        .where(F.exists("said", lambda turn: ~turn["context"]))
+    )
     speakers = F.array_distinct(F.filter(F.col("said")["role"], lambda role: role.isNotNull() & (role != SYSTEM)))
+    if not whole:
+        dialogues = dialogues.join(divided.select("conv_id", "speakers"), "conv_id", "left")
+        speakers = F.coalesce("speakers", speakers)
     views = dialogues.select("conv_id", "part", "said", F.explode(speakers).alias("speaker"))
 
     def seen(turn: Column) -> Column:
         own = turn["role"].eqNullSafe(F.col("speaker"))
         system = turn["role"].eqNullSafe(F.lit(SYSTEM))
         return F.struct(F.when(own, "assistant").when(system, SYSTEM).otherwise("user").alias("role"),
-                        F.when(~own & ~system, turn["role"]).alias("name"), turn["content"].alias("content"), own.alias("trained"))
+                        F.when(~own & ~system, turn["role"]).alias("name"), turn["content"].alias("content"), (own & ~turn["context"]).alias("trained"))
 
     def placed(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["head"])
