@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,23 +15,28 @@ from sourcehealth.llm.common import text_or_empty
 SHARE_CHARS = 4 << 20
 
 
-def pack_pieces(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[int]:
+def pack_pieces(sizes: list[int], sources: list, clusters: list, capacity: int, near: list | None = None) -> list[int]:
     """A bin number for each piece, by best fit in decreasing size.
 
     Bins stand in the order of their room. For each piece, the search starts at
     the tightest bin that holds it and goes on to the next until neither the
     piece's source nor its duplicate cluster is in the bin's bitmaps; where no
-    bin is left, a new one opens.
+    bin is left, a new one opens. ``near`` names a second cluster for each piece,
+    or None.
     """
     source_bit = {source: 1 << i for i, source in enumerate(dict.fromkeys(sources))}
-    repeated = pd.Series(clusters).duplicated(keep=False)
-    cluster_bit = {cluster: 1 << i for i, cluster in enumerate(dict.fromkeys(c for c, r in zip(clusters, repeated, strict=True) if r))}
+    labels = [*enumerate(clusters), *((i, (name,)) for i, name in enumerate(near or []) if name is not None)]
+    times = Counter(label for _, label in labels)
+    cluster_bit = {label: 1 << i for i, label in enumerate(label for label, n in times.items() if n > 1)}
+    own_clusters = [0] * len(sizes)
+    for i, label in labels:
+        own_clusters[i] |= cluster_bit.get(label, 0)
     rooms: list[tuple[int, int]] = []
     source_bits: list[int] = []
     cluster_bits: list[int] = []
     chosen = [0] * len(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        source, cluster = source_bit[sources[i]], cluster_bit.get(clusters[i], 0)
+        source, cluster = source_bit[sources[i]], own_clusters[i]
         at = bisect_left(rooms, (sizes[i], -1))
         while at < len(rooms) and (source_bits[rooms[at][1]] & source or cluster_bits[rooms[at][1]] & cluster):
             at += 1
@@ -49,7 +55,7 @@ def pack_pieces(sizes: list[int], sources: list, clusters: list, capacity: int)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source") -> DataFrame:
+                   source_col: str = "source", clusters: DataFrame | None = None) -> DataFrame:
     """One row per bin: ``bin_id``, ``n_chars``, ``doc_ids``, ``pieces`` and ``texts``, all in the same order.
 
     A bin holds up to ``capacity`` characters, at most one piece of each source
@@ -58,6 +64,9 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id"
     dealt by a hash into shares of bounded size, each packed by one task, so
     that neither a large source nor a long text gathers in one.
 
+    ``clusters`` names in its first two columns an id and the group of copies
+    that it belongs to; a bin then holds at most one piece of each group.
+
     Null and empty texts have nothing to pack and are left out. Null sources and
     null ids count as a value of their own; repeated rows are packed as often as
     they occur, never into one bin.
@@ -65,10 +74,16 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id"
     text = text_or_empty(text_col)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{source_col}`").cast("string").alias("source"),
                        text.alias("text"), F.char_length(text).alias("size")).where("size > 0")
-    pieces = rows.select("doc_id", "source", F.posexplode(F.transform(
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    if clusters is None:
+        rows = rows.withColumn("near", F.lit(None).cast("string"))
+    else:
+        # A repeated id must not multiply its rows.
+        groups = clusters.toDF("doc_id", "near", *clusters.columns[2:]).groupBy("doc_id").agg(F.min("near").cast("string").alias("near"))
+        rows = rows.join(groups, "doc_id", "left")
+    pieces = rows.select("doc_id", "source", "near", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.expr(f"int((size - 1) div {capacity})")),
         lambda k: F.substring("text", k * capacity + 1, F.lit(capacity)))).alias("piece", "text"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
     shares = 1 + total // SHARE_CHARS
     dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "source", F.octet_length("text")), F.lit(shares)))
 
@@ -76,7 +91,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id"
         rows = rows.sort_values(["doc_id", "piece", "text"], kind="stable")
         sizes = rows["text"].str.len()
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
-        bins = pack_pieces(sizes.tolist(), sources.tolist(), rows["text"].tolist(), capacity)
+        bins = pack_pieces(sizes.tolist(), sources.tolist(), rows["text"].tolist(), capacity,
+                           rows["near"].astype(object).where(rows["near"].notna(), None).tolist())
         ids = rows["doc_id"].astype("Int64").astype(object).where(rows["doc_id"].notna(), None)
         out = pd.DataFrame({"bin_id": bins, "n_chars": sizes.to_numpy(), "doc_ids": ids.to_numpy(), "pieces": rows["piece"].to_numpy(),
                             "texts": rows["text"].to_numpy()}).groupby("bin_id", as_index=False).agg(

@@ -34,6 +34,15 @@ def test_takes_the_tightest_bin_without_a_conflict():
     assert pack_pieces([], [], [], 10) == []
 
 
+def test_near_copies_stay_apart(spark):
+    text = " ".join(made_up_words(1, 50))
+    docs = from_texts(spark, [text, "x" + text, text + " y"])
+    groups = spark.createDataFrame([(0, 0), (1, 0), (1, 0)], "doc_id long, component_id long")
+    bins = [set(r.doc_ids) for r in pack_documents(docs, clusters=groups).collect()]
+    assert sorted(i for ids in bins for i in ids) == [0, 1, 2]
+    assert not any({0, 1} <= ids for ids in bins) and any(2 in ids and len(ids) == 2 for ids in bins)
+
+
 def test_fills_bins_well(spark):
     docs = from_texts(spark, [" ".join(made_up_words(k, 20 + 37 * k % 200)) for k in range(400)])
     bins = pack_documents(docs, capacity=2000).collect()
