@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcehealth.llm import chat, exact_dedup, neighbours, packing, sharding, simhash, substring_dedup, tokenising, toxicity, url_filter
+from sourcehealth.llm import chat, exact_dedup, lexical_search, neighbours, packing, sharding, simhash, substring_dedup, tokenising, toxicity, url_filter
 
 TOXIC_FROM = 0.7
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -95,3 +95,8 @@ def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     encoded = vocabulary.encode(_table(spark, data_dir, "documents"))
     return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents of the corpus that match each benchmark item best, to see what of it the corpus gives away."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=10)
