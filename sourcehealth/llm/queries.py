@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcehealth.llm import chat, exact_dedup, lexical_search, neighbours, packing, sharding, simhash, substring_dedup, tokenising, toxicity, url_filter
+from sourcehealth.llm import (
+    chat,
+    exact_dedup,
+    lexical_search,
+    neighbours,
+    packing,
+    sharding,
+    simhash,
+    substring_dedup,
+    tokenising,
+    toxicity,
+    url_filter,
+    warc,
+)
+from sourcehealth.session import scratch_path
 
 TOXIC_FROM = 0.7
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -100,3 +114,15 @@ def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents of the corpus that match each benchmark item best, to see what of it the corpus gives away."""
     return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its size, its digest and whether it repeats another page."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+
+    def page(column: str) -> F.Column:
+        return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return warc.read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
