@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Payload bytes that one archive holds on average.
-ARCHIVE_BYTES = 64 << 20
+ARCHIVE_BYTES = 32 << 20
 #: The dictionary's size, and the records that it is built from: at most so many, and so many bytes of each.
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_RECORDS = 1000
@@ -108,8 +108,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
                 yield pd.DataFrame({"frame": lead + [compressor.compress(own) for own in _records(batch, stamp)]})
                 lead = []
 
-    spread = rows.repartition(1 + int(size or 0) // archive_bytes, "id", F.octet_length("payload"))
-    joined = spread.join(revisits, (F.col("id") == F.col("own_id")) & (F.sha2("payload", 256) == F.col("own_content")), "left")
+    # Both sides are dealt out alike, so that the join moves no payload again.
+    archives = 1 + int(size or 0) // archive_bytes
+    joined = rows.withColumn("content", F.sha2("payload", 256)).repartition(archives, "id", "content").join(
+        revisits.repartition(archives, "own_id", "own_content"),
+        (F.col("id") == F.col("own_id")) & (F.col("content") == F.col("own_content")), "left")
     archived = joined.select(named.alias("name"), "url", "payload", "refers_to").mapInPandas(frames, "frame binary")
     archived.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(folder)
 
