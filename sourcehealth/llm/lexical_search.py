@@ -16,8 +16,9 @@ from sourcehealth.llm.common import pinned, text_or_empty
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Text split at a time, which bounds the memory that a very long document takes.
 PIECE_BYTES = 1 << 20
-#: Postings that are indexed together, and documents in a block on average.
-SEGMENT_POSTINGS = 2_000_000
+#: Postings that are indexed together, such indexes that a task makes one after another, and documents in a block on average.
+SEGMENT_POSTINGS = 500_000
+TASK_SEGMENTS = 4
 BLOCK_DOCS = 64
 #: Cells of the table in which summaries are made.
 SUMMARY_CELLS = 4_000_000
@@ -117,7 +118,7 @@ class _Index:
             rows = np.repeat((label[a:b] - first) * self.width, self.stops[docs[a:b]] - self.firsts[docs[a:b]])
             np.maximum.at(cells.ravel(), rows + self.postings[picks], self.impacts[picks])
             blocks, terms = np.nonzero(cells)
-            held.append(terms)
+            held.append(terms.astype(np.int32))
             most.append(cells[blocks, terms])
             sizes.append(np.bincount(blocks, minlength=len(cells)))
         stops = np.cumsum(np.concatenate(sizes))
@@ -262,8 +263,8 @@ def _answers(rows: DataFrame, answered: list[tuple[int, set[bytes]]], vocabulary
     for term, held in segments.select("postings").mapInPandas(holders, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
         weights[term] = math.floor(1000 * math.log((2 * docs + 2) / (2 * held + 1)))
     items = [np.array(sorted(vocabulary[term] for term in own), dtype=np.int64) for _, own in answered]
-    # Few large indexes take far less work than many small ones.
-    tasks = max(spark.sparkContext.defaultParallelism, int(size or 0) // SEGMENT_POSTINGS)
+    # A few full indexes take far less work than many small ones.
+    tasks = max(spark.sparkContext.defaultParallelism, int(size or 0) // (TASK_SEGMENTS * SEGMENT_POSTINGS))
     found = segments.coalesce(tasks).mapInPandas(lambda batches: _found(batches, items, weights, docs, terms, top), FOUND)
     names = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(answered)], "item int, item_id long")
     return found.where("score > 0").join(F.broadcast(names), "item").select("item_id", "doc_id", "score")
