@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcehealth.operators import alerts, audits, extraction, fingerprint, ledger, marts, profile, rules, schema, store
+from sourcehealth.operators import alerts, audits, extraction, fingerprint, ledger, marts, profile, rules, schema, store, timeline
 from sourcehealth.sources.tables import read_contract, read_source, read_table
 
 
@@ -144,6 +144,11 @@ def failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.failure_classes(read_table(spark, data_dir, "batch_runs"))
 
 
+def concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When several runs of one streaming source were active at once, although only one may be."""
+    return timeline.concurrent_runs(ledger.run_states(read_table(spark, data_dir, "run_events")))
+
+
 def run_ledger(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Record every run's start and finish in a new event ledger, and read the runs' states back from it."""
     recorded = _job_store(spark, store_root, "ledger")
@@ -302,6 +307,10 @@ def profile_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return profile.profile_status_distribution(_plain_source(spark, data_dir))
 
 
+def status_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.status_drilldown(_plain_source(spark, data_dir))
+
+
 def profile_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_lifecycle(_plain_source(spark, data_dir))
 
@@ -333,6 +342,16 @@ def daily_profile_history(spark: SparkSession, data_dir: str, history_path: str
     return spark.read.parquet(path).where(F.col("profile_run_id") == run).select(*daily.columns)
 
 
+def rolling_profile(spark: SparkSession, data_dir: str, profile_path: str | None = None) -> DataFrame:
+    """Profile the source over trailing weeks and months, from one stored profile per sync day."""
+    from sourcehealth.plans import day_profiles
+    from sourcehealth.session import scratch_path
+
+    path = profile_path or scratch_path(spark, "day-profiles")
+    day_profiles.store_day_profiles(_plain_source(spark, data_dir), path)
+    return day_profiles.rolling_profile(spark.read.parquet(path))
+
+
 def status_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.status_drift_alerts(_plain_source(spark, data_dir))
 
@@ -350,6 +369,10 @@ def numeric_range_drift(spark: SparkSession, data_dir: str, factor: float = 1) -
     return alerts.numeric_range_drift(_plain_source(spark, data_dir), factor)
 
 
+def amount_shape_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    return alerts.amount_shape_drift(_plain_source(spark, data_dir), threshold)
+
+
 def sku_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.sku_activity_mart(_plain_source(spark, data_dir))
 
@@ -373,6 +396,11 @@ def run_admission(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "batch_runs"))
 
 
+def schema_at_run_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.schema_at_run_start(read_table(spark, data_dir, "batch_runs"), read_table(spark, data_dir, "column_catalog"),
+                                        read_contract(spark, data_dir))
+
+
 def drifted_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, runs = _raw_runs(spark, data_dir)
     return schema.drifted_run_impact(read_table(spark, data_dir, "schema_snapshots"), read_contract(spark, data_dir), runs, raw)
@@ -423,7 +451,7 @@ def _ingest_defaults(spark: SparkSession, data_dir: str):
 def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: str | None = None,
                              started_at: dt.datetime | None = None, initial_start: dt.datetime | None = None,
                              store_root: str | None = None) -> DataFrame:
-    """Run one incremental batch of the source against the ledger in ``batch_runs``.
+    """Run one incremental batch of the source against the ledger in ``batch_runs`` and the content that its runs have staged.
 
     Defaults: the source with the most runs, a first-run start at the earliest
     valid event time, and a start time equal to the source's high watermark.
@@ -434,9 +462,10 @@ def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: st
     from sourcehealth.session import scratch_path
 
     src, contract, runs, busiest, lo, hi = _ingest_defaults(spark, data_dir)
-    store = MonitoringStore(spark, store_root or scratch_path(spark, "ingest"))
-    outcome = run_batch(spark, src, contract, store, source_name or busiest,
-                        started_at or hi, initial_start or lo, seed_runs=runs, extraction_end=hi)
+    target = MonitoringStore(spark, store_root or scratch_path(spark, "ingest"))
+    staged = store.committed_observations(*_raw_runs(spark, data_dir)).select("source_record.pkId", "source_row_hash")
+    outcome = run_batch(spark, src, contract, target, source_name or busiest,
+                        started_at or hi, initial_start or lo, seed_runs=runs, extraction_end=hi, staged=staged)
     return outcome.to_frame(spark)
 
 
@@ -486,6 +515,29 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.states()
 
 
+def _followed_runs(spark: SparkSession, data_dir: str, purpose: str, limit_minutes: int):
+    """The run log after a stream has read all run events."""
+    from sourcehealth.plans.run_log import RunLog
+    from sourcehealth.session import scratch_path
+    from sourcehealth.sources.tables import table_path
+    from sourcehealth.streaming.run_monitor import follow_runs
+
+    root = scratch_path(spark, purpose)
+    log = RunLog(spark, f"{root}/log", limit_minutes)
+    follow_runs(spark, table_path(data_dir, "run_events"), log, f"{root}/checkpoint").awaitTermination()
+    return log
+
+
+def stream_health_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily health mart of the streaming ingests current from a stream of their run events."""
+    return _followed_runs(spark, data_dir, "stream-health", 90).health()
+
+
+def stuck_run_alerts(spark: SparkSession, data_dir: str, limit_minutes: int = 90) -> DataFrame:
+    """Watch the run events as a stream; the alerts that stand after all of them."""
+    return _followed_runs(spark, data_dir, "stuck-runs", limit_minutes).alerts()
+
+
 def historical_backfill(spark: SparkSession, data_dir: str, source_name: str | None = None,
                         store_root: str | None = None) -> DataFrame:
     """Load the whole source in one batch per sync day; count what no succeeded run had staged before."""
@@ -501,6 +553,14 @@ def historical_backfill(spark: SparkSession, data_dir: str, source_name: str | N
     return run_backfill(src, contract, target, source_name or busiest_source(runs) or "source", "whole-history", staged)
 
 
+def staging_repair(spark: SparkSession, data_dir: str, source_name: str = "staging-repair", store_root: str | None = None) -> DataFrame:
+    """Load every source row that staging lacks although its sync time has passed; return the differences as they stood before."""
+    from sourcehealth.plans.repair import repair_staging
+
+    src, contract = _source(spark, data_dir)
+    return repair_staging(src, read_table(spark, data_dir, "staged_orders"), contract, _job_store(spark, store_root, "repair"), source_name)
+
+
 def streaming_ingest(spark: SparkSession, data_dir: str, source_name: str = "stream",
                      store_root: str | None = None) -> DataFrame:
     """Stream the source table's files through the ingest, then return the staged fingerprints."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sourcehealth.contract import Contract
 from sourcehealth.functions.timetext import utc_date_of_text
-from sourcehealth.operators._util import count_if
+from sourcehealth.operators._util import count_if, running
 
 NULL_LABEL = "<NULL>"
 COLUMNS_AT_A_TIME = 28
@@ -137,3 +137,37 @@ def sku_activity_mart(source: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).cast("bigint").alias("quantity_total"),
         )
     )
+
+
+def amount_shape_drift(source: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Per measure and sync day: how far its values have moved between the tenths of the month before (stability index).
+
+    The nine bounds are exact: the values of a month are counted once each, and
+    the counts summed in order of value, in ranges that separate tasks work on.
+    Share of a bin, of the day or the month, is at least 0.0001.
+    """
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("decimal(18,2)").alias("value")) for name in MEASURES])
+    daily = source.select(utc_date_of_text("synced_at").alias("sync_date"), F.inline(cells)).where(
+        "sync_date is not null and value is not null").groupBy("column_name", "sync_date", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A month is named by its first day, and serves the days of the next one.
+    serves = F.add_months(F.trunc("sync_date", "month"), 1)
+    monthly = daily.groupBy("column_name", serves.alias("month"), "value").agg(F.sum("n").alias("n"))
+    month = ["column_name", "month"]
+    totals = monthly.groupBy(*month).agg(F.sum("n").alias("total"))
+    summed = running(monthly, "below", F.col("n"), month, F.floor(F.col("value") / 10_000), [F.col("value")])
+    reached = F.expr("transform(sequence(1, 9), k -> if(below * 10 >= k * total, value, null))")
+    bounds = summed.join(totals, month).select("column_name", "month", F.posexplode(reached).alias("k", "bound")).groupBy(
+        *month).agg(*[F.min(F.when(F.col("k") == k, F.col("bound"))).alias(f"b{k}") for k in range(9)])
+
+    def shares(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+        # Bounds that fall together leave bins without values on both sides, which add nothing.
+        bin_ = sum((F.col("value") > F.col(f"b{k}")).cast("int") for k in range(9))
+        held = [F.greatest(F.sum(F.when(F.col("bin") == k, F.col("n")).otherwise(0)) / F.sum("n"), F.lit(0.0001)) for k in range(10)]
+        return counts.join(bounds, month).withColumn("bin", bin_).groupBy(*keys).agg(
+            F.sum("n").alias(f"{name}_count"), F.array(*held).alias(name))
+
+    days = shares(daily.withColumn("month", F.trunc("sync_date", "month")), [*month, "sync_date"], "own")
+    compared = days.join(shares(monthly, month, "reference"), month)
+    index = F.aggregate(F.zip_with("own", "reference", lambda p, q: (p - q) * F.ln(p / q)), F.lit(0.0), lambda total, term: total + term)
+    return compared.select("column_name", "sync_date", F.col("own_count").alias("value_count"), index.alias("stability_index"),
+                           (index > threshold).alias("shifted"))

@@ -62,7 +62,7 @@ def decimal_canonical_forms(source: DataFrame, contract: Contract) -> DataFrame:
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(c.name).alias("column_name"), F.col(f"`{c.name}`").cast("decimal(18,3)").alias("value"))
+                    F.struct(F.lit(c.name).alias("column_name"), F.col(f"`{c.name}`").cast("decimal(20,3)").alias("value"))
                     for c in columns
                 ]
             )

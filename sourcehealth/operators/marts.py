@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sourcehealth.functions.timetext import minutes_between, utc_date
 from sourcehealth.operators._util import count_if
+from sourcehealth.operators.ledger import FAILED, SUCCEEDED
 
 MART_COLUMNS = (
     "metric_date", "source_name", "run_count", "succeeded_run_count", "failed_run_count",
@@ -111,3 +112,14 @@ def freshness_mart(runs: DataFrame, threshold_minutes: float = 1440) -> DataFram
         F.max_by("lag", F.struct("extraction_started_at", "batch_id")).alias("latest_lag_minutes"),
         count_if(F.col("lag") > threshold).alias("stale_run_count"),
     )
+
+
+def stream_health(states: DataFrame) -> DataFrame:
+    """Daily health of continuous ingests: per UTC day on which runs opened and source, outcomes, record sums and greatest watermark."""
+    sums = {"extracted_record_count": "extracted_count", "loaded_record_count": "loaded_count", "rejected_record_count": "rejected_count"}
+    return states.groupBy(F.col("period").alias("metric_date"), "source_name").agg(
+        F.count(F.lit(1)).alias("run_count"),
+        count_if(F.col("status") == SUCCEEDED).alias("succeeded_run_count"),
+        count_if(F.col("status") == FAILED).alias("failed_run_count"),
+        *[F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in sums.items()],
+        F.max("committed_watermark").alias("latest_committed_watermark"))

@@ -76,14 +76,9 @@ def profile_numeric_ranges(source: DataFrame) -> DataFrame:
 
 
 def profile_status_distribution(source: DataFrame) -> DataFrame:
-    """Rows per exact status (null shown as <NULL>), most frequent first, then by status."""
-    label = F.coalesce(F.col("order_status"), F.lit(NULL_LABEL)).alias("order_status")
-    return (
-        source.select(label)
-        .groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy(F.col("row_count").desc(), F.col("order_status").asc())
-    )
+    """Rows per exact status, most frequent first, then by status; null is shown as <NULL>, apart from a stored text <NULL>."""
+    counted = source.groupBy("order_status").agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.withColumn("order_status", F.coalesce("order_status", F.lit(NULL_LABEL))).orderBy(F.desc("row_count"), "order_status")
 
 
 def lifecycle_counts() -> list[Column]:
@@ -162,3 +157,17 @@ def daily_profile_history(source: DataFrame) -> DataFrame:
             F.count_distinct("order_status").alias("distinct_status_count"),
         )
     )
+
+
+def status_drilldown(source: DataFrame) -> DataFrame:
+    """Rows and distinct shops by sync day, country and status, at all eight levels from single combinations to the grand total.
+
+    Rows are counted per shop first, so the levels are built from the counts.  A
+    null that was found in the source is told from a total by the ``by_`` columns.
+    """
+    levels = {"sync_date": "by_date", "country": "by_country", "order_status": "by_status"}
+    counted = source.select(utc_date_of_text("synced_at").alias("sync_date"), "country", "order_status", "shop_id").groupBy(
+        *levels, "shop_id").agg(F.count(F.lit(1)).alias("n"))
+    return counted.cube(*levels).agg(
+        *[(F.grouping(column) == 0).alias(name) for column, name in levels.items()],
+        F.sum("n").alias("row_count"), F.count_distinct("shop_id").alias("distinct_shop_count"))

@@ -278,6 +278,7 @@ def run_batch(
     clock=None,
     catalog: DataFrame | None = None,
     extraction_end: dt.datetime | None = None,
+    staged: DataFrame | None = None,
 ) -> BatchOutcome:
     """Run one batch end to end and return its outcome (see the module docstring for the steps).
 
@@ -286,7 +287,9 @@ def run_batch(
     would, for recovery drills; the run then stays 'running' and invisible.
     ``extraction_end`` skips the high-watermark scan when the caller already
     knows it.  ``catalog`` (observed column metadata) adds the attribute-level drift check
-    of the source table's latest capture.  A gate failure is recorded and
+    of the source table's latest capture.  ``staged`` (``pkId, source_row_hash``) is
+    content that earlier runs staged outside this store; the collision rule counts
+    it too.  A gate failure is recorded and
     returned with status 'failed'.
     """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
@@ -348,6 +351,8 @@ def run_batch(
         # Only (key, fingerprint) pairs of keys this batch touches are needed: the semi-join on the
         # touched keys prunes the compacted snapshot and the deltas after it before anything is shuffled.
         history = _sightings(store, seed_runs).select("last.pkId", "source_row_hash")
+        if staged is not None:
+            history = history.unionByName(staged)
         collision_rows = rules.collisions_against_staging(batch_raw, history).collect()
         collisions = int(collision_rows[0]["collisions"]) if collision_rows else 0
         lag = rules.lag_minutes(started_at, end)

@@ -10,6 +10,7 @@ Layout under one root folder (on shared storage)::
     staging_deltas/    per batch, one row per fingerprint it saw, partitioned by batch_id
     staging_snapshots/ compacted staging, one folder per snapshot (written before its manifest)
     staging_manifests/ the batch ids each snapshot folds
+    repaired_orders/   records that repairs added to a staging table, partitioned by batch_id
 
 Parquet has no transactions, so visibility is decided at read time: a batch's
 rows count only when the ledger says it succeeded, and the success event is
@@ -36,6 +37,7 @@ from sourcehealth.sources.tables import (
     REJECTED_ROWS_SCHEMA,
     RULE_RESULTS_SCHEMA,
     SCHEMA_SNAPSHOTS_SCHEMA,
+    STAGED_ORDERS_SCHEMA,
 )
 
 EVENT_SCHEMA = StructType(
@@ -74,6 +76,7 @@ TABLES = {
     "results": RULE_RESULTS_SCHEMA,
     "snapshots": SCHEMA_SNAPSHOTS_SCHEMA,
     "staging_deltas": STAGING_DELTA_SCHEMA,
+    "repaired_orders": StructType([*STAGED_ORDERS_SCHEMA.fields, StructField("batch_id", StringType())]),
 }
 
 

@@ -170,6 +170,33 @@ RUN_EVENTS_SCHEMA = StructType(
     ]
 )
 
+#: What a staging table keeps of each order line; together these columns are one record.
+STAGED_RECORD_FIELDS = [
+    _f("pkId", StringType()),
+    _f("order_sn", StringType()),
+    _f("order_status", StringType()),
+    _f("shop_id", StringType()),
+    _f("item_id", StringType()),
+    _f("model_id", StringType()),
+    _f("quantity", IntegerType()),
+    _f("buyer_total_amount", DecimalType(18, 2)),
+    _f("escrow_amount", DecimalType(18, 2)),
+    _f("update_time", StringType()),
+    _f("synced_at", StringType()),
+]
+
+STAGED_ORDERS_SCHEMA = StructType([_f("staged_id", LongType()), *STAGED_RECORD_FIELDS])
+
+LOG_LINES_SCHEMA = StructType(
+    [
+        _f("line_id", LongType()),
+        _f("logged_at", TimestampType()),
+        _f("batch_id", StringType()),
+        _f("level", StringType()),
+        _f("message", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "contract_columns": CONTRACT_COLUMNS_SCHEMA,
     "column_catalog": COLUMN_CATALOG_SCHEMA,
@@ -179,6 +206,8 @@ TABLE_SCHEMAS = {
     "rule_results": RULE_RESULTS_SCHEMA,
     "schema_snapshots": SCHEMA_SNAPSHOTS_SCHEMA,
     "run_events": RUN_EVENTS_SCHEMA,
+    "staged_orders": STAGED_ORDERS_SCHEMA,
+    "log_lines": LOG_LINES_SCHEMA,
 }
 
 SOURCE_TABLE = "marketplace_orders"

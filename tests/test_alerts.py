@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
@@ -74,3 +75,20 @@ def test_a_measure_that_leaves_its_range_by_more_than_the_margin(spark, contract
     found = alerts.numeric_range_drift(source_frame(spark, contract, rows)).collect()
     # Day 8 reaches both margins exactly; day 9 passes the lower one (0 - 30) by a cent and meets the upper one (30 + 30).
     assert [(r.sync_date.day, r.column_name, r.above_range, r.below_range) for r in found] == [(9, "original_price", False, True)]
+
+
+def test_a_shift_between_equal_extremes_is_found(spark, contract):
+    def day(date, prices):
+        return [filler_row(contract, synced_at=f"{date}T09:00:00.0000000", original_price=price, quantity=None) for price in prices]
+
+    even = [Decimal(n) for n in range(1, 101)]
+    rows = day("2026-03-05", even) + day("2026-04-01", even) + day("2026-04-30", [Decimal(1), *[Decimal(100)] * 99]) + day("2026-06-01", even)
+    found = {(r.column_name, str(r.sync_date)): r for r in alerts.amount_shape_drift(source_frame(spark, contract, rows)).collect()}
+    # March has no month before it, and neither has June; an amount that never changes has a single bound.
+    assert {name for name, _ in found} == {"original_price", "buyer_total_amount", "commission_fee", "escrow_amount"}
+    assert {date for _, date in found} == {"2026-04-01", "2026-04-30"}
+    same, moved = (found["original_price", date] for date in ("2026-04-01", "2026-04-30"))
+    assert (same.value_count, same.stability_index, same.shifted) == (100, 0, False)
+    shares = [0.01, *[0.0001] * 8, 0.99]
+    assert moved.shifted and abs(moved.stability_index - sum((p - 0.1) * math.log(p / 0.1) for p in shares)) < 1e-9
+    assert found["commission_fee", "2026-04-30"].stability_index == 0

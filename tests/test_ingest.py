@@ -256,3 +256,11 @@ def test_a_drifted_file_is_refused(spark, sf_small, contract, tmp_path):
         drifted.limit(5).write.parquet(f"{tmp_path}/{name}/marketplace_orders.parquet")
         with pytest.raises(SchemaDriftError):
             read_source(spark, f"{tmp_path}/{name}", contract)
+
+
+def test_collision_warning_sees_content_staged_elsewhere(spark, contract, tmp_path):
+    rows = [filler_row(contract, pkId=key, synced_at="2026-03-14T20:25:00.5081726") for key in ("PK-1", "PK-2")]
+    staged = spark.createDataFrame([("PK-1", "0" * 64), ("PK-3", "1" * 64), ("PK-3", "2" * 64)], "pkId string, source_row_hash string")
+    for name, history, warnings in (("alone", None, 0), ("staged", staged, 1)):
+        out = run_batch(spark, source_frame(spark, contract, rows), contract, _store(tmp_path, name), "orders", HI, LO, window=(LO, HI), staged=history)
+        assert out.quality_warning_count == warnings

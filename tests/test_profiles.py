@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -64,3 +65,24 @@ def test_the_report_holds_every_profile(spark, sf_small):
         for metric, value in frame.select(*[frame[c].cast("string") for c in frame.columns]).first().asDict().items():
             assert found.pop((section, None, metric)) == value
     assert {section for section, _, _ in found} == {"status_distribution", "identifier_groups"}
+
+
+def test_a_stored_null_label_stays_apart_from_null(spark, contract):
+    statuses = ["<NULL>", "<NULL>", None, None, None, "OK", " OK"]
+    found = profile.profile_status_distribution(source_frame(spark, contract, [filler_row(contract, order_status=s) for s in statuses])).collect()
+    assert [tuple(row) for row in found] == [("<NULL>", 3), ("<NULL>", 2), (" OK", 1), ("OK", 1)]
+
+
+def test_each_level_of_the_drilldown_equals_its_own_grouping(spark, contract):
+    day = "2026-09-0{}T00:00:00.0000000"
+    cells = [(1, "VN", "OK", "s1"), (1, "VN", "OK", "s1"), (1, "VN", None, "s2"), (2, "vn", "OK", "s1"), (2, None, "OK", "s3"), (None, "VN", "OK", "s1")]
+    rows = [filler_row(contract, synced_at=d and day.format(d), country=c, order_status=s, shop_id=shop) for d, c, s, shop in cells]
+    found = profile.status_drilldown(source_frame(spark, contract, rows)).collect()
+    expected = {}
+    for d, c, s, shop in cells:
+        for by in product((True, False), repeat=3):
+            key = (*(value if shown else None for value, shown in zip((d and f"2026-09-0{d}", c, s), by, strict=True)), *by)
+            expected.setdefault(key, []).append(shop)
+    assert {(r.sync_date and str(r.sync_date), *r[1:6]): (r.row_count, r.distinct_shop_count) for r in found} == {
+        key: (len(shops), len(set(shops))) for key, shops in expected.items()}
+    assert len(found) == len(expected)

@@ -12,7 +12,7 @@ from sourcehealth.reference_sql import reference_sql
 from tests.conftest import data_root, rows_as_multiset
 
 TABLES = ["marketplace_orders", "contract_columns", "column_catalog", "batch_runs", "raw_observations",
-          "rejected_rows", "rule_results", "schema_snapshots", "run_events"]
+          "rejected_rows", "rule_results", "schema_snapshots", "run_events", "staged_orders", "log_lines"]
 ORDERED = {"profile_status_distribution"}
 
 

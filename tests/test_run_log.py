@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from sourcehealth.operators.ledger import run_states
+from sourcehealth.operators.marts import stream_health
 from sourcehealth.plans.run_log import RunLog
 from sourcehealth.sources.tables import RUN_EVENTS_SCHEMA
+from sourcehealth.streaming.run_monitor import follow_runs
 from tests.conftest import rows_as_multiset
 
 
@@ -67,3 +70,68 @@ def test_an_interrupted_compaction_changes_nothing(spark, tmp_path, monkeypatch)
     assert rows_as_multiset(log.states().collect()) == expected
     log.compact()
     assert rows_as_multiset(log.states().collect()) == expected
+
+
+def made_up_events(seed):
+    """Made-up runs over two days with late, missing, repeated and contradicting events."""
+    rng = random.Random(seed)
+    rows, number = [], 0
+    for run in range(40):
+        start = rng.random() * 40
+        own = [("started", start, {})] * rng.choice((1, 1, 1, 2, 0))
+        if rng.random() < 0.8:
+            own.append(("succeeded", start + rng.choice((0.1, 1, 1.5, 2, 9)), dict(counts=(5, 3, 0, rng.choice((2, 2, 1))), watermark=True)))
+        if rng.random() < 0.3:
+            own.append(("failed", start + rng.random() * 4 - 1, dict(error=rng.choice(("Timeout", " ")))))
+        for kind, hour, options in own:
+            number += 1
+            rows.append(event(number, f"run {run}", kind, hour, **options))
+    rng.shuffle(rows)
+    return rows
+
+
+def standing(notices):
+    """The alerts that stand if the notices are followed one after another; each must change something."""
+    alerts = set()
+    for row in sorted(notices, key=lambda r: (r.compaction, r.change == "raised")):
+        alert = (row.batch_id, row.started_at)
+        assert (alert in alerts) == (row.change == "withdrawn")
+        alerts ^= {alert}
+    return alerts
+
+
+@pytest.mark.parametrize("triggers", [1, 3])
+def test_mart_and_alerts_follow_the_stream(spark, tmp_path, triggers):
+    rows = made_up_events(triggers)
+    for n in range(triggers):
+        spark.createDataFrame(rows[n::triggers], RUN_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "events"))
+    log = RunLog(spark, str(tmp_path / "log"))
+    follow_runs(spark, str(tmp_path / "events"), log, str(tmp_path / "checkpoint"), max_files_per_trigger=1).awaitTermination()
+    states = run_states(spark.createDataFrame(rows, RUN_EVENTS_SCHEMA))
+    assert rows_as_multiset(log.health().collect()) == rows_as_multiset(stream_health(states).collect())
+    latest, limit = max(row[4] for row in rows), dt.timedelta(minutes=90)
+    late = {(s.batch_id, s.started_at) for s in states.collect()
+            if s.started_at.astimezone(dt.timezone.utc) + limit < latest and (s.ended_at is None or s.ended_at > s.started_at + limit)}
+    assert {(a.batch_id, a.started_at) for a in log.alerts().collect()} == late == standing(log.notices().collect())
+    assert len(late) > 5
+
+
+def test_events_brought_again_count_once(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    events = spark.createDataFrame(EVENTS, RUN_EVENTS_SCHEMA)
+    for _ in range(2):
+        log.append(events)
+        log.compact()
+    assert rows_as_multiset(log.states().collect()) == rows_as_multiset(run_states(events).collect())
+    assert all(notice.change == "raised" for notice in log.notices().collect())
+
+
+def test_only_touched_days_are_rewritten(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    log.append(spark.createDataFrame([event(1, "a", "started", 1), event(2, "b", "started", 30), event(3, "c", "started", 60)], RUN_EVENTS_SCHEMA))
+    log.compact()
+    before = log._manifest()[1]
+    log.append(spark.createDataFrame([event(4, "a", "failed", 1.5, error="Timeout")], RUN_EVENTS_SCHEMA))
+    log.compact()
+    after = log._manifest()[1]
+    assert {day for day in after if after[day] != before.get(day)} <= {"2026-05-01", "2026-05-03"} and after["2026-05-02"] == before["2026-05-02"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sourcehealth.operators import schema
 from sourcehealth.sources.jdbc import source_query
-from sourcehealth.sources.tables import COLUMN_CATALOG_SCHEMA, read_contract
+from sourcehealth.sources.tables import COLUMN_CATALOG_SCHEMA, read_contract, read_source
 
 UTC = dt.timezone.utc
 
@@ -110,8 +110,8 @@ def test_snapshot_recheck_accepts_its_own_hashes(spark, sf_small):
     from sourcehealth import jobs
     from sourcehealth.plans.ingest import schema_snapshot_rows
 
-    contract = read_contract(spark, sf_small)
-    snap = schema_snapshot_rows(spark, contract, "b", "dbo", "orders", dt.datetime(2026, 9, 1, tzinfo=UTC))
+    observed = schema.metadata_from_dataframe(read_source(spark, sf_small, read_contract(spark, sf_small)))
+    snap = schema_snapshot_rows(observed, "b", "dbo", "orders", dt.datetime(2026, 9, 1, tzinfo=UTC))
     assert schema.snapshot_hash_recheck(snap).count() == 0
     tampered = snap.withColumn("column_count", F.lit(3))
     [row] = schema.snapshot_hash_recheck(tampered).collect()
