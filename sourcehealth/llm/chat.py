@@ -2,95 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sourcehealth.llm.common import pinned
-
 SYSTEM = "system"
-#: A longer dialogue is rendered in consecutive parts of so many turn numbers.
-PART_TURNS = 256
-#: Turn numbers before a part that it shows again, untrained, so that its first replies have what they answer.
-CONTEXT_TURNS = 64
+START, END = "<|im_start|>", "<|im_end|>"
+
+
+def _head(role: Column | str, name: Column | None = None) -> Column:
+    named = F.lit("") if name is None else F.coalesce(F.concat(F.lit(" name="), name), F.lit(""))
+    return F.concat(F.lit(START), role if isinstance(role, Column) else F.lit(role), named, F.lit("\n"))
 
 
-def _rendered(message: Column) -> Column:
-    """The message between its marks, as head, body and tail; marks inside a text are broken up."""
-    name = F.when(message["name"].isNotNull(), F.concat(F.lit(" name="), message["name"])).otherwise("")
-    return F.struct(F.concat(F.lit("<|im_start|>"), message["role"], name, F.lit("\n")).alias("head"),
-                    F.concat(F.replace(message["content"], F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>")).alias("body"),
-                    message["trained"].alias("trained"))
+def _body(content: Column) -> Column:
+    """What a speaker says, with its end mark; marks inside the text are broken up."""
+    return F.concat(F.replace(content, F.lit("<|"), F.lit("< |")), F.lit(END))
 
 
 def perspectives(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text") -> DataFrame:
-    """One row per dialogue, part and speaker: ``conv_id, part, speaker, messages, text, trained_spans``.
+    """One row per dialogue and speaker: ``conv_id, speaker, messages, text, trained_spans``.
 
-    The speaker's turns become the assistant's and are trained on; every other
-    speaker's become those of a user with that name; system turns stay and have
-    no view of their own. ``messages`` holds ``role, name, content, trained``,
-    ``text`` the rendered dialogue and ``trained_spans`` the character ranges
-    (``start, stop``) that count for the loss, end marks included.
+    Every view holds the whole dialogue, however long.  The speaker's turns become
+    the assistant's and are trained on; every other speaker's become those of a
+    user with that name; system turns stay and have no view of their own.
+    ``messages`` holds ``role, name, content, trained``, ``text`` the rendered
+    dialogue and ``trained_spans`` the character ranges (``start, stop``) that count
+    for the loss, end marks included.
 
-    Turns go by number, then role and text. A later part opens with the last
-    turns of the part before, which are not trained on again. Turns without a
-    number have parts of their own (null), several where they are many. Whoever
-    speaks anywhere in a dialogue has a view of all its parts. Repeated rows count
-    once. A null text is empty; a null role is a user without a name and has no
-    view. Rows without a conversation id are left out, as is a dialogue in which
-    only the system speaks.
+    Turns go by number, then role and text; turns without a number come first.
+    Repeated rows count once. A null text is empty; a null role is a user without
+    a name and has no view. Rows without a conversation id are left out, as is a
+    dialogue in which only the system speaks.
     """
-    number, role = F.col(f"`{turn_col}`"), F.col(f"`{role_col}`")
     turns = conversations.where(F.col(f"`{conv_col}`").isNotNull()).select(
-        F.col(f"`{conv_col}`").alias("conv_id"), F.floor(number / PART_TURNS).alias("part"), number.alias("turn"), role.alias("role"),
-        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("content"))
-    speaks = F.col("role").isNotNull() & (F.col("role") != SYSTEM)
-    divided = pinned(
-        turns.groupBy("conv_id")
-        .agg(F.collect_set(F.when(speaks, F.col("role"))).alias("speakers"), F.min("part").alias("first"), F.max("part").alias("last"),
-             F.ceil(F.count_if(F.col("turn").isNull()) / PART_TURNS).alias("pieces"))
-        .where("first < last or pieces > 1 or pieces = 1 and first is not null").select("conv_id", "speakers", "pieces"))
-    whole = divided.isEmpty()
-    piece = F.lit(0)
-    if not whole:
-        # At most one row for every PART_TURNS turns, so it can be broadcast.
-        turns = turns.join(F.broadcast(divided.where("pieces > 1").select("conv_id", "pieces")), "conv_id", "left")
-        piece = F.when(F.col("turn").isNull(), F.pmod(F.xxhash64("role", "content"), F.coalesce("pieces", F.lit(1)))).otherwise(0)
-    here = F.struct(F.col("part"), F.lit(False).alias("context"))
-    after = F.struct((F.col("part") + 1).alias("part"), F.lit(True).alias("context"))
-    late = F.pmod("turn", F.lit(PART_TURNS)) >= PART_TURNS - CONTEXT_TURNS
-    shown = turns.select("conv_id", piece.alias("piece"), "turn", "role", "content",
-                         F.explode(F.when(late, F.array(here, after)).otherwise(F.array(here))).alias("at"))
-    dialogues = (
-        shown.groupBy("conv_id", F.col("at.part").alias("part"), "piece")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "content", "at.context"))).alias("said"))
-        .where(F.exists("said", lambda turn: ~turn["context"]))
+        F.col(f"`{conv_col}`").alias("conv_id"), F.struct(F.col(f"`{turn_col}`").alias("turn"), F.col(f"`{role_col}`").alias("role"),
+                                                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("content")).alias("said"))
+    in_order = Window.partitionBy("conv_id").orderBy("said")
+    role = F.col("said.role")
+    system = role.eqNullSafe(F.lit(SYSTEM))
+    # Where a turn stands in its own speaker's view: as in a view of nobody, but each earlier turn of the speaker has the other head.
+    shown = F.when(system, _head(SYSTEM)).otherwise(_head("user", role))
+    own, body = _head("assistant"), F.length(_body(F.col("said.content")))
+    placed = (
+        turns.withColumn("repeated", F.lag("said").over(in_order).eqNullSafe(F.col("said"))).where("not repeated")
+        .withColumn("before", F.coalesce(F.sum(F.length(shown) + body + 1).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("own_before", F.row_number().over(Window.partitionBy("conv_id", role).orderBy("said")) - 1)
+        .withColumn("start", (F.col("before") - F.col("own_before") * (F.length(shown) - F.length(own)) + F.length(own)).cast("int"))
+        .select("conv_id", F.struct("said", F.struct("start", (F.col("start") + body).alias("stop")).alias("span")).alias("turn"))
     )
-    speakers = F.array_distinct(F.filter(F.col("said")["role"], lambda role: role.isNotNull() & (role != SYSTEM)))
-    if not whole:
-        dialogues = dialogues.join(divided.select("conv_id", "speakers"), "conv_id", "left")
-        speakers = F.coalesce("speakers", speakers)
-    views = dialogues.select("conv_id", "part", "said", F.explode(speakers).alias("speaker"))
+    dialogues = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    speakers = F.array_distinct(F.filter(F.col("turns")["said"]["role"], lambda name: name.isNotNull() & (name != SYSTEM)))
+    views = dialogues.select("conv_id", "turns", F.explode(speakers).alias("speaker"))
 
     def seen(turn: Column) -> Column:
-        own = turn["role"].eqNullSafe(F.col("speaker"))
-        system = turn["role"].eqNullSafe(F.lit(SYSTEM))
-        return F.struct(F.when(own, "assistant").when(system, SYSTEM).otherwise("user").alias("role"),
-                        F.when(~own & ~system, turn["role"]).alias("name"), turn["content"].alias("content"), (own & ~turn["context"]).alias("trained"))
-
-    def placed(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["head"])
-        stop = start + F.length(part["body"])
-        span = F.when(part["trained"], F.array(F.struct(start.alias("start"), stop.alias("stop"))))
-        return F.struct((stop + 1).alias("at"), F.concat(state["spans"], F.coalesce(span, _no_spans())).alias("spans"))
-
-    parts = views.withColumn("messages", F.transform("said", seen)).withColumn("parts", F.transform("messages", _rendered))
-    return parts.select(
-        "conv_id", "part", "speaker", "messages",
-        F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("text"),
-        F.aggregate("parts", F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")), placed, lambda state: state["spans"])
-        .alias("trained_spans"))
-
+        said = turn["said"]
+        trained, system = said["role"].eqNullSafe(F.col("speaker")), said["role"].eqNullSafe(F.lit(SYSTEM))
+        return F.struct(F.when(trained, "assistant").when(system, SYSTEM).otherwise("user").alias("role"),
+                        F.when(~trained & ~system, said["role"]).alias("name"), said["content"].alias("content"), trained.alias("trained"))
 
-def _no_spans() -> Column:
-    return F.array().cast("array<struct<start: int, stop: int>>")
+    rendered = F.transform("messages", lambda m: F.concat(_head(m["role"], m["name"]), _body(m["content"]), F.lit("\n")))
+    return views.withColumn("messages", F.transform("turns", seen)).select(
+        "conv_id", "speaker", "messages", F.array_join(rendered, "").alias("text"),
+        F.transform(F.filter("turns", lambda turn: turn["said"]["role"].eqNullSafe(F.col("speaker"))), lambda turn: turn["span"]).alias("trained_spans"))

@@ -14,32 +14,27 @@ TURNS = [
 
 def test_every_speaker_sees_every_turn(spark):
     rows = perspectives(spark.createDataFrame(TURNS, SCHEMA)).collect()
-    expected, speakers = defaultdict(set), defaultdict(set)
+    expected = defaultdict(set)
     for conv, turn, role, text, _ in TURNS:
         if conv is not None:
-            expected[conv, None if turn is None else turn // 256].add((turn, role, text or "", False))
-            speakers[conv] |= {role} - {None, "system"}
-    # The second and the third part open with the 64 turns before them.
-    for part in (1, 2):
-        expected[4, part] |= {(k, ("ann", "bob", "cy")[k % 3], f"t{k}", True) for k in range(256 * part - 64, 256 * part)}
-    views = {(r.conv_id, r.part, r.speaker) for r in rows}
-    assert views == {(*key, role) for key in expected for role in speakers[key[0]]}
-    assert len(views) == len(rows)
+            expected[conv].add((turn, role, text or ""))
+    speakers = {(conv, role) for conv, turns in expected.items() for _, role, _ in turns} - {(conv, role) for conv in expected for role in (None, "system")}
+    assert {(r.conv_id, r.speaker) for r in rows} == speakers and len(rows) == len(speakers)
     for r in rows:
-        turns = sorted(expected[r.conv_id, r.part], key=lambda t: (t[0] or 0, t[1] or "", t[2]))
+        turns = sorted(expected[r.conv_id], key=lambda t: (t[0] is not None, t[0] or 0, t[1] or "", t[2]))
         assert [(m.role, m.name, m.content, m.trained) for m in r.messages] == [
-            ("assistant", None, text, not context) if role == r.speaker else ("system", None, text, False) if role == "system"
-            else ("user", role, text, False) for _, role, text, context in turns]
-
-
-def test_many_turns_without_a_number_are_split(spark):
-    # Made-up chat turns.
-    turns = [(1, None, ("ann", "bob")[k % 2], f"t{k}", "x") for k in range(2000)] + [(1, 0, "cy", "Hi", "x")]
-    rows = [r for r in perspectives(spark.createDataFrame(turns, SCHEMA)).collect() if r.part is None]
-    assert max(len(r.messages) for r in rows) < 400
-    for speaker in ("ann", "bob", "cy"):
-        said = [m.content for r in rows if r.speaker == speaker for m in r.messages]
-        assert sorted(said) == sorted(f"t{k}" for k in range(2000))
+            ("assistant", None, text, True) if role == r.speaker else ("system", None, text, False) if role == "system"
+            else ("user", role, text, False) for _, role, text in turns]
+
+
+def test_long_dialogues_stay_whole(spark):
+    # Made-up chat turns, many of them without a number.
+    turns = [(1, None if k % 2 else k, ("ann", "bob")[k % 3 % 2], f"t{k}", "x") for k in range(3000)] + [(1, -1, "system", "Be kind.", "x"), (1, 0, "cy", "Hi", "x")]
+    rows = perspectives(spark.createDataFrame(turns, SCHEMA)).collect()
+    assert [r.speaker for r in sorted(rows, key=lambda r: r.speaker)] == ["ann", "bob", "cy"]
+    for r in rows:
+        assert len(r.messages) == 3002 and [m.content for m in r.messages][1500:1503] == ["Be kind.", "t0", "Hi"]
+        assert [r.text[s.start : s.stop] for s in r.trained_spans] == [m.content + "<|im_end|>" for m in r.messages if m.trained]
 
 
 def test_masks_cover_the_speakers_words(spark):
