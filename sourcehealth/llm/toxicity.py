@@ -104,15 +104,14 @@ def _log_odds(toxic: F.Column, docs: F.Column, prior_share: F.Column, weight: fl
     return F.log(posterior / (1 - posterior)) - math.log(share / (1 - share))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_tokens: int = 50_000,
-                 id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learns from ``labels`` (``doc_id, toxic`` 0 or 1) on at most ``max_documents`` labelled documents.
 
     The sample goes by a hash of the id. Three quarters of it count in how many
     toxic and other documents a word occurs. A word's log-odds have a Dirichlet
     prior centred on its family's share of toxic documents, and that in turn one
-    centred on the overall share; the ``max_tokens`` words and families with most
-    evidence enter the model. The last quarter fits the extreme-value tail of
+    centred on the overall share; all words and families with evidence enter the
+    model, so the sample bounds its size. The last quarter fits the extreme-value tail of
     segments in clean documents and the final map to a probability. With only one
     class of labels, every text gets about that class's probability.
     """
@@ -132,12 +131,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         F.col("token").alias("family"),
         ((F.col("toxic") + FAMILY_PRIOR * share) / (F.col("docs") + FAMILY_PRIOR)).alias("family_share"))
     words = counts.where(~is_family).withColumn("family", F.concat(F.substring("token", 1, STEM), F.lit("-"))).join(families, "family")
-    scored = words.select("token", "docs", _log_odds(F.col("toxic"), F.col("docs"), F.col("family_share"), WORD_PRIOR, share)
+    scored = words.select("token", _log_odds(F.col("toxic"), F.col("docs"), F.col("family_share"), WORD_PRIOR, share)
                           .alias("score"), (F.col("family_share") > 2 * share).alias("family_counts"))
     scored = scored.where("score > 0.5 or family_counts").drop("family_counts").union(
-        families.select("family", F.lit(1), (F.log(F.col("family_share") / (1 - F.col("family_share"))) - math.log(share / (1 - share)))
+        families.select("family", (F.log(F.col("family_share") / (1 - F.col("family_share"))) - math.log(share / (1 - share)))
                         .alias("score")).where("score > 0.5"))
-    best = scored.orderBy((F.abs("score") * F.log1p("docs")).desc(), "token").limit(max_tokens).collect()
+    best = scored.select("token", "score").collect()
     model = ToxicityModel({r.token: r.score + NEUTRAL for r in best if not r.token.endswith("-")},
                           {r.token[:-1]: r.score + NEUTRAL for r in best if r.token.endswith("-")})
     _calibrate(model, held, share)
