@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcehealth.operators import alerts, audits, extraction, fingerprint, ledger, marts, profile, rules, schema, store, timeline
+from sourcehealth.operators import alerts, audits, extraction, fingerprint, ledger, marts, privacy, profile, rules, schema, store, timeline
 from sourcehealth.sources.tables import read_contract, read_source, read_table
 
 
@@ -232,6 +232,11 @@ def _stores(spark: SparkSession, data_dir: str):
             ("batch_runs", "raw_observations", "rejected_rows", "rule_results", "schema_snapshots")]
 
 
+def log_privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines that quote identifying values of the source, which logs must never hold."""
+    return privacy.quoted_values(read_table(spark, data_dir, "log_lines"), _plain_source(spark, data_dir))
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.constraint_audit(*_stores(spark, data_dir))
 
