@@ -15,6 +15,22 @@ from sourcehealth.llm.common import text_or_empty
 SHARE_CHARS = 4 << 20
 
 
+def source_lanes(sizes: list[int], sources: list, capacity: int) -> list:
+    """The pieces' sources, each divided into lanes if it has more pieces than full bins could take one by one.
+
+    A source that holds half of the text must stand in a bin several times, or
+    the bins stay half empty. It gets twice as many lanes as it must place pieces
+    in an average bin, so that best fit has a choice.
+    """
+    full_bins = max(1, -(-sum(sizes) // capacity))
+    lanes = {source: 1 if n <= full_bins else -(-2 * n // full_bins) for source, n in Counter(sources).items()}
+    named, turn = [None] * len(sizes), Counter()
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        named[i] = sources[i], turn[sources[i]] % lanes[sources[i]]
+        turn[sources[i]] += 1
+    return named
+
+
 def pack_pieces(sizes: list[int], sources: list, clusters: list, capacity: int, near: list | None = None) -> list[int]:
     """A bin number for each piece, by best fit in decreasing size.
 
@@ -55,7 +71,7 @@ def pack_pieces(sizes: list[int], sources: list, clusters: list, capacity: int,
 
 
 def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source", clusters: DataFrame | None = None) -> DataFrame:
+                   source_col: str = "source", clusters: DataFrame | None = None, fill: bool = False) -> DataFrame:
     """One row per bin: ``bin_id``, ``n_chars``, ``doc_ids``, ``pieces`` and ``texts``, all in the same order.
 
     A bin holds up to ``capacity`` characters, at most one piece of each source
@@ -64,6 +80,10 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id"
     dealt by a hash into shares of bounded size, each packed by one task, so
     that neither a large source nor a long text gathers in one.
 
+    With ``fill``, a source with more pieces than full bins may stand in a bin as
+    often as its share of the pieces asks for; else one large source would leave
+    most bins half empty.
+
     ``clusters`` names in its first two columns an id and the group of copies
     that it belongs to; a bin then holds at most one piece of each group.
 
@@ -91,7 +111,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id"
         rows = rows.sort_values(["doc_id", "piece", "text"], kind="stable")
         sizes = rows["text"].str.len()
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
-        bins = pack_pieces(sizes.tolist(), sources.tolist(), rows["text"].tolist(), capacity,
+        kept_apart = source_lanes(sizes.tolist(), sources.tolist(), capacity) if fill else sources.tolist()
+        bins = pack_pieces(sizes.tolist(), kept_apart, rows["text"].tolist(), capacity,
                            rows["near"].astype(object).where(rows["near"].notna(), None).tolist())
         ids = rows["doc_id"].astype("Int64").astype(object).where(rows["doc_id"].notna(), None)
         out = pd.DataFrame({"bin_id": bins, "n_chars": sizes.to_numpy(), "doc_ids": ids.to_numpy(), "pieces": rows["piece"].to_numpy(),

@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into training sequences that mix sources and never hold a text or its near copy twice."""
     docs = _table(spark, data_dir, "documents")
-    return packing.pack_documents(docs, clusters=simhash.near_duplicates(docs).select("doc_id", "component_id"))
+    return packing.pack_documents(docs, clusters=simhash.near_duplicates(docs).select("doc_id", "component_id"), fill=True)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,5 +49,15 @@ def test_fills_bins_well(spark):
     assert sum(b.n_chars for b in bins) / (2000 * len(bins)) > 0.85
 
 
+def test_fills_bins_where_one_source_dominates(spark):
+    texts = [" ".join(made_up_words(k, 20 + 37 * k % 200)) for k in range(1200)]
+    docs = documents(spark, [(i, text, "en", "large" if i % 2 else f"s{i % 40}", 0, None, None) for i, text in enumerate(texts)])
+    bins = pack_documents(docs, capacity=8192, fill=True).collect()
+    assert sum(b.n_chars for b in bins) / (8192 * len(bins)) > 0.9
+    assert sorted(text for b in bins for text in b.texts) == sorted(texts)
+    # Small sources still stand in a bin once.
+    assert all(len({i % 40 for i in b.doc_ids if i % 2 == 0}) == sum(i % 2 == 0 for i in b.doc_ids) for b in bins)
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
