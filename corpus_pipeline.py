@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of bounded length."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, fill=True)
 
 
 STAGES = [
