@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from sourcehealth.llm.common import text_or_empty
 
 TOKEN = re.compile(r"[^\W\d_]+")
+# The next constants gave the least log loss in a five-fold cross-validation within labelled documents.
 #: Letters that stand for a word's family: a word never seen is judged by the words that begin like it.
 STEM = 4
 #: Weight, in documents, of the prior behind a family's and a word's own counts.
-FAMILY_PRIOR, WORD_PRIOR = 20.0, 5.0
+FAMILY_PRIOR, WORD_PRIOR = 10.0, 8.0
 #: What every token takes from a passage's score: only log-odds above it speak for toxicity, so rare words do not.
-NEUTRAL = -2.0
+NEUTRAL = -1.5
 #: A segment below this score tells nothing of the tail that the calibration fits.
 TAIL_FROM = 0.5
 
@@ -49,7 +50,7 @@ class ToxicityModel:
         size, found = self.segments(text)
         chance = math.log(self.rate * size) if size else 0.0
         significant = [(a, b, self.decay * s - chance) for a, b, s in found if self.decay * s > chance]
-        evidence = math.log1p(sum(s for _, _, s in significant))
+        evidence = sum(s for _, _, s in significant)
         return 1 / (1 + math.exp(-(self.slope * evidence + self.offset))), significant
 
 
@@ -155,7 +156,7 @@ def _calibrate(model: ToxicityModel, held: DataFrame, share: float) -> None:
     # One made-up excess keeps the fit defined where clean documents hold no passage at all.
     model.decay = (len(tail) + 1) / (sum(tail) + 1)
     model.rate = (len(tail) + 1) / (sum(r.n for r in clean) + 1) * math.exp(model.decay * TAIL_FROM)
-    evidence = np.array([math.log1p(sum(max(0.0, model.decay * s - math.log(model.rate * r.n)) for s in r.scores)) for r in rows])
+    evidence = np.array([sum(max(0.0, model.decay * s - math.log(model.rate * r.n)) for s in r.scores) for r in rows], dtype=float)
     model.slope, model.offset = _logistic(evidence, np.array([r.toxic for r in rows], dtype=float), share)
 
 
