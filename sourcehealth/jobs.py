@@ -474,6 +474,32 @@ def incremental_batch_ingest(spark: SparkSession, data_dir: str, source_name: st
     return outcome.to_frame(spark)
 
 
+def indexed_batch_ingest(spark: SparkSession, data_dir: str, source_name: str | None = None) -> DataFrame:
+    """Run the incremental batch on the source laid out by sync day, through an index of its files.
+
+    The outcome is that of the plain batch; ``source_files`` and ``opened_files`` tell how
+    many files there are and how many the batch's window had to open.
+    """
+    from sourcehealth.plans.ingest import busiest_source, run_batch
+    from sourcehealth.plans.store import MonitoringStore
+    from sourcehealth.session import scratch_path
+    from sourcehealth.sources.file_index import FileIndex, write_by_day
+
+    src, contract = _source(spark, data_dir)
+    root = scratch_path(spark, "indexed-ingest")
+    write_by_day(src, f"{root}/source", contract.watermark)
+    laid_out = spark.read.schema(contract.spark_schema()).parquet(f"{root}/source").select(*[f"`{n}`" for n in contract.names])
+    files = FileIndex(spark, f"{root}/files", contract.watermark)
+    files.update(laid_out)
+    lo, hi = files.time_range(laid_out)
+    raw, runs = _raw_runs(spark, data_dir)
+    staged = store.committed_observations(raw, runs).select("source_record.pkId", "source_row_hash")
+    outcome = run_batch(spark, laid_out, contract, MonitoringStore(spark, f"{root}/store"), source_name or busiest_source(runs),
+                        hi, lo, seed_runs=runs, staged=staged, files=files)
+    opened = files.files_of_window(laid_out, outcome.window_start, outcome.window_end).count()
+    return outcome.to_frame(spark).withColumns({"source_files": F.lit(files.current(laid_out).count()), "opened_files": F.lit(opened)})
+
+
 def window_replay(spark: SparkSession, data_dir: str, source_name: str | None = None,
                   store_root: str | None = None) -> DataFrame:
     """Commit the source's next window once, then re-extract that committed window.

@@ -33,6 +33,7 @@ from sourcehealth.operators.schema import definition_hash, metadata_from_datafra
 from sourcehealth.plans.store import STAGING_MANIFEST_SCHEMA, MonitoringStore
 from sourcehealth.session import shared_dir
 from sourcehealth.sources.tables import COLUMN_METADATA_FIELDS
+from sourcehealth.sources.file_index import FileIndex
 from sourcehealth.sources.window_scan import SYNC_TIME
 from sourcehealth.functions.timetext import micros_to_utc
 
@@ -279,6 +280,7 @@ def run_batch(
     catalog: DataFrame | None = None,
     extraction_end: dt.datetime | None = None,
     staged: DataFrame | None = None,
+    files: FileIndex | None = None,
 ) -> BatchOutcome:
     """Run one batch end to end and return its outcome (see the module docstring for the steps).
 
@@ -289,8 +291,9 @@ def run_batch(
     knows it.  ``catalog`` (observed column metadata) adds the attribute-level drift check
     of the source table's latest capture.  ``staged`` (``pkId, source_row_hash``) is
     content that earlier runs staged outside this store; the collision rule counts
-    it too.  A gate failure is recorded and
-    returned with status 'failed'.
+    it too.  ``files`` is an index of the source's files: it is brought up to date,
+    and the batch then opens only the files of its window.  A gate failure is
+    recorded and returned with status 'failed'.
     """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     started_at = _utc(started_at)
@@ -304,6 +307,10 @@ def run_batch(
         observed = metadata_from_dataframe(source)
     runs = store.runs(seed_runs)
     # 2. The window.
+    if files is not None:
+        files.update(source)
+        if window is None and extraction_end is None:
+            extraction_end = files.time_range(source)[1]
     if window is None:
         start, end = choose_window(runs, source, contract, source_name, initial_start, overlap_minutes, extraction_end)
     else:
@@ -326,6 +333,8 @@ def run_batch(
     try:
         # 4. Validate once; numbering pins the rows with a checkpoint, so every later step reads the same rows.
         shared_dir(spark)
+        if files is not None:
+            source = files.narrow(source, start, end)
         validated = extraction.validated_window(source, contract, start, end)
         observed_at = now()
         raw_rows = extraction.raw_store_rows(validated, contract, batch_id, observed_at)
