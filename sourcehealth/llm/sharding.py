@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +51,25 @@ def hilbert_position(dimensions: list[Column]) -> Column:
     return F.element_at(F.split(F.lit(curve), " ").cast("array<int>"), cell + 1)
 
 
-def category(column: str) -> Column:
-    """A step for a text column: equal values share it; a null counts as a value."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))), F.lit(1 << BITS))
+def _sort_number(value: Column, shared: int) -> Column:
+    """The 7 UTF-8 bytes that follow the first ``shared`` ones, as a number that sorts like the text."""
+    return F.conv(F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), shared + 1, 7)), 14, "0"), 16, 10).cast("long")
+
+
+def quantised(docs: DataFrame, categories: list[str]) -> list[Column]:
+    """Text columns as steps from 0 to ``2**BITS - 1`` that keep the order of the values and hold like numbers of rows.
+
+    So the least and greatest value of a run lie close together. A null counts as
+    empty. Texts are told apart by the bytes after the beginning that all of them
+    share. Only the limits of the steps, estimated over all rows, reach Spark's driver.
+    """
+    texts = [text_or_empty(name) for name in categories]
+    ends = docs.agg(*[bound(text) for text in texts for bound in (F.min, F.max)]).first()
+    shared = [len(commonprefix([(low or "").encode(), (high or "").encode()])) for low, high in zip(ends[::2], ends[1::2], strict=True)]
+    numbers = [*map(_sort_number, texts, shared)]
+    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    limits = docs.agg(*[F.percentile_approx(number, shares, 10_000) for number in numbers]).first()
+    return [sum(((number > limit).cast("int") for limit in own or []), F.lit(0)) for number, own in zip(numbers, limits, strict=True)]
 
 
 def magnitude(size: Column) -> Column:
@@ -68,7 +86,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
                    lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard); columns of those names are replaced.
 
-    Language, source and size are quantised and rows ordered along a Hilbert
+    Languages and sources by rank and sizes by magnitude are put along a Hilbert
     curve through the three, which is cut into runs whose row counts differ by
     one at most. The order is made from counts per cell and numbers inside small
     parts of cells; no task sees more than one part, and only the counts of at
@@ -78,7 +96,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
     """
     key = F.col(f"`{id_col}`")
     placed = docs.drop("shard", "slot").withColumns({
-        "_cell": hilbert_position([category(lang_col), category(source_col), magnitude(stored_size(text_col))]),
+        "_cell": hilbert_position([*quantised(docs, [lang_col, source_col]), magnitude(stored_size(text_col))]),
         "_part": F.pmod(F.xxhash64(key), F.lit(PARTS)),
     })
     counts = placed.groupBy("_cell", "_part").agg(F.count(F.lit(1)).alias("_n"))

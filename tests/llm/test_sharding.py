@@ -1,6 +1,9 @@
+import random
 from itertools import pairwise, product
 
-from sourcehealth.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from pyspark.sql import functions as F
+
+from sourcehealth.llm.sharding import hilbert_index, hilbert_shards, quantised, write_shards
 from tests.llm.helpers import documents, from_texts, made_up_words, odd_documents
 
 
@@ -40,3 +43,23 @@ def test_a_shard_spans_few_sources_and_files_hold_all_rows(spark, tmp_path):
     assert sum(spread) <= 12
     write_shards(sharded, f"{tmp_path}/shards")
     assert spark.read.parquet(f"{tmp_path}/shards").count() == 400
+
+
+def test_steps_keep_the_order_of_values(spark):
+    rng = random.Random(6)
+    names = ["", "https://a.example/", "https://a.example/é", *(f"https://{rng.randrange(10**6)}.example" for _ in range(200))]
+    docs = documents(spark, [(i, "", "en", rng.choice(names[1:] if i else names), 0, None, None) for i in range(2000)])
+    found = docs.select("source", quantised(docs, ["source"])[0].alias("step")).collect()
+    steps = [r.step for r in sorted(found, key=lambda r: r.source.encode())]
+    assert steps == sorted(steps) and set(steps) == set(range(16))
+    assert max(steps.count(s) for s in range(16)) <= 160
+
+
+def test_a_filter_on_two_columns_skips_most_shards(spark):
+    """By the least and greatest value of each column, as a reader of file statistics would."""
+    rng = random.Random(7)
+    docs = documents(spark, [(i, "x" * int(10 ** rng.uniform(1, 4)), "en", f"site{rng.randrange(30):02}", 0, None, None) for i in range(4000)])
+    size = F.octet_length("text")
+    ranges = hilbert_shards(docs, 40).groupBy("shard").agg(F.min("source"), F.max("source"), F.min(size), F.max(size)).collect()
+    opened = [sum(low <= f"site{s:02}" <= high and small <= 2000 and large >= 1500 for _, low, high, small, large in ranges) for s in range(30)]
+    assert sum(opened) / len(opened) <= 8
