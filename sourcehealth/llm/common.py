@@ -28,15 +28,25 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     return docs.join(gone, docs[f"`{id_col}`"] == gone["_gone_id"], "left_anti")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def numbered(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``name`` that tells all rows apart, also those that repeat an id or have none.
 
+    A column of that name is replaced; all others stay as they are.
     The numbers rise with the ids, and rows without an id come last.  They hold
     only for what is written from this table, not for a second evaluation.
     """
-    placed = docs.withColumns({"_text_hash": F.xxhash64(text_or_empty(text_col)), "_place": F.monotonically_increasing_id()})
-    order = [F.col(f"`{id_col}`").asc_nulls_last(), F.col("_text_hash").asc(), F.col("_place").asc()]
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_text_hash", "_place")
+    text_hash, place = free_name(docs, "_text_hash"), free_name(docs, "_place")
+    placed = docs.withColumns({text_hash: F.xxhash64(text_or_empty(text_col)), place: F.monotonically_increasing_id()})
+    order = [F.col(f"`{id_col}`").asc_nulls_last(), F.col(text_hash).asc(), F.col(place).asc()]
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop(text_hash, place)
     return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
