@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage
 before it kept; its result is written as Parquet and read again for the next.
 The first stage numbers the rows, and the stages that drop or cut copies tell
-them apart by that number, since a table may repeat an id or lack it.
+them apart by that number, since a table may repeat an id or lack it. The number
+stands in the column ``row_number`` and replaces one that the documents have.
 """
 
 from __future__ import annotations
