@@ -38,6 +38,14 @@ def test_matches_a_search_for_every_value(spark):
     assert found.where("line_id = 8").count() == 2
 
 
+def test_no_table_is_held_whole_in_memory(spark):
+    # Neither side may be broadcast, however small it is taken to be before its texts are split.
+    source = spark.createDataFrame([("Ann Lee",)], "recipient_name string")
+    found = quoted_values(spark.createDataFrame([(1, "to Ann Lee")], "line_id long, message string"), source, source.columns)
+    assert [tuple(row) for row in found.collect()] == [(1, "recipient_name", 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_whole_tables(spark, sf_small):
     source = spark.read.parquet(os.path.join(sf_small, "marketplace_orders.parquet")).select(*IDENTIFYING_COLUMNS).collect()
     lines = [tuple(row) for row in spark.read.parquet(os.path.join(sf_small, "log_lines.parquet")).select("line_id", "message").collect()]
