@@ -6,7 +6,7 @@ datetime text go to quarantine with a null fingerprint.  A bad row never fails
 the batch.
 
 Dense numbering in a global order is done without a single-task window:
-rows are range-partitioned on the full sort key (so even a hot first key is
+rows are range-partitioned on the sort key (so even a hot first key is
 split by the later keys), sorted within each partition, numbered locally, and
 shifted by the row counts of all earlier partitions.  The table of counts has
 one row per partition, so it is safe to broadcast.  The numbered rows are
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcehealth.contract import Contract
-from sourcehealth.functions.canonical import any_invalid_datetime, with_fingerprint
+from sourcehealth.functions.canonical import any_invalid_datetime, with_canonical_json, with_fingerprint
 from sourcehealth.functions.timetext import is_valid_datetime_text, micros_to_utc, utc_timestamp_from_text
-from sourcehealth.session import shared_dir
+from sourcehealth.session import scratch_path, shared_dir
 from sourcehealth.sources.window_scan import SYNC_TIME, window_scan
 
 REJECTION_RULE_CODE = "source_record_contract_validation"
@@ -40,26 +40,46 @@ def dense_row_numbers(df: DataFrame, order: Sequence[Column], name: str, partiti
 
     Rows that tie on every order column may take their numbers in either order;
     their place in the input keeps many of them from meeting in one partition.
-    The partition tags are pinned with a reliable checkpoint (in the session's
+    The rows are stored once with their partition tags (in the session's
     shared checkpoint folder): range bounds come from a sample, and two
     evaluations of the same range shuffle may cut the data differently, so the
     sizes and the rows must be read from one materialised copy.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    tagged = _stored_in_order(_ranged(df, order, partitions), order)
+    return _numbered(tagged, _parts(tagged), name)
+
+
+def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     # Without an explicit count, adaptive execution sizes the range partitions by the data;
     # coalescing neighbouring ranges keeps the order, and the tags are read after it.
     keys = [*order, F.col("__place")]
     placed = df.withColumn("__place", F.monotonically_increasing_id())
-    ranged = placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)
-    ranged = ranged.sortWithinPartitions(*keys).drop("__place")
-    tagged = pin(ranged.withColumn("__part", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
-    # Ids are consecutive within a partition, so a row's local position is its
-    # id minus the partition's first id.  One row per partition below.
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__mid").alias("__first"))
+    return (placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)).drop("__place")
+
+
+def _stored_in_order(ranged: DataFrame, order: Sequence[Column], leave_out: str = "") -> DataFrame:
+    """Each partition sorted and stored, with its number ``__part`` and ids ``__mid`` that rise without gaps within it.
+
+    The copy is Parquet, so that a later use reads only the columns that it needs.
+    """
+    spark = ranged.sparkSession
+    path = scratch_path(spark, "numbered-rows")
+    tagged = ranged.sortWithinPartitions(*order).drop(leave_out).withColumns(
+        {"__part": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    tagged.write.parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)
+
+
+def _parts(tagged: DataFrame) -> DataFrame:
+    """One row per partition: its first and last id, and how many rows stand before it."""
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__mid").alias("__first"), F.max("__mid").alias("__last"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", "__first", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before"))
-    numbered = tagged.join(F.broadcast(offsets), "__part")
+    return pin(sizes.select("__part", "__first", "__last", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before")))
+
+
+def _numbered(tagged: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+    # A row's local position is its id minus the partition's first id.
+    numbered = tagged.join(F.broadcast(parts.drop("__last")), "__part")
     return numbered.withColumn(name, (F.col("__before") + F.col("__mid") - F.col("__first") + 1).cast("bigint")).drop(
         "__part", "__mid", "__first", "__before"
     )
@@ -86,11 +106,34 @@ def validated_window(source: DataFrame, contract: Contract, lo: dt.datetime, hi:
 
 
 def numbered_rows(extracted: DataFrame, contract: Contract) -> DataFrame:
-    """Extracted rows, checked, fingerprinted and numbered by sync text first; pinned, so that every use sees the same."""
-    flagged = extracted.withColumn("rejected", any_invalid_datetime(contract.columns))
-    hashed = with_fingerprint(flagged, contract, invalid_flag="rejected")
-    order = [F.col(c).asc_nulls_first() for c in ROW_ORDER_COLUMNS] + [F.col("canonical_json").asc_nulls_first()]
-    return dense_row_numbers(hashed, order, "source_row_number")
+    """Extracted rows, checked, fingerprinted and numbered by sync text first; stored, so that every use sees the same.
+
+    Only ties on all other order columns need the canonical JSON, so rows are
+    spread without it and fingerprinted afterwards: sampling the ranges then
+    costs no fingerprints, and the JSON is not shuffled.  Where rows that tie but
+    differ were cut apart, they are put in order once more, by the JSON too.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in ROW_ORDER_COLUMNS]
+    order = [*keys, F.col("canonical_json").asc_nulls_first()]
+    flagged = _ranged(extracted, keys).withColumn("rejected", any_invalid_datetime(contract.columns))
+    tagged = _stored_in_order(with_fingerprint(flagged, contract, invalid_flag="rejected"), order, leave_out="canonical_json")
+    parts = _parts(tagged)
+    if _cuts_differing_ties(tagged, parts):
+        again = with_canonical_json(tagged.drop("__part", "__mid"), contract, invalid_flag="rejected")
+        return dense_row_numbers(again, order, "source_row_number")
+    # The JSON is as long as the row, so it is not stored: whoever reads it has it written anew.
+    return with_canonical_json(_numbered(tagged, parts, "source_row_number"), contract, invalid_flag="rejected")
+
+
+def _cuts_differing_ties(tagged: DataFrame, parts: DataFrame) -> bool:
+    """Whether a partition begins with the order columns that the one before it ends with, but with another fingerprint."""
+    ends = parts.select(F.explode(F.array_distinct(F.array("__first", "__last"))).alias("__mid"))
+    rows = tagged.select("__part", "__mid", F.struct(*ROW_ORDER_COLUMNS).alias("key"), "source_row_hash").join(F.broadcast(ends), "__mid")
+    before = Window.orderBy("__mid")
+    met = rows.select(
+        (F.lag("__part").over(before) != F.col("__part")) & F.lag("key").over(before).eqNullSafe(F.col("key"))
+        & ~F.lag("source_row_hash").over(before).eqNullSafe(F.col("source_row_hash")))
+    return not met.where(met[0]).isEmpty()
 
 
 def validate_and_split(source: DataFrame, contract: Contract, lo: dt.datetime, hi: dt.datetime) -> DataFrame:

@@ -96,7 +96,7 @@ def run_backfill(source: DataFrame, contract: Contract, store: MonitoringStore,
     for some in [dated[at : at + days_per_round] for at in range(0, len(dated), days_per_round)] + [undated] * bool(undated):
         _load_round(source, contract, store, source_name, some)
 
-    first_seen = current_staging(store).select(F.col("first_seen_batch_id").alias("batch_id"), "source_row_hash")
+    first_seen = current_staging(store, records=False).select(F.col("first_seen_batch_id").alias("batch_id"), "source_row_hash")
     if staged is not None:
         first_seen = first_seen.join(staged.select("source_row_hash"), "source_row_hash", "left_anti")
     new = first_seen.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_fingerprint_count"))

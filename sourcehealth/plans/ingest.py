@@ -6,8 +6,8 @@ Steps, in order:
 2. Choose the window: the source's committed watermark minus the overlap (or the
    initial start on a first run) up to the source's high watermark.
 3. Record the run as started.
-4. Validate, fingerprint and number the window's rows once, and cut the lineage
-   with a reliable checkpoint so every later write reads the same rows.
+4. Validate, fingerprint and number the window's rows once, and store them so
+   that every later write reads the same rows.
 5. Append raw observations and quarantined rows (the batch's own partitions).
 6. Score the five rules; a failed error rule (window violation, unreconciled
    counts) fails the batch, failed warnings are only counted.
@@ -113,7 +113,7 @@ def staging_delta(raw_rows: DataFrame, run_started_at: dt.datetime) -> DataFrame
     first = F.struct("source_row_number", "observed_at")
     payload = F.struct("source_row_number", "observed_at", "synced_at", "source_record")
     grouped = raw_rows.groupBy("batch_id", "source_row_hash").agg(
-        F.min_by(payload, first).alias("f"),
+        F.min(first).alias("f"),
         F.max_by(payload, first).alias("l"),
         F.count(F.lit(1)).alias("observation_count"),
     )
@@ -177,18 +177,23 @@ def _sightings(store: MonitoringStore, seed_runs: DataFrame | None = None) -> Da
     return snapshot.select(*_delta_sightings(newer).columns).unionByName(_delta_sightings(newer))
 
 
-def current_staging(store: MonitoringStore, seed_runs: DataFrame | None = None) -> DataFrame:
+def current_staging(store: MonitoringStore, seed_runs: DataFrame | None = None, records: bool = True) -> DataFrame:
     """The content-deduplicated staging view: the latest compacted snapshot plus later committed deltas, folded
-    by run order (first sighting by the smallest order key, last sighting by the greatest)."""
-    folded = _fold(_sightings(store, seed_runs))
-    return folded.select(
+    by run order (first sighting by the smallest order key, last sighting by the greatest).
+
+    Without ``records`` it lacks ``standardized_record``, and the stored records are not read.
+    """
+    sightings = _sightings(store, seed_runs)
+    if not records:
+        sightings = sightings.withColumn("last", F.struct("last.batch_id", "last.at", "last.synced_at", "last.pkId"))
+    return _fold(sightings).select(
         "source_row_hash",
         F.col("first.batch_id").alias("first_seen_batch_id"),
         F.col("last.batch_id").alias("last_seen_batch_id"),
         F.col("first.at").alias("first_seen_at"),
         F.col("last.at").alias("last_seen_at"),
         F.col("last.synced_at").alias("synced_at"),
-        F.col("last.standardized_record").alias("standardized_record"),
+        *[F.col("last.standardized_record").alias("standardized_record")] * records,
         F.col("last.pkId").alias("pkId"),
         F.col("observation_count"),
     )
@@ -331,7 +336,7 @@ def run_batch(
     if stop_after == "started":
         raise BatchInterrupted("stopped after recording the start")
     try:
-        # 4. Validate once; numbering pins the rows with a checkpoint, so every later step reads the same rows.
+        # 4. Validate once; numbering stores the rows, so every later step reads the same rows.
         shared_dir(spark)
         if files is not None:
             source = files.narrow(source, start, end)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from urllib.parse import unquote
 
@@ -35,6 +36,7 @@ from sourcehealth.plans.ingest import BatchFailed, compact_staging, current_stag
 from sourcehealth.plans.store import MonitoringStore
 
 HEALTH_TABLE = "daily_source_health"
+FILES_AT_ONCE = 16
 
 
 def micro_batch_id(checkpoint: str, epoch_id: int, attempt: int = 0) -> str:
@@ -64,21 +66,35 @@ def refresh_health(store: MonitoringStore) -> None:
     mart.write.mode("overwrite").parquet(store.path(HEALTH_TABLE))
 
 
+def check_files(batch: DataFrame, contract: Contract) -> tuple[int | None, int | None, int]:
+    """Check the schema of every file of a micro-batch; return its least and greatest event time (microseconds) and its row count.
+
+    The declared schema hides drift, so each new file's own schema is checked before anything is written.
+    """
+    spark = batch.sparkSession
+    mark = F.unix_micros(utc_timestamp_from_text(F.col(f"`{contract.watermark}`")))
+    # A micro-batch is read anew by every job on it, so one job finds both its files and its times.
+    files = batch.groupBy("_file").agg(F.min(mark).alias("lo"), F.max(mark).alias("hi"), F.count(F.lit(1)).alias("n")).collect()
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        list(pool.map(lambda row: contract.check_dataframe(spark.read.parquet(unquote(row["_file"]))), files))
+    return (min((row["lo"] for row in files if row["lo"] is not None), default=None),
+            max((row["hi"] for row in files if row["hi"] is not None), default=None), sum(row["n"] for row in files))
+
+
 def process_micro_batch(batch: DataFrame, epoch_id: int, *, spark: SparkSession, contract: Contract,
                         store: MonitoringStore, source_name: str, checkpoint: str, clock=None,
                         compact_every: int = 50) -> None:
     batch_id = _attempt_id(store, checkpoint, epoch_id)
     if batch_id is None:
         return
-    mark = F.unix_micros(utc_timestamp_from_text(F.col(f"`{contract.watermark}`")))
-    bounds = batch.agg(F.min(mark).alias("lo"), F.max(mark).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    if bounds["n"] == 0:
+    least, greatest, rows = check_files(batch, contract)
+    if rows == 0:
         return
     now = (clock or (lambda: dt.datetime.now(dt.timezone.utc)))()
     # The micro-batch's own event-time range is its window; invalid texts are always taken.
-    lo = micros_to_utc(bounds["lo"]) if bounds["lo"] is not None else now
-    hi = micros_to_utc(bounds["hi"]) if bounds["hi"] is not None else now
-    outcome = run_batch(spark, batch, contract, store, source_name, started_at=now, initial_start=lo,
+    lo = micros_to_utc(least) if least is not None else now
+    hi = micros_to_utc(greatest) if greatest is not None else now
+    outcome = run_batch(spark, batch.drop("_file"), contract, store, source_name, started_at=now, initial_start=lo,
                         batch_id=batch_id, window=(lo, hi), clock=clock)
     if outcome.status != "succeeded":
         # An error keeps the stream from acknowledging the rows, so a restart reads them again.
@@ -103,10 +119,7 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, contract: Contract
     stream = reader.parquet(f"{parent}/{{{name}}}").select(*[f"`{n}`" for n in contract.names], F.col("_metadata.file_path").alias("_file"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # The declared schema hides drift, so each new file's own schema is checked before anything is written.
-        for row in batch.select("_file").distinct().toLocalIterator():
-            contract.check_dataframe(spark.read.parquet(unquote(row["_file"])))
-        process_micro_batch(batch.drop("_file"), epoch_id, spark=spark, contract=contract, store=store,
+        process_micro_batch(batch, epoch_id, spark=spark, contract=contract, store=store,
                             source_name=source_name, checkpoint=checkpoint, compact_every=compact_every)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -116,5 +129,5 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, contract: Contract
 
 def staged_fingerprints(store: MonitoringStore) -> DataFrame:
     """The stream's result: one row per staged fingerprint with its key, event time and observation count."""
-    return current_staging(store).select("source_row_hash", "pkId", F.col("synced_at").alias("sync_time"),
-                                         "observation_count")
+    return current_staging(store, records=False).select("source_row_hash", "pkId", F.col("synced_at").alias("sync_time"),
+                                                        "observation_count")

@@ -48,6 +48,38 @@ def test_row_numbers_are_dense_and_independent_of_partitioning(spark, sf_medium,
     assert results[0] == results[1] == results[2]
 
 
+def test_ties_cut_apart_are_numbered_by_their_content(spark, contract):
+    # Made-up rows that tie on every order column; they differ in their notes, and many partitions cut the ties apart.
+    source = source_frame(spark, contract, [filler_row(contract, note=f"note {i % 7}") for i in range(60)]).repartition(6)
+    previous = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rows = extraction.validated_window(source, contract, LO, HI).orderBy("source_row_number").select("source_row_number", "canonical_json", "note").collect()
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+    assert [r.source_row_number for r in rows] == list(range(1, 61))
+    assert [r.canonical_json for r in rows] == sorted(r.canonical_json for r in rows)
+    assert len({r.note for r in rows}) == 7
+
+
+def test_a_window_is_fingerprinted_once(spark, contract, monkeypatch):
+    # Sampling the ranges must not fingerprint the rows as well.
+    source = source_frame(spark, contract, [filler_row(contract, pkId=f"PK-{i}") for i in range(20)])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    plain = extraction.with_fingerprint
+    monkeypatch.setattr(extraction, "with_fingerprint", lambda df, *rest, **options: plain(df.withColumn("note", counted("note")), *rest, **options))
+    assert extraction.validated_window(source, contract, LO, HI).select("source_row_hash").distinct().count() == 20
+    assert read.value == 20
+
+
 def test_split_law_and_rejections(spark, sf_medium, contract):
     src = read_source(spark, sf_medium, contract)
     lo, hi = extraction.full_range(src, contract.watermark)
