@@ -40,7 +40,8 @@ def _nfc_udf(values: pd.Series) -> pd.Series:
 def nfc(c: Column | str) -> Column:
     """Unicode NFC form of a string column; ASCII values never leave the JVM."""
     col = F.col(c) if isinstance(c, str) else c
-    non_ascii = F.when(col.rlike(r"[^\x00-\x7F]"), col)
+    # Only characters outside ASCII take more than one byte; counting is cheaper than a pattern for every value.
+    non_ascii = F.when(F.octet_length(col) != F.char_length(col), col)
     return F.coalesce(_nfc_udf(non_ascii), col)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from sourcehealth.operators import extraction
 from sourcehealth.operators.fingerprint import row_fingerprint
 from sourcehealth.plans.backfill import run_backfill
 from sourcehealth.plans.ingest import committed_watermark_of
@@ -54,3 +56,20 @@ def test_backfill(spark, sf_small, tmp_path, monkeypatch):
     again = run_backfill(source, contract, store, "orders", "second time", staged)
     assert {r.new_fingerprint_count for r in again.collect()} == {0}
     assert committed_watermark_of(store.runs(), "orders") == mark
+
+
+def test_every_row_is_fingerprinted_once(spark, sf_small, tmp_path, monkeypatch):
+    contract = read_contract(spark, sf_small)
+    source = source_frame(spark, contract, [filler_row(contract, pkId=f"PK-{i}") for i in range(20)])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    plain = extraction.with_fingerprint
+    monkeypatch.setattr(extraction, "with_fingerprint", lambda df, *rest, **options: plain(df.withColumn("note", counted("note")), *rest, **options))
+    report = run_backfill(source, contract, MonitoringStore(spark, str(tmp_path)), "orders", "all")
+    assert [(r.loaded_count, r.new_fingerprint_count) for r in report.collect()] == [(20, 20)]
+    assert read.value == 20
